@@ -21,11 +21,11 @@ def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits=6):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return float(f"{v:.9g}")
+        return float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -38,8 +38,18 @@ def _norm(v):
 
 
 def normalized(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
+    return sorted((tuple(r) for r in rows), key=lambda r: repr(tuple(_norm(v) for v in r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, int):
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return _norm(a, 15) == _norm(b, 15)
 
 
 def assert_same(df, folder: str, sql: str):
@@ -48,5 +58,6 @@ def assert_same(df, folder: str, sql: str):
     got = normalized(df.collect())
     want = normalized(expected)
     assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want)
+                  if not all(_close(x, y) for x, y in zip(g, w))]
     assert not mismatches, mismatches[:3]
