@@ -66,6 +66,7 @@ FLAT_MESSAGE_SCHEMA = f"struct<{FLAT_MESSAGE_SCHEMA}>"
 USER_TABLE_COLUMNS = ["id", "first_name", "last_name", "gender", "address", "post_code", "email",
                       "username", "registered_date", "phone", "picture"]
 USER_TABLE_SCHEMA = "struct<" + ", ".join(f"{c}: string" for c in USER_TABLE_COLUMNS) + ">"
+USER_TABLE_DDL = ", ".join(f"{c} string" for c in USER_TABLE_COLUMNS)
 
 
 def message_text(value: Column | str) -> Column:
