@@ -125,6 +125,30 @@ def table_replace(spark: SparkSession, folder: str, warehouse: Warehouse | None
 TABLE_REPLACE_SQL = "SELECT * FROM vendor_ledger"
 
 
+# --------------------------------------------------------------------------
+# The ledger in a SQL warehouse
+# --------------------------------------------------------------------------
+
+LEDGER_COLUMNS = ["entry_no", "vendor_no", "posting_date", "document_type", "document_no", "description",
+                  "due_date", "closed_at_date", "closed_by_amount", "document_date", "is_open"]
+
+
+def ledger_table_scan(warehouse: JdbcWarehouse, table: str, partitions: int = 8) -> DataFrame:
+    """The whole ledger table, read in ``partitions`` parallel ranges of entry_no."""
+    return warehouse.read_in_ranges(table, KEY, partitions).select(*LEDGER_COLUMNS)
+
+
+def ledger_extract(warehouse: JdbcWarehouse, table: str, partitions: int = 8) -> DataFrame:
+    """The staged-ledger extract with its filter evaluated by the database.
+
+    ``closed_by_amount > 0`` and the six-column projection are pushed into
+    each range query (see ``PushedFilters`` in the plan); the NaN check,
+    which SQL databases cannot take, runs on the fetched rows.
+    """
+    df = warehouse.read_in_ranges(table, KEY, partitions).select(*STAGED_COLUMNS)
+    return keep_positive(df.where(F.col(TARGET) > 0), TARGET)
+
+
 # --------------------------------------------------------------------------
 # Profiles of the staged ledger
 # --------------------------------------------------------------------------
