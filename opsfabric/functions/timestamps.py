@@ -8,6 +8,7 @@ from opsfabric.functions.columns import as_column
 
 # ISO-8601 text ends in a zone designator: 'Z', or an offset such as +03:00.
 ZONE_SUFFIX = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+EPOCH = "1970-01-01 00:00:00"
 
 
 def iso_to_utc(text: Column | str) -> Column:
@@ -18,12 +19,15 @@ def iso_to_utc(text: Column | str) -> Column:
     job with an error instead of silently becoming null.
     """
     text = as_column(text)
-    zoned = F.convert_timezone(None, F.lit("UTC"), text.try_cast("timestamp"))
+    # The instant's microseconds since the epoch, added to the zone-less epoch,
+    # give its UTC wall time whatever the session time zone is.
+    zoned = F.timestamp_add("MICROSECOND", F.unix_micros(text.try_cast("timestamp")),
+                            F.lit(EPOCH).cast("timestamp_ntz"))
     plain = text.try_cast("timestamp_ntz")
     parsed = F.when(text.rlike(ZONE_SUFFIX), zoned).otherwise(plain)
-    return (F.when(text.isNotNull() & parsed.isNull(),
-                   F.raise_error(F.concat(F.lit("unparseable timestamp text: "), text)))
-            .otherwise(parsed))
+    # coalesce evaluates the parse once; only unparseable text reaches the error.
+    return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(
+        F.concat(F.lit("unparseable timestamp text: "), text))))
 
 
 def calendar_days(start: Column | str, end: Column | str) -> Column:

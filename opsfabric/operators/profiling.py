@@ -1,8 +1,9 @@
 """Column profiles as tables: pairwise correlation, a histogram and a kernel density.
 
-Each profile is one aggregation over the data (partial results combined
-per partition), plus scalar subqueries for the statistics it depends on;
-nothing is collected to the driver.
+Each profile is an aggregation over the data whose partial results are
+combined per partition before any shuffle.  The histogram and the density
+first fetch the few scalar statistics they depend on (range, count,
+deviation) in one small aggregate; no data rows reach the driver.
 """
 
 from __future__ import annotations
@@ -46,38 +47,39 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sums.select(F.inline(F.array(*cells)))
 
 
-def _range_of(values: DataFrame, column: str) -> tuple[Column, Column]:
-    stats = values.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
-    lo, hi = stats.select("lo").scalar(), stats.select("hi").scalar()
-    same = lo == hi
-    return (F.when(same, lo - 0.5).otherwise(lo), F.when(same, hi + 0.5).otherwise(hi))
-
-
 def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     """Counts of non-null values in ``bins`` equal-width bins from min to max.
 
     Bins are closed on the left; the last also holds the maximum.  A constant
     range is widened by 0.5 each way.  Every bin appears, empty ones with 0.
+    The range comes from one small aggregate; the counts from one more pass.
     """
     spark = df.sparkSession
     values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    lo, hi = _range_of(values, "x")
+    lo, hi = values.agg(F.min("x"), F.max("x")).first()
+    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    if lo is None:
+        return all_bins.select("bin", F.lit(None).cast("double").alias("lower"),
+                               F.lit(None).cast("double").alias("upper"),
+                               F.lit(0).cast("bigint").alias("count"))
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
 
     def lower(k: Column) -> Column:
-        return lo + (k - 1) * width
+        return F.lit(lo) + (k - 1) * F.lit(width)
 
-    guess = F.least(F.greatest(F.floor((F.col("x") - lo) / width) + 1, F.lit(1)), F.lit(bins))
+    x = F.col("x")
+    guess = F.least(F.greatest(F.floor((x - F.lit(lo)) / F.lit(width)) + 1, F.lit(1)), F.lit(bins))
     # Float division can land a value one bin off near an edge; correct it
     # against the edges as they are printed.
-    k = (F.when(F.col("x") < lower(guess), guess - 1)
-         .when((guess < bins) & (F.col("x") >= lower(guess + 1)), guess + 1)
+    k = (F.when(x < lower(guess), guess - 1)
+         .when((guess < bins) & (x >= lower(guess + 1)), guess + 1)
          .otherwise(guess))
     counts = values.groupBy(k.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("count"))
-    all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     out = all_bins.join(counts, "bin", "left")
     b = F.col("bin")
-    return out.select("bin", lower(b).alias("lower"), (lo + b * width).alias("upper"),
+    return out.select("bin", lower(b).alias("lower"), (F.lit(lo) + b * F.lit(width)).alias("upper"),
                       F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
 
 
@@ -87,18 +89,20 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     Bandwidth is Scott's rule, stddev_samp x n^(-1/5).  Every value adds one
     term to each grid point; the terms are summed per point with partial
     aggregation, so the work is n x points multiply-adds, spread over all
-    tasks.  No rows when n < 2 or the variance is zero.
+    tasks, and only ``points`` sums per task are shuffled.  No rows when
+    n < 2 or the variance is zero.
     """
+    spark = df.sparkSession
     values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
-                       F.stddev_samp("x").alias("sd"))
-    n = stats.select("n").scalar()
-    lo, hi, sd = stats.select("lo").scalar(), stats.select("hi").scalar(), stats.select("sd").scalar()
-    h = sd * F.pow(n.cast("double"), F.lit(-0.2))
+    n, lo, hi, sd = values.agg(F.count(F.lit(1)), F.min("x"), F.max("x"), F.stddev_samp("x")).first()
+    if n < 2 or not sd:
+        return spark.createDataFrame([], "point int, x double, density double")
+    h = sd * n ** -0.2
     step = (hi - lo) / (points - 1)
-    usable = values.where((n >= 2) & (sd > 0))
-    terms = usable.select(F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "x")
-    g = lo + F.col("point") * step
-    sums = terms.groupBy("point").agg(F.sum(F.exp(-0.5 * F.pow((g - F.col("x")) / h, 2))).alias("s"))
+    terms = values.select(F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"), "x")
+    g = F.lit(lo) + F.col("point") * F.lit(step)
+    sums = terms.groupBy("point").agg(
+        F.sum(F.exp(F.lit(-0.5) * F.pow((g - F.col("x")) / F.lit(h), 2))).alias("s"))
+    norm = n * h * math.sqrt(2 * math.pi)
     return sums.select(F.col("point").cast("int").alias("point"), g.alias("x"),
-                       (F.col("s") / (n * h * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
+                       (F.col("s") / F.lit(norm)).alias("density"))

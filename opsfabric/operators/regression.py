@@ -48,9 +48,10 @@ def select_features(df: DataFrame, features: Sequence[str], label: str,
 
 def standard_scale(df: DataFrame, column: str, train: Column) -> Column:
     """(x - m) / s with the training rows' mean and population deviation (s = 0 -> 1)."""
-    stats = df.where(train).agg(F.avg(column).alias("m"), F.stddev_pop(column).alias("s"))
-    m, s = stats.select("m").scalar(), stats.select("s").scalar()
-    return (F.col(column) - m) / F.when(s == 0, F.lit(1.0)).otherwise(s)
+    m, s = df.where(train).agg(F.avg(column), F.stddev_pop(column)).first()
+    if m is None:
+        raise ValueError("no training rows to scale by")
+    return (F.col(column) - F.lit(m)) / F.lit(s if s else 1.0)
 
 
 @dataclass(frozen=True)
