@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from opsfabric.operators.chains import order_chains
+from opsfabric.sinks.warehouse import CatalogWarehouse
 from opsfabric.sources.pages import effective_pages, field, page_records
 from opsfabric.sources.tables import read_table
 
@@ -57,15 +58,15 @@ SELECT run_id, TRY_CAST(json_extract_string(r, '$.new_caseauditid') AS BIGINT) A
        json_extract_string(r, '$.new_claimpaymentstatus') AS new_claimpaymentstatus FROM rec"""
 
 
-def infer_record_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """The column set ragged records imply: each key, its type and how often it is set.
+def field_types(records: DataFrame) -> DataFrame:
+    """Per key of ragged records: type, records having it, records where it is non-null.
 
     A value's kind comes from its JSON token; numbers written with a fraction
     or exponent are doubles.  Per key the kinds merge as JSON schema
     inference does: integers and doubles give double, any other mix string.
+    Each key's kinds are a handful of flags, combined per partition.
     """
-    recs = page_records(pages(spark, folder), with_text=True)
-    kv = recs.select(F.explode("record").alias("field", "v"), "record_text")
+    kv = records.select(F.explode("record").alias("field", "v"), "record_text")
     t = F.schema_of_variant("v")
     text = F.col("record_text")[F.col("field")]
     kind = (F.when(t == "VOID", "null")
@@ -92,6 +93,11 @@ def infer_record_schema(spark: SparkSession, folder: str) -> DataFrame:
     return g.select("field", type_.alias("type"), "present", "non_null")
 
 
+def infer_record_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The column set ragged records imply: each key, its type and how often it is set."""
+    return field_types(page_records(pages(spark, folder), with_text=True))
+
+
 INFER_RECORD_SCHEMA_SQL = f"""
 WITH {_EFFECTIVE_SQL},
 kv AS (SELECT k AS field, json_type(r, '$."' || k || '"') AS t FROM rec, unnest(json_keys(r)) u(k)),
@@ -113,7 +119,10 @@ FROM kinds GROUP BY field"""
 
 def page_chain_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: pages, failed fetches, records, dangling next-links, last pages, completeness."""
-    raw = pages(spark, folder)
+    return page_chain_check_frame(pages(spark, folder))
+
+
+def page_chain_check_frame(raw: DataFrame) -> DataFrame:
     eff = effective_pages(raw)
     runs = raw.select("run_id").distinct()
     failed = raw.where(F.col("status") != 200).groupBy("run_id").agg(
@@ -171,3 +180,40 @@ walk(run_id, page_url, chain_start, hop) AS (
   JOIN links l ON l.run_id = w.run_id AND l.pred = w.page_url)
 SELECT a.run_id, a.page_url, w.chain_start, CAST(w.hop AS INTEGER) AS hop
 FROM arr a LEFT JOIN walk w ON w.run_id = a.run_id AND w.page_url = a.page_url"""
+
+
+# --------------------------------------------------------------------------
+# Raw table refresh
+# --------------------------------------------------------------------------
+
+# Spark column type of each inferred record type; nested values stay JSON text.
+COLUMN_TYPES = {"bigint": "bigint", "double": "double", "boolean": "boolean", "string": "string",
+                "struct": "string", "array": "string", "null": "string"}
+RAW_TABLE = "new_caseaudits_raw"
+
+
+def latest_complete_run(raw_pages: DataFrame) -> int:
+    """The newest export run whose page chain is whole; fails if there is none."""
+    checks = page_chain_check_frame(raw_pages)
+    run = checks.where("complete").agg(F.max("run_id")).first()[0]
+    if run is None:
+        raise RuntimeError("no export run has a complete page chain; the raw table is left as it is")
+    return run
+
+
+def raw_entity_load(spark: SparkSession, folder: str, warehouse=None, table: str = RAW_TABLE) -> DataFrame:
+    """Fully refresh the entity's raw table from its newest complete export run.
+
+    Columns are the union of the run's record keys with their inferred
+    types (one small schema table reaches the driver); a record lacking a
+    key gets null.  A run with a missing page or a broken chain is never
+    loaded, so a partial extract cannot replace the table.
+    """
+    raw = pages(spark, folder)
+    run = latest_complete_run(raw)
+    recs = page_records(raw.where(F.col("run_id") == run), with_text=True)
+    schema = sorted((r["field"], r["type"]) for r in field_types(recs).collect())
+    cols = [field("record", name, COLUMN_TYPES[t]).alias(name) for name, t in schema]
+    rows = recs.select(*cols)
+    wh = warehouse if warehouse is not None else CatalogWarehouse(spark)
+    return wh.replace(rows, table)

@@ -17,3 +17,25 @@ CHECKED = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_raw_entity_load_takes_the_newest_complete_run(spark, request, which):
+    import duckdb
+    folder = request.getfixturevalue(which)
+    checks = {r["run_id"]: r for r in exports.page_chain_check(spark, folder).collect()}
+    newest = max(run for run, r in checks.items() if r["complete"])
+    table = exports.raw_entity_load(spark, folder)
+    assert table.count() == checks[newest]["records"]
+    keys = duckdb.sql(f"""
+        WITH p AS (SELECT min(body) AS body FROM read_parquet('{folder}/audit_pages.parquet')
+                   WHERE status = 200 AND run_id = {newest} GROUP BY page_url)
+        , r AS (SELECT unnest(CAST(json_extract(body, '$.value') AS JSON[])) AS r FROM p)
+        SELECT DISTINCT unnest(json_keys(r)) FROM r""").fetchall()
+    assert sorted(table.columns) == sorted(k[0] for k in keys)
+    ids = duckdb.sql(f"""
+        WITH p AS (SELECT min(body) AS body FROM read_parquet('{folder}/audit_pages.parquet')
+                   WHERE status = 200 AND run_id = {newest} GROUP BY page_url),
+        r AS (SELECT unnest(CAST(json_extract(body, '$.value') AS JSON[])) AS r FROM p)
+        SELECT TRY_CAST(json_extract_string(r, '$.new_caseauditid') AS BIGINT) AS id FROM r""").fetchall()
+    assert sorted(r[0] for r in table.select("new_caseauditid").collect()) == sorted(i[0] for i in ids)
