@@ -574,7 +574,8 @@ def filter_team_membership(spark: SparkSession, folder: str,
     m = members.join(teams.withColumnRenamed("name", "Team"), "teamid")
     m = attach_count(m, "systemuserid", count_by(members, "systemuserid", "TeamCount").withColumnRenamed(
         "systemuserid", "_u"), "_u", "TeamCount")
-    joined = i.join(m, i["_ownerid_value"] == m["systemuserid"])
+    # Owners are skewed; with the membership side broadcast, incidents are never shuffled by owner.
+    joined = i.join(bounded_broadcast(m), i["_ownerid_value"] == m["systemuserid"])
     return (joined.where(membership_rule("TeamCount", "Team", default_team))
             .select("incidentid", "teamid", "Team", "TeamCount"))
 
@@ -725,12 +726,18 @@ def turnaround_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_00
 
 
 def join_unkeyed_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """Per staffed team: memberships and the rows it adds to the keyless membership join."""
+    """Per staffed team: memberships and the rows it adds to the keyless membership join.
+
+    Audit rows are counted per (case, assigned team) before joining the
+    incidents, so a case with a large share of the trail is one row per
+    partition, not a hot join key.
+    """
     a = read_table(spark, folder, "case_audits", ["_new_case_value", "_new_teamassigned_value"])
+    a = a.groupBy("_new_case_value", "_new_teamassigned_value").agg(F.count(F.lit(1)).alias("_rows"))
     i = read_table(spark, folder, "incidents", ["incidentid", "_jub_teamname_value"])
     matched = a.join(i, (a["_new_case_value"] == i["incidentid"])
                      & (a["_new_teamassigned_value"] == i["_jub_teamname_value"]))
-    audit_rows = matched.agg(F.count(F.lit(1))).scalar()
+    audit_rows = F.coalesce(matched.agg(F.sum("_rows")).scalar(), F.lit(0))
     members = read_table(spark, folder, "team_members", ["teamid"])
     teams = read_table(spark, folder, "teams", ["teamid", "name"])
     per_team = count_by(members, "teamid", "memberships").join(teams, "teamid")
