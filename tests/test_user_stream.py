@@ -43,3 +43,43 @@ def test_published_messages_are_the_good_responses_without_password(spark, reque
         for k in ("partition", "offset", "password"):
             del expected[k]
         assert message == expected
+
+
+def test_restarted_landing_adds_nothing_and_equals_the_batch_parse(spark, small):
+    from opsfabric.session import work_folder
+    from opsfabric.sources.tables import table_path
+    from opsfabric.streaming import user_stream as us
+
+    topic = table_path(small, "user_topic")
+    landing, checkpoint = work_folder(spark, "landing"), work_folder(spark, "landing-checkpoint")
+    us.land_user_messages(spark, topic, landing, checkpoint)
+    first = us.read_landing(spark, landing).count()
+    us.land_user_messages(spark, topic, landing, checkpoint)
+    landed = sorted((tuple(r) for r in us.read_landing(spark, landing).collect()), key=repr)
+    batch = sorted((tuple(r) for r in users.parse_user_messages(spark, small).drop("partition", "offset").collect()),
+                   key=repr)
+    assert len(landed) == first == len(batch)
+    assert landed == batch
+
+
+def test_checkpoint_inside_landing_is_refused(spark, small):
+    from opsfabric.session import work_folder
+    from opsfabric.streaming import user_stream as us
+
+    landing = work_folder(spark, "landing")
+    with pytest.raises(ValueError, match="checkpoint"):
+        us.land_user_messages(spark, small, landing, landing + "/_checkpoint")
+
+
+def test_keyed_upsert_stream_restart_leaves_the_table_unchanged(spark, small):
+    from opsfabric.session import work_folder
+    from opsfabric.sources.tables import table_path
+    from opsfabric.sources.topic import stream_topic
+    from opsfabric.streaming import user_stream as us
+
+    table = us.keyed_user_table(spark, work_folder(spark, "keyed"))
+    checkpoint = work_folder(spark, "keyed-checkpoint")
+    for _ in range(2):
+        rows = us.adapted_with_version(stream_topic(spark, table_path(small, "user_topic"), "users_created"))
+        us.upsert_users(spark, rows, table, checkpoint)
+    assert_same(table.read(), small, s.KEYED_STREAM_UPSERT_SQL)
