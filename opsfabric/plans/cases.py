@@ -197,15 +197,7 @@ def claims_journey_report(audits: DataFrame, notes: DataFrame,
         F.col("h1.new_casetype").alias("new_casetype"),
         F.col("h1.new_policynumber").alias("new_policynumber"),
         F.col("h1.new_claimtype").alias("new_claimtype"),
-        first_of("new_voucher", 4).alias("TAT for Processor"),
-        first_of("new_voucherapprovaltat", 4).alias("TAT for Approver"),
-        first_of("new_voucherofauploadtat", 4).alias("TAT OFA Upload"),
-        first_of("new_voucherverificationtat", 4).alias("TAT for Verifier"),
-        first_of("new_dateapproved", 4).alias("Voucher Approval Date"),
-        first_of("new_dateuploaded", 4).alias("Voucher OFA Upload Date"),
-        first_of("new_dateprocessed", 4).alias("Voucher Process Date"),
-        first_of("new_voucherverificationdate", 5).alias("Voucher Verification Date"),
-        first_of("new_caseduedate", 4).alias("Maturity Date"),
+        *[first_of(c, n).alias(name) for name, (c, n) in STAGE_VALUES.items()],
         F.col(CASE_KEY),
         F.col("h1.new_caseorigin").alias("new_caseorigin"),
         F.col("h1.new_name").alias("new_name"),
@@ -235,6 +227,45 @@ def claims_journey_report(audits: DataFrame, notes: DataFrame,
     )
 
 
+# Stage values shown per case: the first non-null over hops 1-4 (hops 1-5
+# for the verification date), as output name -> audit column.
+STAGE_VALUES = {
+    "TAT for Processor": ("new_voucher", 4),
+    "TAT for Approver": ("new_voucherapprovaltat", 4),
+    "TAT OFA Upload": ("new_voucherofauploadtat", 4),
+    "TAT for Verifier": ("new_voucherverificationtat", 4),
+    "Voucher Approval Date": ("new_dateapproved", 4),
+    "Voucher OFA Upload Date": ("new_dateuploaded", 4),
+    "Voucher Process Date": ("new_dateprocessed", 4),
+    "Voucher Verification Date": ("new_voucherverificationdate", 5),
+    "Maturity Date": ("new_caseduedate", 4),
+}
+
+
+def coalesce_hops(spark: SparkSession, folder: str) -> DataFrame:
+    """Per case number, each stage value as the first non-null over its early hops."""
+    fields = sorted({c for c, _ in STAGE_VALUES.values()})
+    a = with_audit_time(read_table(spark, folder, "case_audits", ["audit_id", CASE_KEY, "createdon", *fields]))
+    wide = pivot_hops(first_k_per_group(a, CASE_KEY, HOP_ORDER, 5), CASE_KEY, "rn", 5, fields, prefix="h")
+    return wide.select(CASE_KEY, *[F.coalesce(*[F.col(f"h{i}.{c}") for i in range(1, n + 1)]).alias(name)
+                                   for name, (c, n) in STAGE_VALUES.items()])
+
+
+COALESCE_HOPS_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY new_casenumber ORDER BY audit_time, audit_id) AS rn
+  FROM (SELECT *, {_duck_iso('createdon')} AS audit_time FROM case_audits))
+SELECT r1.new_casenumber, """ + ",\n  ".join(
+    "COALESCE(" + ", ".join(f"r{i}.{c}" for i in range(1, n + 1)) + f') AS "{name}"'
+    for name, (c, n) in STAGE_VALUES.items()) + """
+FROM r r1
+LEFT JOIN r r2 ON r2.new_casenumber = r1.new_casenumber AND r2.rn = 2
+LEFT JOIN r r3 ON r3.new_casenumber = r1.new_casenumber AND r3.rn = 3
+LEFT JOIN r r4 ON r4.new_casenumber = r1.new_casenumber AND r4.rn = 4
+LEFT JOIN r r5 ON r5.new_casenumber = r1.new_casenumber AND r5.rn = 5
+WHERE r1.rn = 1"""
+
+
 def claims_journey(spark: SparkSession, folder: str) -> DataFrame:
     """Claims journey report over the whole audit trail and case notes."""
     audits = read_table(spark, folder, "case_audits")

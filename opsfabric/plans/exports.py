@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from opsfabric.functions.timestamps import iso_to_utc
 from opsfabric.operators.chains import order_chains
 from opsfabric.sinks.warehouse import CatalogWarehouse
 from opsfabric.sources.pages import effective_pages, field, page_records
@@ -58,6 +59,29 @@ SELECT run_id, TRY_CAST(json_extract_string(r, '$.new_caseauditid') AS BIGINT) A
        json_extract_string(r, '$.new_claimpaymentstatus') AS new_claimpaymentstatus FROM rec"""
 
 
+def cast_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Export records with their ISO text timestamps as UTC timestamps; bad text fails the job."""
+    recs = page_records(pages(spark, folder))
+    return recs.select("run_id", "page_url", "position",
+                       field("record", "new_caseauditid", "bigint").alias("new_caseauditid"),
+                       iso_to_utc(field("record", "createdon", "string")).alias("createdon"),
+                       iso_to_utc(field("record", "new_dateresolved", "string")).alias("new_dateresolved"))
+
+
+def _duck_iso(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN NULL "
+            f"WHEN regexp_matches({c}, '(Z|z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$') "
+            f"THEN timezone('UTC', CAST({c} AS TIMESTAMPTZ)) ELSE CAST({c} AS TIMESTAMP) END")
+
+
+CAST_TIMESTAMPS_SQL = f"""
+WITH {_EFFECTIVE_SQL}
+SELECT run_id, page_url, position, TRY_CAST(json_extract_string(r, '$.new_caseauditid') AS BIGINT) AS new_caseauditid,
+       {_duck_iso("json_extract_string(r, '$.createdon')")} AS createdon,
+       {_duck_iso("json_extract_string(r, '$.new_dateresolved')")} AS new_dateresolved
+FROM rec"""
+
+
 def field_types(records: DataFrame) -> DataFrame:
     """Per key of ragged records: type, records having it, records where it is non-null.
 

@@ -46,3 +46,18 @@ def stream_topic(spark: SparkSession, location: str, topic: str, fmt: str = "par
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.parquet(stream_path(location)).where(F.col("topic") == topic).select(*TOPIC_COLUMNS)
+
+
+def write_topic(messages: DataFrame, location: str, topic: str, fmt: str = "parquet") -> None:
+    """Publish ``key``/``value`` rows to ``topic``.
+
+    ``fmt='kafka'`` sends them to a broker (``location`` is the bootstrap
+    servers), which assigns partitions and offsets.  ``fmt='parquet'``
+    appends them to topic files under ``location``; the rows must then carry
+    ``partition``, ``offset`` and ``timestamp`` themselves.
+    """
+    if fmt == "kafka":
+        (messages.select("key", "value").write.format("kafka")
+         .option("kafka.bootstrap.servers", location).option("topic", topic).save())
+        return
+    messages.withColumn("topic", F.lit(topic)).select(*TOPIC_COLUMNS).write.mode("append").parquet(location)

@@ -27,6 +27,7 @@ CHECKED = [
     (cases.grouped_count, cases.GROUPED_COUNT_SQL),
     (cases.global_count, cases.GLOBAL_COUNT_SQL),
     (cases.decode_option_codes, cases.DECODE_OPTION_CODES_SQL),
+    (cases.coalesce_hops, cases.COALESCE_HOPS_SQL),
 ]
 
 

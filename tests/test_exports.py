@@ -9,6 +9,7 @@ CHECKED = [
     (exports.infer_record_schema, exports.INFER_RECORD_SCHEMA_SQL),
     (exports.page_chain_check, exports.PAGE_CHAIN_CHECK_SQL),
     (exports.page_chain_order, exports.PAGE_CHAIN_ORDER_SQL),
+    (exports.cast_timestamps, exports.CAST_TIMESTAMPS_SQL),
 ]
 
 

@@ -83,3 +83,29 @@ def test_keyed_upsert_stream_restart_leaves_the_table_unchanged(spark, small):
         rows = us.adapted_with_version(stream_topic(spark, table_path(small, "user_topic"), "users_created"))
         us.upsert_users(spark, rows, table, checkpoint)
     assert_same(table.read(), small, s.KEYED_STREAM_UPSERT_SQL)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_user_stream_pipeline_sinks_agree(spark, request, which):
+    folder = request.getfixturevalue(which)
+    keyed = s.user_stream_pipeline(spark, folder, "keyed")
+    assert_same(keyed, folder, s.USER_STREAM_PIPELINE_SQL)
+    assert_same(s.user_stream_pipeline(spark, folder, "jdbc"), folder, s.USER_STREAM_PIPELINE_SQL)
+    landed = s.user_stream_pipeline(spark, folder, "parquet")
+    assert landed.count() == s.user_response_publish(spark, folder).count()
+    assert landed.where("id is not null").count() == 0  # published messages carry no id field
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_topic_sink_publishes_each_good_response_once(spark, request, which):
+    folder = request.getfixturevalue(which)
+    published = s.topic_sink(spark, folder).collect()
+    ok = {(r["partition"], r["offset"]) for r in users.skip_bad_records(spark, folder).collect() if r["status"] == "ok"}
+    assert sorted((r["partition"], r["offset"]) for r in published) == sorted(ok)
+    flat = {(r["partition"], r["offset"]): r.asDict() for r in users.flatten_users(spark, folder).collect()}
+    for r in published:
+        assert r["topic"] == "users_created" and r["key"] is None
+        expected = dict(flat[(r["partition"], r["offset"])])
+        for k in ("partition", "offset", "password"):
+            del expected[k]
+        assert json.loads(bytes(r["value"]).decode("utf-8")) == expected
