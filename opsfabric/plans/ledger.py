@@ -337,14 +337,18 @@ PREDICTION_COLUMNS = ["entry_no", "posting_date", "due_date", "closed_at_date",
 
 def ledger_prediction(spark: SparkSession, folder: str, warehouse: Warehouse | None = None,
                       features: Sequence[str] = FEATURES) -> DataFrame:
-    """Validate, profile, fit, score and store: the whole ledger prediction job.
+    """Validate, stage, profile, fit, score and store: the whole ledger prediction job.
 
-    Profiles (correlation, histogram, density) and the test errors are
-    written as warehouse tables beside the predictions; the predictions
-    table is returned as read back.
+    The required columns are checked on the schema before any data is read.
+    The staged ledger is written once to the staging table, and every later
+    pass reads that table.  Profiles (correlation, histogram, density) and
+    the test errors are written as warehouse tables beside the predictions;
+    the predictions table is returned as read back.
     """
     wh = _warehouse(spark, warehouse)
-    staged = require_ledger_columns(staged_ledger(spark, folder))
+    require_ledger_columns(ledger(spark, folder))
+    # Stage once; the profiles, the fit and the scoring all read the staged table.
+    staged = require_ledger_columns(wh.replace(staged_ledger(spark, folder), STAGING_TABLE))
     wh.replace(profiling.correlation_matrix(staged, [KEY, TARGET]), "Ledger_Correlation")
     wh.replace(profiling.histogram(staged, TARGET, 30), "Ledger_Amount_Histogram")
     wh.replace(profiling.kernel_density(staged, TARGET, 200), "Ledger_Amount_Density")
