@@ -118,10 +118,15 @@ def adapted_with_version(df: DataFrame, topic: F.Column | None = None) -> DataFr
 
 
 def upsert_users(spark: SparkSession, stream: DataFrame, table: KeyedTable, checkpoint: str,
-                 trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-    """Stream user-table rows into the keyed table, newest version per id winning."""
+                 trigger: str = AVAILABLE_NOW, compact_every: int = 100) -> StreamingQuery:
+    """Stream user-table rows into the keyed table, newest version per id winning.
+
+    Every ``compact_every`` batches the table is compacted into a snapshot.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact(batch_id)
 
     return start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
