@@ -3,7 +3,7 @@
 A response is ``{"results": [user, ...], "info": {...}}`` with a nested user;
 the producer keeps ``results[0]`` and flattens it into 25 fields.  The user
 table holds eleven strings keyed by a derived ``id``.  All expressions here
-are JVM-side column expressions (``from_json``, ``get``, ``concat_ws``, ``md5``).
+are JVM-side column expressions (``from_json``, ``concat_ws``, ``md5``).
 """
 
 from __future__ import annotations
@@ -84,11 +84,6 @@ def parse_response(text: Column) -> Column:
     return F.from_json(text, RESPONSE_SCHEMA)
 
 
-def first_user(response: Column) -> Column:
-    """results[0], or null when results is missing or empty (never an error)."""
-    return F.get(response["results"], 0)
-
-
 def street_line(user: Column) -> Column:
     """House number, one space, street name; null if either is missing."""
     street = user["location"]["street"]

@@ -29,14 +29,19 @@ def topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def responses_frame(df: DataFrame) -> DataFrame:
-    """Adds ``_text``, ``_object`` (valid JSON object), ``_results`` and ``_user`` (results[0])."""
-    text = u.message_text("value")
-    parsed = u.parse_response(F.col("_text"))
-    return (df.withColumn("_text", text)
-            .withColumn("_object", F.coalesce(u.is_json_object(F.col("_text")), F.lit(False)))
-            .withColumn("_parsed", F.when(F.col("_object"), parsed))
-            .withColumn("_results", F.size(F.col("_parsed.results")))
-            .withColumn("_user", u.first_user(F.col("_parsed"))))
+    """Adds ``_text``, ``_object`` (valid JSON object), ``_results`` and ``_user`` (results[0]).
+
+    The first user comes out of a generator over ``results``: the response
+    is parsed once below it, and filters on the user's fields (the reject
+    checks) stay above it instead of being pushed down next to the parse,
+    which would repeat the parse once per field they name.
+    """
+    parsed = (df.withColumn("_text", u.message_text("value"))
+              .withColumn("_object", F.coalesce(u.is_json_object(F.col("_text")), F.lit(False)))
+              .withColumn("_parsed", F.when(F.col("_object"), u.parse_response(F.col("_text")))))
+    first = (parsed.select("*", F.posexplode_outer("_parsed.results").alias("_pos", "_user"))
+             .where(F.col("_pos").isNull() | (F.col("_pos") == 0)))
+    return first.withColumn("_results", F.size(F.col("_parsed.results"))).drop("_pos")
 
 
 def user_response_ingest(spark: SparkSession, folder: str) -> DataFrame:
