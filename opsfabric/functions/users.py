@@ -111,10 +111,8 @@ def encode_json(columns: list[str]) -> Column:
 
 def user_id(username: Column, email: Column) -> Column:
     """Stable id: MD5 of 'username:email' laid out 8-4-4-4-12; null if either is null."""
-    h = F.md5(F.concat(username, F.lit(":"), email))
-    laid_out = F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-                           F.substring(h, 17, 4), F.substring(h, 21, 12))
-    return F.when(h.isNotNull(), laid_out)
+    digest = F.md5(F.concat(username, F.lit(":"), email))
+    return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
 
 
 def user_table_row(message: Column) -> list[Column]:

@@ -29,7 +29,8 @@ def topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def responses_frame(df: DataFrame) -> DataFrame:
-    """Adds ``_text``, ``_object`` (valid JSON object), ``_results`` and ``_user`` (results[0]).
+    """Adds ``_text``, ``_object`` (valid JSON object), ``_results``, ``_user`` (results[0]) and
+    ``_pos`` (0 when there is a first user).
 
     The first user comes out of a generator over ``results``: the response
     is parsed once below it, and filters on the user's fields (the reject
@@ -41,7 +42,7 @@ def responses_frame(df: DataFrame) -> DataFrame:
               .withColumn("_parsed", F.when(F.col("_object"), u.parse_response(F.col("_text")))))
     first = (parsed.select("*", F.posexplode_outer("_parsed.results").alias("_pos", "_user"))
              .where(F.col("_pos").isNull() | (F.col("_pos") == 0)))
-    return first.withColumn("_results", F.size(F.col("_parsed.results"))).drop("_pos")
+    return first.withColumn("_results", F.size(F.col("_parsed.results")))
 
 
 def user_response_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +56,7 @@ def user_response_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_frame(df: DataFrame) -> DataFrame:
     """partition, offset and the 25 flat fields of messages with a first user."""
-    r = responses_frame(df).where(F.col("_results") > 0)
+    r = responses_frame(df).where(F.col("_pos") == 0)
     return r.select("partition", "offset", *u.flat_fields(F.col("_user")))
 
 
@@ -66,7 +67,7 @@ def flatten_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def concat_street(spark: SparkSession, folder: str) -> DataFrame:
     """Each first user's street line: house number, a space, street name."""
-    r = responses_frame(topic(spark, folder, RESPONSES)).where(F.col("_results") > 0)
+    r = responses_frame(topic(spark, folder, RESPONSES)).where(F.col("_pos") == 0)
     return r.select("partition", "offset", u.street_line(F.col("_user")).alias("street"))
 
 

@@ -41,17 +41,21 @@ def page_records(pages: DataFrame, with_text: bool = False) -> DataFrame:
 
     ``record`` maps each key to its value as a variant; with ``with_text``
     a second map, ``record_text``, gives each value exactly as written.
+    The outer generator plus a filter above it keeps Spark from inferring a
+    non-empty-array filter below it, which would parse each body again.
     """
     eff = effective_pages(pages)
     if with_text:
         text = F.from_json("body", _BODY_TEXT)["value"]
         eff = eff.withColumn("_pairs", F.arrays_zip(F.col("value").alias("record"),
                                                     text.alias("record_text")))
-        exploded = eff.select("run_id", "page_url", F.posexplode("_pairs").alias("position", "_r"))
+        exploded = (eff.select("run_id", "page_url", F.posexplode_outer("_pairs").alias("position", "_r"))
+                    .where(F.col("position").isNotNull()))
         return exploded.select("run_id", "page_url", F.col("position").cast("int").alias("position"),
                                F.col("_r.record").alias("record"),
                                F.col("_r.record_text").alias("record_text"))
-    exploded = eff.select("run_id", "page_url", F.posexplode("value").alias("position", "record"))
+    exploded = (eff.select("run_id", "page_url", F.posexplode_outer("value").alias("position", "record"))
+                .where(F.col("position").isNotNull()))
     return exploded.withColumn("position", F.col("position").cast("int"))
 
 

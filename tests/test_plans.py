@@ -61,3 +61,11 @@ def test_histogram_counts_sum_to_non_null_values(spark, values):
     for v in present:
         hits = [r for r in rows if r["lower"] <= v < r["upper"] or (r["bin"] == 30 and v == max(present))]
         assert hits
+
+
+@pytest.mark.parametrize("job", [exports.infer_record_schema, exports.odata_page_ingest, users.flatten_users,
+                                 users.skip_bad_records, users.user_record_adapter],
+                         ids=lambda j: j.__name__)
+def test_each_message_is_parsed_once(spark, small, job):
+    text = plan(job(spark, small))
+    assert text.count("from_json(") <= 2 and text.count("md5(") <= 1
