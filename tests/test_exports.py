@@ -40,3 +40,20 @@ def test_raw_entity_load_takes_the_newest_complete_run(spark, request, which):
         r AS (SELECT unnest(CAST(json_extract(body, '$.value') AS JSON[])) AS r FROM p)
         SELECT TRY_CAST(json_extract_string(r, '$.new_caseauditid') AS BIGINT) AS id FROM r""").fetchall()
     assert sorted(r[0] for r in table.select("new_caseauditid").collect()) == sorted(i[0] for i in ids)
+
+
+def test_field_types_follow_json_kinds(spark):
+    from opsfabric.sources.pages import page_records
+    # Made-up export pages: one run, two pages, ragged records.
+    body1 = ('{"value": [{"i": 1, "d": 1, "x": 1.0, "e": 1e5, "s": "a", "b": true, "o": {"k": 1}, "a": [1], '
+             '"n": null, "m": 1}, {"i": 2, "d": 2.5, "x": 2, "e": 3, "s": "b", "b": false, "o": {"k": 2}, '
+             '"a": [], "m": "text"}], "@odata.nextLink": "p2"}')
+    body2 = '{"value": [{"i": 3, "n": null, "late": "only here"}]}'
+    pages = spark.createDataFrame([("p1", 1, 200, body1), ("p2", 1, 200, body2), ("p2", 1, 200, body2),
+                                   ("p3", 1, 503, '{"error": {}}')],
+                                  "page_url string, run_id long, status int, body string")
+    got = {r["field"]: (r["type"], r["present"], r["non_null"])
+           for r in exports.field_types(page_records(pages, with_text=True)).collect()}
+    assert got == {"i": ("bigint", 3, 3), "d": ("double", 2, 2), "x": ("double", 2, 2), "e": ("double", 2, 2),
+                   "s": ("string", 2, 2), "b": ("boolean", 2, 2), "o": ("struct", 2, 2), "a": ("array", 2, 2),
+                   "n": ("null", 2, 0), "m": ("string", 2, 2), "late": ("string", 1, 1)}
