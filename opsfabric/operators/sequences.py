@@ -37,11 +37,13 @@ def number_within_groups(df: DataFrame, key: str, order: Sequence[str], name: st
     """
     order = list(order)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    # At most max_split_keys rows; cached so its aggregation over the input runs once.
     heavy = (counts.where(F.col("_rows") > split_rows)
-             .orderBy(F.col("_rows").desc()).limit(max_split_keys))
+             .orderBy(F.col("_rows").desc()).limit(max_split_keys)).cache()
     largest = heavy.agg(F.max("_rows")).first()[0]
     window = Window.partitionBy(key).orderBy(*order)
     if largest is None:
+        heavy.unpersist()
         return df.withColumn(name, F.row_number().over(window))
 
     ranges = max(2, min(max_ranges, math.ceil(largest / split_rows)))
