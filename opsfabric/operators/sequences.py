@@ -8,9 +8,9 @@ operators sends a whole group to one task:
 * ``first_k_per_group`` filters ``row_number() <= k``, which Spark plans as a
   partial window group limit: each map task forwards at most k rows per key.
 * ``number_within_groups`` numbers every row.  Groups above ``split_rows``
-  rows are cut into contiguous ranges of the first ordering column (at
-  approximate quantiles), numbered range by range in parallel, then shifted
-  by the row counts of the earlier ranges.
+  rows are cut into contiguous ranges of their ordering by Spark's range
+  partitioner, numbered range by range in parallel, then shifted by the
+  row counts of the earlier ranges.
 """
 
 from __future__ import annotations
@@ -40,30 +40,25 @@ def number_within_groups(df: DataFrame, key: str, order: Sequence[str], name: st
     # At most max_split_keys rows; cached so its aggregation over the input runs once.
     heavy = (counts.where(F.col("_rows") > split_rows)
              .orderBy(F.col("_rows").desc()).limit(max_split_keys)).cache()
-    largest = heavy.agg(F.max("_rows")).first()[0]
+    heavy_total = heavy.agg(F.sum("_rows")).first()[0]
     window = Window.partitionBy(key).orderBy(*order)
-    if largest is None:
+    if heavy_total is None:
         heavy.unpersist()
         return df.withColumn(name, F.row_number().over(window))
 
-    ranges = max(2, min(max_ranges, math.ceil(largest / split_rows)))
-    fractions = [i / ranges for i in range(1, ranges)]
-    first = order[0]
+    ranges = max(2, min(max_ranges, math.ceil(heavy_total / split_rows)))
 
     # Mark rows of heavy groups; the key list is bounded by max_split_keys.
     heavy_keys = F.broadcast(heavy.select(F.col(key).alias("_hkey")))
     marked = (df.join(heavy_keys, _key_match(df, heavy_keys, key, "_hkey"), "left")
               .withColumn("_heavy", F.col("_hkey").isNotNull()).drop("_hkey"))
-    heavy_rows = marked.where(F.col("_heavy"))
-
-    # Range bounds per heavy group: max_split_keys x max_ranges values at most.
-    bounds = (heavy_rows.groupBy(key)
-              .agg(F.percentile_approx(first, fractions, 10_000).alias("_bounds"))
-              .withColumnRenamed(key, "_bkey"))
-    bounds = F.broadcast(bounds)
-    heavy_ranged = (heavy_rows.join(bounds, _key_match(heavy_rows, bounds, key, "_bkey"))
-                    .withColumn("_range", F.size(F.filter("_bounds", lambda b: b <= F.col(first))))
-                    .drop("_bkey", "_bounds"))
+
+    # Spark's range partitioner samples the heavy rows for bounds and places
+    # each row by binary search, so every heavy group is cut into contiguous,
+    # similar-sized ranges of (key, order); the range is the partition id.
+    heavy_ranged = (marked.where(F.col("_heavy"))
+                    .repartitionByRange(ranges, key, *order)
+                    .withColumn("_range", F.spark_partition_id()))
     light = marked.where(~F.col("_heavy")).withColumn("_range", F.lit(0))
     ranged = light.unionByName(heavy_ranged)
 
