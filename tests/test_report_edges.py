@@ -6,6 +6,7 @@ All names and ids below are made up for the tests.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from opsfabric.plans import cases
 
@@ -78,3 +79,49 @@ def test_keyless_report_multiplies_by_memberships_per_team_name(tables):
         ("cy", "Life Claim", None, "Claims", "Kenya", "Resolved", None, 3),
         ("dee", "Service", None, "Claims", "Kenya", "Resolved", None, 3),
     ], key=repr)
+
+
+def test_claims_detail_edges(spark):
+    # Made-up incidents: (id, created, case type, owner, owning user, business line, claim type)
+    incidents = spark.createDataFrame([
+        (1, T(2024, 4, 1), 5, 100, 100, 1, 973570001),      # exactly at the cutoff; owner in one team
+        (2, T(2024, 5, 1), 6, 101, 100, 1, 42),             # owner in default + another team; unknown claim code
+        (3, T(2024, 5, 1), 5, 102, 100, 1, None),           # owner only in the default team
+        (4, T(2024, 5, 1), 5, 103, 100, 1, 973570000),      # owner with no team: dropped
+        (5, T(2024, 3, 31, 23, 59), 5, 100, 100, 1, 973570000),  # before the cutoff: dropped
+        (6, T(2024, 5, 1), 2, 100, 100, 1, 973570000),      # not a claim type: dropped
+        (7, T(2024, 5, 1), 5, 104, 101, 1, 973570000),      # duplicate membership; differing owning user
+    ], "incidentid long, createdon timestamp_ntz, casetypecode int, _ownerid_value long, "
+       "_owninguser_value long, _jub_businessline_value long, jub_claimtype int")
+    for c in ("title", "ticketnumber", "jub_vouchernumber", "jub_claimno", "jub_policyno"):
+        incidents = incidents.withColumn(c, F.lit(None).cast("string"))
+    for c in ("statecode", "caseorigincode", "jub_voucherstatus", "jub_casecreationtype", "jub_region",
+              "jub_claimstatus", "jub_ofapaymentstatus", "jub_ofauploadstatus", "jub_dispositionslife",
+              "jub_dispositionspension"):
+        incidents = incidents.withColumn(c, F.lit(None).cast("int"))
+    for c in ("_owningteam_value", "_jub_teamname_value"):
+        incidents = incidents.withColumn(c, F.lit(None).cast("bigint"))
+    for c in ("jub_claimamount", "jub_tatverification", "jub_tatofaupload", "jub_tatvouchercreation",
+              "jub_tatapprova"):
+        incidents = incidents.withColumn(c, F.lit(None).cast("double"))
+    for c in ("jub_casematuritydate", "jub_dateassigned", "jub_dateprocessed", "jub_dateuploaded"):
+        incidents = incidents.withColumn(c, F.lit(None).cast("timestamp_ntz"))
+    resolutions = spark.createDataFrame([(2, T(2024, 5, 3)), (2, T(2024, 5, 4))],
+                                        "_incidentid_value long, createdon timestamp_ntz")
+    business_lines = spark.createDataFrame([(1, "Life")], "jub_businesslineid long, jub_name string")
+    members = spark.createDataFrame([(1, 100), (0, 101), (2, 101), (0, 102), (1, 104), (1, 104)],
+                                    "teamid long, systemuserid long")
+    teams = spark.createDataFrame([(0, "default-crm"), (1, "Claims A"), (2, "Claims B")], "teamid long, name string")
+    users_ = spark.createDataFrame([(100, "Owner One"), (101, "Owner Two")], "systemuserid long, fullname string")
+    got = sorted((r["incidentid"], r["Case_Resolved_On"] is not None, r["Team"], r["Owner"], r["TeamCount"],
+                  r["Claim_Type"], r["Case_Type"])
+                 for r in cases.claims_detail_frame(incidents, resolutions, business_lines, members, teams,
+                                                    users_).collect())
+    assert got == [
+        (1, False, "Claims A", "Owner One", 1, "Death Claim", "Life Claim"),
+        (2, True, "Claims B", "Owner One", 2, "NULL", "Pension Claim"),
+        (2, True, "Claims B", "Owner One", 2, "NULL", "Pension Claim"),
+        (3, False, "default-crm", "Owner One", 1, "NULL", "Life Claim"),
+        (7, False, "Claims A", "Owner Two", 2, "Maturity Claim", "Life Claim"),
+        (7, False, "Claims A", "Owner Two", 2, "Maturity Claim", "Life Claim"),
+    ]
