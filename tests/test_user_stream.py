@@ -109,3 +109,12 @@ def test_topic_sink_publishes_each_good_response_once(spark, request, which):
         for k in ("partition", "offset", "password"):
             del expected[k]
         assert json.loads(bytes(r["value"]).decode("utf-8")) == expected
+
+
+def test_landing_jobs_handle_a_topic_with_no_messages(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame([], "key binary, value binary, topic string, partition int, offset bigint, "
+                              "timestamp timestamp_ntz").write.parquet(f"{folder}/user_topic.parquet")
+    assert s.parquet_scan(spark, folder).count() == 0
+    assert s.parquet_stream_sink(spark, folder).count() == 0
+    assert s.keyed_stream_upsert(spark, folder).count() == 0
