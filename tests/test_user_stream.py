@@ -118,3 +118,44 @@ def test_landing_jobs_handle_a_topic_with_no_messages(spark, tmp_path):
     assert s.parquet_scan(spark, folder).count() == 0
     assert s.parquet_stream_sink(spark, folder).count() == 0
     assert s.keyed_stream_upsert(spark, folder).count() == 0
+
+
+def test_periodic_load_picks_up_new_files_while_running(spark, small):
+    import time
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from opsfabric.session import work_folder
+    from opsfabric.sinks.warehouse import derby_warehouse
+    from opsfabric.streaming import user_stream as us
+
+    topic = spark.read.parquet(f"{small}/user_topic.parquet").where("topic = 'users_created'")
+    delivered, landing = work_folder(spark, "topic"), work_folder(spark, "landing")
+    land_cp, load_cp = work_folder(spark, "land-cp"), work_folder(spark, "load-cp")
+    wh = derby_warehouse(spark, f"periodic_{uuid.uuid4().hex[:8]}")
+
+    def table_rows():
+        return wh.read("users_landed").count() if wh.table_exists("users_landed") else 0
+
+    def wait_for(n):
+        deadline = time.time() + 120
+        while table_rows() < n and time.time() < deadline:
+            time.sleep(1)
+        return table_rows()
+
+    topic.where(F.col("partition") == 0).write.mode("append").parquet(delivered)
+    us.land_user_messages(spark, delivered, landing, land_cp)
+    first = us.read_landing(spark, landing).count()
+    query = us.load_landed_files(spark, landing, load_cp, wh, "users_landed", trigger="1 second")
+    try:
+        assert wait_for(first) == first
+        topic.where(F.col("partition") != 0).write.mode("append").parquet(delivered)
+        us.land_user_messages(spark, delivered, landing, land_cp)
+        total = us.read_landing(spark, landing).count()
+        assert total > first
+        assert wait_for(total) == total
+        time.sleep(3)
+        assert table_rows() == total == topic.count()
+    finally:
+        query.stop()
