@@ -1,7 +1,7 @@
 """Checks on physical plans: the shapes that keep the jobs scalable."""
 
 import pytest
-from hypothesis import given, settings, strategies as st
+from hypothesis import example, given, settings, strategies as st
 
 from opsfabric.operators import profiling
 from opsfabric.plans import cases, exports, ledger, users
@@ -49,6 +49,7 @@ def test_productivity_pairs_counted_sides_only(spark, small):
     assert text.count("Aggregate") >= 3
 
 
+@example([0.0, 1.4767920193137909e-149, -1.0])
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.floats(min_value=-1e6, max_value=1e6, allow_nan=False)),
                 min_size=1, max_size=40))
@@ -59,7 +60,10 @@ def test_histogram_counts_sum_to_non_null_values(spark, values):
     assert sum(r["count"] for r in rows) == sum(v is not None for v in values)
     present = [v for v in values if v is not None]
     for v in present:
-        hits = [r for r in rows if r["lower"] <= v < r["upper"] or (r["bin"] == 30 and v == max(present))]
+        # The last bin is closed on both sides and holds everything up to the maximum,
+        # even where its printed upper edge rounds below the maximum.
+        hits = [r for r in rows if r["lower"] <= v < r["upper"]
+                or (r["bin"] == 30 and r["lower"] <= v <= max(present))]
         assert hits
 
 
