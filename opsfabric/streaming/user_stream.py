@@ -22,6 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from opsfabric.functions import users as u
 from opsfabric.plans.users import adapt_frame, classify_frame, parse_messages_frame
+from opsfabric.sinks.files import write_batch_once
 from opsfabric.sinks.keyed import KeyedTable, newest_per_key
 from opsfabric.sinks.warehouse import JdbcWarehouse, append_once, ensure_keyed_table, merge_by_key
 from opsfabric.sources.topic import stream_topic
@@ -178,8 +179,8 @@ def publish_responses(spark: SparkSession, topic_location: str, published: str,
                 (good.select("key", "value").write.format("kafka")
                  .option("kafka.bootstrap.servers", sink_servers).option("topic", "users_created").save())
             else:
-                good.write.mode("overwrite").parquet(f"{published}/batch={int(batch_id):012d}")
-            bad.write.mode("overwrite").parquet(f"{rejected}/batch={int(batch_id):012d}")
+                write_batch_once(good, f"{published}/batch={int(batch_id):012d}")
+            write_batch_once(bad, f"{rejected}/batch={int(batch_id):012d}")
         finally:
             batch.unpersist()
 

@@ -121,3 +121,14 @@ def test_keyed_table_compaction_keeps_the_same_table(spark):
     table.upsert(spark.createDataFrame([("b", "b2", 5), ("c", "c1", 1), ("a", "old", 0)], SCHEMA), 2)
     got = {r["id"]: r["name"] for r in table.read().collect()}
     assert got == {"a": "a2", "b": "b2", "c": "c1"}
+
+
+def test_batch_folders_are_written_once(spark):
+    from opsfabric.sinks.files import committed, write_batch_once
+
+    path = work_folder(spark, "batches") + "/batch=000000000000"
+    assert not committed(spark, path)
+    write_batch_once(spark.createDataFrame([("a", "x", 1)], SCHEMA), path)
+    write_batch_once(spark.createDataFrame([("b", "y", 2), ("c", "z", 3)], SCHEMA), path)  # replay: kept
+    assert committed(spark, path)
+    assert [r["id"] for r in spark.read.parquet(path).collect()] == ["a"]
