@@ -18,6 +18,14 @@ from pyspark.sql import DataFrame, functions as F
 from opsfabric.session import checkpoint_root
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, computing it once (kept in memory for the write)."""
+    df = df.persist()
+    saved = df.checkpoint()
+    df.unpersist()
+    return saved
+
+
 def order_chains(nodes: DataFrame, group: str, node: str, next_node: str) -> DataFrame:
     """For each node: the chain start reached by following links backwards, and its hop.
 
@@ -40,7 +48,7 @@ def order_chains(nodes: DataFrame, group: str, node: str, next_node: str) -> Dat
                      F.coalesce("_pred", F.col(node)).alias("_anc"),
                      F.when(F.col("_pred").isNull(), 0).otherwise(1).alias("_dist"),
                      F.col("_pred").isNull().alias("_done")))
-    state = state.checkpoint()
+    state = _saved(state)
 
     longest = state.groupBy(group).count().agg(F.max("count")).first()[0] or 0
     rounds = math.ceil(math.log2(longest)) + 1 if longest > 1 else 0
@@ -50,12 +58,12 @@ def order_chains(nodes: DataFrame, group: str, node: str, next_node: str) -> Dat
         parent = state.select(group, F.col(node).alias("_anc"), F.col("_anc").alias("_panc"),
                               F.col("_dist").alias("_pdist"), F.col("_done").alias("_pdone"))
         stepped = state.join(parent, [group, "_anc"], "left")
-        state = stepped.select(
+        state = _saved(stepped.select(
             group, node,
             F.when(F.col("_done"), F.col("_anc")).otherwise(F.col("_panc")).alias("_anc"),
             F.when(F.col("_done"), F.col("_dist")).otherwise(F.col("_dist") + F.col("_pdist"))
             .alias("_dist"),
-            (F.col("_done") | F.col("_pdone")).alias("_done")).checkpoint()
+            (F.col("_done") | F.col("_pdone")).alias("_done")))
     return state.select(group, node,
                         F.when(F.col("_done"), F.col("_anc")).alias("chain_start"),
                         F.when(F.col("_done"), F.col("_dist")).cast("int").alias("hop"))
