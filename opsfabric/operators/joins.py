@@ -1,9 +1,11 @@
-"""Join helpers: counted lookups and size-checked broadcasts."""
+"""Join helpers: counted lookups, size-checked broadcasts and a left join safe for hot right keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from opsfabric.session import checkpoint_root
+
 # Largest number of rows this package broadcasts on its own initiative.
 BROADCAST_ROW_LIMIT = 1_000_000
 
@@ -34,3 +36,31 @@ def attach_count(df: DataFrame, on_column: str, counts: DataFrame, counts_key: s
     return (df.join(c, df[on_column] == c["_count_key"], "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
             .drop("_count_key"))
+
+
+def left_join_spread(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
+                     materialize_left: bool = False) -> DataFrame:
+    """``left LEFT JOIN right ON left_on = right_on``, planned to survive a hot right key.
+
+    Adaptive execution splits a skewed partition on either side of an inner
+    join but only on the left side of a left join, so a key repeated by a
+    large share of ``right`` would land in one task.  The join is planned as
+    the inner join plus the left rows whose key has no match (an anti join
+    against ``right``'s distinct keys, combined per partition), with
+    ``right``'s columns null.  Column names of the two sides must differ.
+
+    ``left`` is read by both parts.  When it is costly to compute (not a
+    plain scan), ``materialize_left`` checkpoints it once to the shared
+    checkpoint folder first.
+    """
+    clash = set(left.columns) & set(right.columns)
+    if clash:
+        raise ValueError(f"columns on both sides: {sorted(clash)}")
+    if materialize_left:
+        checkpoint_root(left.sparkSession)
+        left = left.checkpoint()
+    matched = left.join(right, left[left_on] == right[right_on], "inner")
+    keys = right.select(F.col(right_on).alias("_right_key")).distinct()
+    unmatched = left.join(keys, left[left_on] == keys["_right_key"], "left_anti")
+    unmatched = unmatched.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields])
+    return matched.unionByName(unmatched)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from opsfabric.functions import codes
 from opsfabric.functions.timestamps import calendar_days, iso_to_utc
 from opsfabric.operators.filters import keep_in, keep_present, keep_since, membership_rule, not_listed
-from opsfabric.operators.joins import attach_count, bounded_broadcast, count_by
+from opsfabric.operators.joins import attach_count, bounded_broadcast, count_by, left_join_spread
 from opsfabric.operators.sequences import (first_k_per_group, first_per_group, hops_per_group,
                                            number_within_groups, pivot_hops)
 from opsfabric.sources.tables import read_table
@@ -189,7 +189,8 @@ def claims_journey_report(audits: DataFrame, notes: DataFrame,
         return F.coalesce(*[F.col(f"h{i}.{field}") for i in range(1, hops + 1)])
 
     n = notes.select(F.col("_objectid_value").alias("_note_case"), "subject")
-    joined = wide.join(n, wide["h1._new_case_value"] == n["_note_case"], "left")
+    wide = wide.withColumn("_case", F.col("h1._new_case_value"))
+    joined = left_join_spread(wide, n, "_case", "_note_case", materialize_left=True)
     return joined.select(
         F.col("h1.incident_time").alias("Case Creation Date"),
         F.col("h1.new_userregion").alias("Country"),
@@ -348,7 +349,7 @@ def _audit_case_groups(audits: DataFrame, incidents: DataFrame, resolutions: Dat
     ai = a.join(i, (a["_new_case_value"] == i["incidentid"])
                 & (a["_new_teamassigned_value"] == i["_jub_teamname_value"]))
     r = resolutions.select(F.col("_incidentid_value"), F.col("createdon").alias("Case_Resolved_On"))
-    air = ai.join(r, ai["_new_case_value"] == r["_incidentid_value"], "left")
+    air = left_join_spread(ai, r, "_new_case_value", "_incidentid_value", materialize_left=True)
     d = dispositions.select(F.col("jub_dispositionid"), F.col("jub_name").alias("Disposition"))
     b = business_lines.select(F.col("jub_businesslineid"), F.col("jub_name").alias("Business_Line"))
     joined = (air.join(d, air["_jub_disposition_value"] == d["jub_dispositionid"])
@@ -486,10 +487,10 @@ def claims_detail_frame(incidents: DataFrame, resolutions: DataFrame, business_l
     r = resolutions.select("_incidentid_value", F.col("createdon").alias("Case_Resolved_On"))
     b = business_lines.select("jub_businesslineid", F.col("jub_name").alias("Entity"))
     u = users.select(F.col("systemuserid").alias("_user"), F.col("fullname").alias("Owner"))
-    joined = (i.join(r, i["incidentid"] == r["_incidentid_value"], "left")
-              .join(b, i["_jub_businessline_value"] == b["jub_businesslineid"])
-              .join(bounded_broadcast(m), i["_ownerid_value"] == m["_member"])
-              .join(u, i["_owninguser_value"] == u["_user"]))
+    joined = (left_join_spread(i, r, "incidentid", "_incidentid_value")
+              .join(b, F.col("_jub_businessline_value") == b["jub_businesslineid"])
+              .join(bounded_broadcast(m), F.col("_ownerid_value") == m["_member"])
+              .join(u, F.col("_owninguser_value") == u["_user"]))
     return joined.select(
         F.col("createdon").alias("Case_Created_On"), "Case_Resolved_On", "title", "ticketnumber",
         codes.decode("jub_voucherstatus", codes.VOUCHER_STATUS).alias("Voucher_Status"),
@@ -688,8 +689,9 @@ def _incident_resolutions(spark: SparkSession, folder: str, how: str,
     i = read_table(spark, folder, "incidents", ["incidentid", "createdon", *columns])
     r = read_table(spark, folder, "resolutions", ["activityid", "_incidentid_value", "createdon"])
     r = r.withColumnRenamed("createdon", "Case_Resolved_On")
-    return (i.join(r, i["incidentid"] == r["_incidentid_value"], how)
-            .withColumnRenamed("createdon", "Case_Created_On"))
+    joined = (left_join_spread(i, r, "incidentid", "_incidentid_value") if how == "left"
+              else i.join(r, i["incidentid"] == r["_incidentid_value"], how))
+    return joined.withColumnRenamed("createdon", "Case_Created_On")
 
 
 def join_left_optional(spark: SparkSession, folder: str) -> DataFrame:

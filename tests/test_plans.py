@@ -22,8 +22,8 @@ def test_no_python_evaluation_in_any_plan(spark, small, job):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-def test_journey_limits_each_case_to_five_rows_before_the_shuffle(spark, small):
-    df = cases.claims_journey(spark, small)
+def test_hop_pivot_limits_each_case_to_five_rows_before_the_shuffle(spark, small):
+    df = cases.coalesce_hops(spark, small)
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert text.count("WindowGroupLimit") == 2 and "Partial" in text and "Final" in text
     assert text.count("Window [") == 1
