@@ -148,3 +148,16 @@ def test_bounded_broadcast_falls_back_above_the_limit(spark):
     small = spark.range(5)
     assert "broadcast" in str(bounded_broadcast(small, 10)._jdf.queryExecution().logical()).lower()
     assert "broadcast" not in str(bounded_broadcast(small, 2)._jdf.queryExecution().logical()).lower()
+
+
+def test_left_join_spread_equals_a_left_join(spark):
+    from opsfabric.operators.joins import left_join_spread
+
+    left = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d"), (3, "e")], "k long, lv string")
+    right = spark.createDataFrame([(1, i) for i in range(500)] + [(3, 7), (9, 9), (None, 0)], "rk long, rv long")
+    want = sorted(map(tuple, left.join(right, left.k == right.rk, "left").collect()), key=repr)
+    for materialize in (False, True):
+        got = sorted(map(tuple, left_join_spread(left, right, "k", "rk", materialize).collect()), key=repr)
+        assert got == want
+    with pytest.raises(ValueError, match="both sides"):
+        left_join_spread(left, left, "k", "k")
