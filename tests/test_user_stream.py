@@ -159,3 +159,35 @@ def test_periodic_load_picks_up_new_files_while_running(spark, small):
         assert table_rows() == total == topic.count()
     finally:
         query.stop()
+
+
+def test_upserts_keep_the_newest_message_when_older_ones_arrive_later(spark, small):
+    import uuid
+
+    from pyspark.sql import Window, functions as F
+
+    from opsfabric.session import work_folder
+    from opsfabric.sinks.warehouse import derby_warehouse
+    from opsfabric.sources.topic import stream_topic
+    from opsfabric.streaming import user_stream as us
+
+    topic = spark.read.parquet(f"{small}/user_topic.parquet").where("topic = 'users_created'")
+    # Deliver the newest quarter first and the oldest last, one file per micro-batch.
+    quarter = F.ntile(4).over(Window.orderBy(F.col("timestamp").desc(), "partition", "offset"))
+    staged = topic.withColumn("_q", quarter)
+    delivered = work_folder(spark, "late-topic")
+    for q in range(1, 5):
+        staged.where(F.col("_q") == q).drop("_q").coalesce(1).write.mode("append").parquet(delivered)
+
+    def rows():
+        return us.adapted_with_version(stream_topic(spark, delivered, "users_created",
+                                                    options={"maxFilesPerTrigger": "1"}))
+
+    table = us.keyed_user_table(spark, work_folder(spark, "late-keyed"))
+    query = us.upsert_users(spark, rows(), table, work_folder(spark, "late-keyed-cp"), compact_every=2)
+    assert query.lastProgress is not None and query.lastProgress["batchId"] >= 3
+    assert_same(table.read(), small, s.KEYED_STREAM_UPSERT_SQL)
+
+    wh = derby_warehouse(spark, f"late_{uuid.uuid4().hex[:8]}")
+    us.merge_users_jdbc(spark, rows(), wh, "USERS", work_folder(spark, "late-jdbc-cp"))
+    assert_same(wh.read("USERS").select(*table.columns), small, s.KEYED_STREAM_UPSERT_SQL)
