@@ -191,3 +191,21 @@ def test_upserts_keep_the_newest_message_when_older_ones_arrive_later(spark, sma
     wh = derby_warehouse(spark, f"late_{uuid.uuid4().hex[:8]}")
     us.merge_users_jdbc(spark, rows(), wh, "USERS", work_folder(spark, "late-jdbc-cp"))
     assert_same(wh.read("USERS").select(*table.columns), small, s.KEYED_STREAM_UPSERT_SQL)
+
+
+def test_producer_restart_publishes_nothing_twice(spark, small):
+    from opsfabric.session import work_folder
+    from opsfabric.sources.tables import table_path
+    from opsfabric.streaming import user_stream as us
+
+    published, rejected = work_folder(spark, "pub"), work_folder(spark, "rej")
+    checkpoint = work_folder(spark, "pub-cp")
+    us.publish_responses(spark, table_path(small, "user_topic"), published, rejected, checkpoint)
+    first = us.read_published(spark, published).count()
+    us.publish_responses(spark, table_path(small, "user_topic"), published, rejected, checkpoint)
+    again = us.read_published(spark, published)
+    assert again.count() == first
+    assert again.select("source_partition", "source_offset").distinct().count() == first
+    ok = users.skip_bad_records(spark, small).where("status = 'ok'").count()
+    rejects = spark.read.parquet(f"{rejected}/batch=*").count()
+    assert first == ok and rejects == users.skip_bad_records(spark, small).count() - ok
