@@ -118,6 +118,10 @@ def test_landing_jobs_handle_a_topic_with_no_messages(spark, tmp_path):
     assert s.parquet_scan(spark, folder).count() == 0
     assert s.parquet_stream_sink(spark, folder).count() == 0
     assert s.keyed_stream_upsert(spark, folder).count() == 0
+    assert s.user_response_publish(spark, folder).count() == 0
+    assert s.topic_sink(spark, folder).count() == 0
+    assert s.user_stream_end_to_end(spark, folder).count() == 0
+    assert s.user_stream_pipeline(spark, folder).count() == 0
 
 
 def test_periodic_load_picks_up_new_files_while_running(spark, small):
