@@ -47,10 +47,13 @@ def select_features(df: DataFrame, features: Sequence[str], label: str,
 
 
 def standard_scale(df: DataFrame, column: str, train: Column) -> Column:
-    """(x - m) / s with the training rows' mean and population deviation (s = 0 -> 1)."""
+    """(x - m) / s with the training rows' mean and population deviation (s = 0 -> 1).
+
+    Without training rows there is nothing to scale by, and the result is null.
+    """
     m, s = df.where(train).agg(F.avg(column), F.stddev_pop(column)).first()
     if m is None:
-        raise ValueError("no training rows to scale by")
+        return F.lit(None).cast("double")
     return (F.col(column) - F.lit(m)) / F.lit(s if s else 1.0)
 
 
