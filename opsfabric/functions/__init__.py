@@ -1,0 +1 @@
+"""Column expressions: timestamps, option codes and user records."""
