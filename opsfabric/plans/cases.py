@@ -177,7 +177,9 @@ def claims_journey_report(audits: DataFrame, notes: DataFrame,
 
     Audits are numbered per case number over the whole trail; a case is kept
     when its first hop is a claim type, and its notes are attached to the
-    first hop's case id (a claim with n notes gives n rows).
+    first hop's case id (a claim with n notes gives n rows).  The notes join
+    is split so that a case with very many notes is spread over tasks; the
+    per-claim pivot it reads twice is checkpointed once.
     """
     a = (with_audit_time(audits)
          .withColumn("incident_time", iso_to_utc("new_incidentcreatedon")))
@@ -378,6 +380,8 @@ def productivity_report_frame(audits: DataFrame, incidents: DataFrame, resolutio
     audit-side count times the memberships of teams sharing that name and
     region: both sides are counted first, and only the two counted tables
     are paired.  The team side has at most one row per team, a dimension.
+    Resolutions are attached with the split left join (a case with many
+    resolutions is spread over tasks) after the audit groups are checkpointed.
     """
     cases = _audit_case_groups(audits, incidents, resolutions, dispositions, business_lines, False)
     t = teams.where(not_listed("name", excluded)).select("teamid", "name", "jub_region")

@@ -73,3 +73,10 @@ def test_histogram_counts_sum_to_non_null_values(spark, values):
 def test_each_message_is_parsed_once(spark, small, job):
     text = plan(job(spark, small))
     assert text.count("from_json(") <= 2 and text.count("md5(") <= 1
+
+
+@pytest.mark.parametrize("job", [cases.claims_detail, cases.turnaround_days, cases.claims_journey],
+                         ids=lambda j: j.__name__)
+def test_left_joins_onto_repeating_keys_are_split(spark, small, job):
+    text = job(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in text and "Union" in text
