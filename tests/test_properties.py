@@ -63,3 +63,37 @@ def test_user_id_is_the_laid_out_md5(spark, pairs):
 def test_hash_split_matches_python(spark, keys):
     got = [r[0] for r in spark.createDataFrame([(k,) for k in keys], "k long").select(hash_bucket("k")).collect()]
     assert got == [int(hashlib.md5(f"42:{k}".encode()).hexdigest()[:8], 16) % 100 for k in keys]
+
+
+rows_strategy = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "c", None]), st.integers(min_value=0, max_value=20),
+              st.integers(min_value=0, max_value=5)),
+    min_size=1, max_size=60)
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows_strategy, st.integers(min_value=1, max_value=30))
+def test_split_numbering_equals_the_window(spark, rows, split_rows):
+    from pyspark.sql import Window
+
+    from opsfabric.operators.sequences import number_within_groups
+
+    # Rows equal in (t, id) are exact copies here, as the numbering assumes.
+    df = spark.createDataFrame([(k, t, i, f"{k}-{t}-{i}") for k, t, i in rows], "k string, t long, id long, v string")
+    split = number_within_groups(df, "k", ["t", "id"], split_rows=split_rows, max_ranges=8)
+    plain = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
+    assert sorted(map(tuple, split.select("k", "t", "id", "v", "rn").collect()), key=repr) == \
+        sorted(map(tuple, plain.select("k", "t", "id", "v", "rn").collect()), key=repr)
+
+
+@settings(max_examples=8, deadline=None)
+@given(rows_strategy)
+def test_first_per_group_is_the_minimum(spark, rows):
+    from opsfabric.operators.sequences import first_per_group
+
+    df = spark.createDataFrame(rows, "k string, t long, id long")
+    got = {r["k"]: (r["t"], r["id"]) for r in first_per_group(df, "k", ["t", "id"], []).collect()}
+    want: dict = {}
+    for k, t, i in rows:
+        want[k] = min(want.get(k, (t, i)), (t, i))
+    assert got == want
