@@ -97,3 +97,27 @@ def test_first_per_group_is_the_minimum(spark, rows):
     for k, t, i in rows:
         want[k] = min(want.get(k, (t, i)), (t, i))
     assert got == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=0, max_value=14)), min_size=1, max_size=15))
+def test_chain_order_matches_a_backward_walk(spark, links):
+    from opsfabric.operators.chains import order_chains
+
+    # Node i links to links[i]; targets beyond the node list are missing pages.
+    n = len(links)
+    nodes = [(1, f"p{i:02d}", None if t is None else f"p{t:02d}") for i, t in enumerate(links)]
+    got = {r["url"]: (r["chain_start"], r["hop"])
+           for r in order_chains(spark.createDataFrame(nodes, "run long, url string, next string"),
+                                 "run", "url", "next").collect()}
+    preds: dict = {}
+    for i, t in enumerate(links):
+        if t is not None and t < n:
+            preds[t] = min(preds.get(t, i), i)
+    for i in range(n):
+        seen, node, hop = set(), i, 0
+        while node in preds and node not in seen:
+            seen.add(node)
+            node, hop = preds[node], hop + 1
+        want = (f"p{node:02d}", hop) if node not in preds else (None, None)
+        assert got[f"p{i:02d}"] == want
