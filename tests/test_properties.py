@@ -121,3 +121,50 @@ def test_chain_order_matches_a_backward_walk(spark, links):
             node, hop = preds[node], hop + 1
         want = (f"p{node:02d}", hop) if node not in preds else (None, None)
         assert got[f"p{i:02d}"] == want
+
+
+json_values = st.one_of(st.none(), st.booleans(), st.integers(min_value=-10**12, max_value=10**12),
+                        st.floats(allow_nan=False, allow_infinity=False, width=32), st.text(max_size=5),
+                        st.dictionaries(st.sampled_from("xy"), st.integers(), max_size=2),
+                        st.lists(st.integers(), max_size=2))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.dictionaries(st.sampled_from(["a", "b", "c", "d"]), json_values, max_size=4),
+                min_size=1, max_size=8))
+def test_field_types_agree_with_python_json(spark, records):
+    import json
+
+    from opsfabric.plans.exports import field_types
+    from opsfabric.sources.pages import page_records
+
+    body = json.dumps({"value": records})
+    pages = spark.createDataFrame([("p1", 1, 200, body)], "page_url string, run_id long, status int, body string")
+    got = {r["field"]: (r["type"], r["present"], r["non_null"])
+           for r in field_types(page_records(pages, with_text=True)).collect()}
+
+    def kind(v):
+        if v is None:
+            return None
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, int):
+            return "bigint"
+        if isinstance(v, float):
+            return "double"
+        return {str: "string", dict: "struct", list: "array"}[type(v)]
+
+    want = {}
+    for key in {k for r in records for k in r}:
+        values = [r[key] for r in records if key in r]
+        kinds = {kind(v) for v in values} - {None}
+        if not kinds:
+            t = "null"
+        elif kinds <= {"bigint", "double"}:
+            t = "double" if "double" in kinds else "bigint"
+        elif len(kinds) == 1:
+            t = kinds.pop()
+        else:
+            t = "string"
+        want[key] = (t, len(values), sum(v is not None for v in values))
+    assert got == want
