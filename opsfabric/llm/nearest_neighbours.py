@@ -24,7 +24,7 @@ from opsfabric.llm.storage import store
 from opsfabric.sources.tables import read_table
 
 VECTORS_IN_BLOCK = 32_768
-QUERIES_IN_BLOCK = 2_048
+QUERIES_IN_BLOCK = 1_024
 # Directions of projection, in sets that are orthogonal to each other.
 DIRECTIONS = 16
 # Half the width of a window, in units of the radius searched.
