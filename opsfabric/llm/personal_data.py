@@ -137,7 +137,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", share: float = 0.8,
     row = F.struct(*[docs[c] for c in docs.columns if c != text]) if len(docs.columns) > 1 else F.struct(F.lit(1).alias("_"))
     keyed = docs.select(row.alias("row"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("key"))
     terms = store(revealing_terms(keyed, "text", "key", share, contexts), "revealing-terms")
-    joined = keyed.join(terms, "key", "left").select("row", F.struct("text", "terms").alias("source"), F.length("text").alias("n"))
+    joined = keyed.join(terms, "key", "left").select("row", F.struct("text", "terms").alias("source"))
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                          T.StructField("end", T.IntegerType())])
     schema = T.StructType([T.StructField("personal_spans", T.ArrayType(span)), T.StructField("clean_text", T.StringType())])
@@ -153,8 +153,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", share: float = 0.8,
             clean.append(redact(t, found) if found else t)
         return {"personal_spans": spans, "clean_text": clean}
 
-    return map_text(joined.drop("n"), "source", schema, work, drop_text=True).select(
-        *([] if len(docs.columns) == 1 else ["row.*"]), "personal_spans", "clean_text")
+    return map_text(joined, "source", schema, work, drop_text=True).select(
+        *(["row.*"] if len(docs.columns) > 1 else []), "personal_spans", "clean_text")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
