@@ -76,8 +76,13 @@ def message_text(value: Column | str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is valid UTF-8 and one well-formed JSON object."""
-    return F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull()
+    """True when the text is valid UTF-8 and one well-formed JSON object, with nothing after it.
+
+    As the only element of an array the text must be complete: Spark's
+    parsers stop reading at the end of a first object.
+    """
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+    return F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & alone
 
 
 def parse_response(text: Column) -> Column:

@@ -20,6 +20,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from opsfabric.session import checkpoint_root
+
 
 def _key_match(left: DataFrame, right: DataFrame, key: str, right_key: str) -> Column:
     # Null keys form a group of their own, so they must match each other.
@@ -27,60 +29,41 @@ def _key_match(left: DataFrame, right: DataFrame, key: str, right_key: str) -> C
 
 
 def number_within_groups(df: DataFrame, key: str, order: Sequence[str], name: str = "rn",
-                         split_rows: int = 4_000_000, max_split_keys: int = 128,
-                         max_ranges: int = 2048) -> DataFrame:
+                         split_rows: int = 4_000_000) -> DataFrame:
     """``row_number() OVER (PARTITION BY key ORDER BY order...)`` for skewed keys.
 
-    Rows equal in every ordering column are numbered in either order.  At
-    most ``max_split_keys`` of the largest groups are split; the others are
-    numbered by an ordinary window, which is exact for any group size.
+    Groups of more than ``split_rows`` rows are numbered in ranges, all others
+    by an ordinary window.  Rows equal in every ordering column are numbered
+    in either order.
     """
     order = list(order)
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    # At most max_split_keys rows; cached so its aggregation over the input runs once.
-    heavy = (counts.where(F.col("_rows") > split_rows)
-             .orderBy(F.col("_rows").desc()).limit(max_split_keys)).cache()
+    checkpoint_root(df.sparkSession)
+    counts = df.groupBy(F.col(key).alias("_hkey")).agg(F.count(F.lit(1)).alias("_rows"))
+    heavy = counts.where(F.col("_rows") > split_rows).checkpoint()
     heavy_total = heavy.agg(F.sum("_rows")).first()[0]
     window = Window.partitionBy(key).orderBy(*order)
     if heavy_total is None:
-        heavy.unpersist()
         return df.withColumn(name, F.row_number().over(window))
 
-    ranges = max(2, min(max_ranges, math.ceil(heavy_total / split_rows)))
-
-    # Mark rows of heavy groups; the key list is bounded by max_split_keys.
-    heavy_keys = F.broadcast(heavy.select(F.col(key).alias("_hkey")))
-    marked = (df.join(heavy_keys, _key_match(df, heavy_keys, key, "_hkey"), "left")
-              .withColumn("_heavy", F.col("_hkey").isNotNull()).drop("_hkey"))
-
-    # Spark's range partitioner samples the heavy rows for bounds and places
-    # each row by binary search, so every heavy group is cut into contiguous,
-    # similar-sized ranges of (key, order); the range is the partition id.
-    heavy_ranged = (marked.where(F.col("_heavy"))
-                    .repartitionByRange(ranges, key, *order)
-                    .withColumn("_range", F.spark_partition_id()))
-    light = marked.where(~F.col("_heavy")).withColumn("_range", F.lit(0))
-    ranged = light.unionByName(heavy_ranged)
-
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order)))
+    match = _key_match(df, heavy, key, "_hkey")
+    light = df.join(heavy, match, "left_anti").withColumn(name, F.row_number().over(window))
+    # Spark's range partitioner samples the heavy rows for bounds, so every
+    # heavy group is cut into contiguous, similar-sized ranges.  The sample
+    # differs from run to run: the ranges are stored, because both the
+    # numbering and the offsets must see the same ones.
+    ranged = (df.join(heavy, match, "left_semi")
+              .repartitionByRange(max(2, math.ceil(heavy_total / split_rows)), key, *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order)))
 
     # Rows in earlier ranges of the same group.
-    earlier = Window.partitionBy("_okey").orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = (heavy_ranged.groupBy(F.col(key).alias("_okey"), F.col("_range").alias("_orange"))
+    earlier = Window.partitionBy("_okey").orderBy("_orange").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(F.col(key).alias("_okey"), F.col("_range").alias("_orange"))
                .agg(F.count(F.lit(1)).alias("_in_range"))
-               .withColumnRenamed("_orange", "_range")
-               .withColumn("_offset", F.coalesce(F.sum("_in_range").over(earlier), F.lit(0)))
-               .select("_okey", F.col("_range").alias("_orange"), "_offset"))
-    offsets = F.broadcast(offsets)
-    joined = local.join(
-        offsets,
-        _key_match(local, offsets, key, "_okey") & (local["_range"] == offsets["_orange"]),
-        "left")
-    return (joined.withColumn(name, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0)))
-                              .cast("int"))
-            .drop("_heavy", "_range", "_local", "_okey", "_orange", "_offset"))
+               .withColumn("_offset", F.coalesce(F.sum("_in_range").over(earlier), F.lit(0))).drop("_in_range"))
+    joined = local.join(offsets, _key_match(local, offsets, key, "_okey") & (local["_range"] == offsets["_orange"]))
+    numbered = joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+    return light.unionByName(numbered.select(*light.columns))
 
 
 def first_k_per_group(df: DataFrame, key: str, order: Sequence[str], k: int,

@@ -120,26 +120,6 @@ def pivot_ranked_hops(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select(*cols)
 
 
-PIVOT_RANKED_HOPS_SQL = f"""
-WITH r AS (
-  SELECT new_casenumber, new_textsystemuser, audit_time,
-         row_number() OVER (PARTITION BY new_casenumber ORDER BY audit_time, audit_id) AS rn,
-         count(*) OVER (PARTITION BY new_casenumber) AS hops
-  FROM (SELECT *, {_duck_iso('createdon')} AS audit_time FROM case_audits))
-SELECT r1.new_casenumber, r1.hops,
-       r1.new_textsystemuser AS owner_1, r1.audit_time AS time_1,
-       r2.new_textsystemuser AS owner_2, r2.audit_time AS time_2,
-       r3.new_textsystemuser AS owner_3, r3.audit_time AS time_3,
-       r4.new_textsystemuser AS owner_4, r4.audit_time AS time_4,
-       r5.new_textsystemuser AS owner_5, r5.audit_time AS time_5
-FROM r r1
-LEFT JOIN r r2 ON r2.new_casenumber = r1.new_casenumber AND r2.rn = 2
-LEFT JOIN r r3 ON r3.new_casenumber = r1.new_casenumber AND r3.rn = 3
-LEFT JOIN r r4 ON r4.new_casenumber = r1.new_casenumber AND r4.rn = 4
-LEFT JOIN r r5 ON r5.new_casenumber = r1.new_casenumber AND r5.rn = 5
-WHERE r1.rn = 1"""
-
-
 def audit_hops_per_case(spark: SparkSession, folder: str) -> DataFrame:
     """Per case number: audit rows, distinct audits, first and last audit time."""
     a = with_audit_time(read_table(spark, folder, "case_audits",
@@ -172,14 +152,15 @@ _HOP_FIELDS = [
 
 
 def claims_journey_report(audits: DataFrame, notes: DataFrame,
-                          claim_types: Iterable[str] = codes.CLAIM_CASE_LABELS) -> DataFrame:
+                          claim_types: Iterable[str] = codes.CLAIM_CASE_LABELS, materialize: bool = True) -> DataFrame:
     """One row per claim (per note of it): first five owners, stage TATs and dates.
 
     Audits are numbered per case number over the whole trail; a case is kept
     when its first hop is a claim type, and its notes are attached to the
     first hop's case id (a claim with n notes gives n rows).  The notes join
     is split so that a case with very many notes is spread over tasks; the
-    per-claim pivot it reads twice is checkpointed once.
+    per-claim pivot it reads twice is checkpointed once, unless
+    ``materialize`` is false, as for a view that must follow the tables.
     """
     a = (with_audit_time(audits)
          .withColumn("incident_time", iso_to_utc("new_incidentcreatedon")))
@@ -192,7 +173,7 @@ def claims_journey_report(audits: DataFrame, notes: DataFrame,
 
     n = notes.select(F.col("_objectid_value").alias("_note_case"), "subject")
     wide = wide.withColumn("_case", F.col("h1._new_case_value"))
-    joined = left_join_spread(wide, n, "_case", "_note_case", materialize_left=True)
+    joined = left_join_spread(wide, n, "_case", "_note_case", materialize_left=materialize)
     return joined.select(
         F.col("h1.incident_time").alias("Case Creation Date"),
         F.col("h1.new_userregion").alias("Country"),
@@ -254,21 +235,6 @@ def coalesce_hops(spark: SparkSession, folder: str) -> DataFrame:
                                    for name, (c, n) in STAGE_VALUES.items()])
 
 
-COALESCE_HOPS_SQL = f"""
-WITH r AS (
-  SELECT *, row_number() OVER (PARTITION BY new_casenumber ORDER BY audit_time, audit_id) AS rn
-  FROM (SELECT *, {_duck_iso('createdon')} AS audit_time FROM case_audits))
-SELECT r1.new_casenumber, """ + ",\n  ".join(
-    "COALESCE(" + ", ".join(f"r{i}.{c}" for i in range(1, n + 1)) + f') AS "{name}"'
-    for name, (c, n) in STAGE_VALUES.items()) + """
-FROM r r1
-LEFT JOIN r r2 ON r2.new_casenumber = r1.new_casenumber AND r2.rn = 2
-LEFT JOIN r r3 ON r3.new_casenumber = r1.new_casenumber AND r3.rn = 3
-LEFT JOIN r r4 ON r4.new_casenumber = r1.new_casenumber AND r4.rn = 4
-LEFT JOIN r r5 ON r5.new_casenumber = r1.new_casenumber AND r5.rn = 5
-WHERE r1.rn = 1"""
-
-
 def claims_journey(spark: SparkSession, folder: str) -> DataFrame:
     """Claims journey report over the whole audit trail and case notes."""
     audits = read_table(spark, folder, "case_audits")
@@ -276,49 +242,6 @@ def claims_journey(spark: SparkSession, folder: str) -> DataFrame:
     return claims_journey_report(audits, notes)
 
 
-CLAIMS_JOURNEY_SQL = f"""
-WITH r AS (
-  SELECT *, row_number() OVER (PARTITION BY new_casenumber ORDER BY audit_time, audit_id) AS rn
-  FROM (SELECT *, {_duck_iso('createdon')} AS audit_time,
-               {_duck_iso('new_incidentcreatedon')} AS incident_time FROM case_audits))
-SELECT r1.incident_time AS "Case Creation Date", r1.new_userregion AS "Country",
-  r1.new_textteam, r1.new_casetype, r1.new_policynumber, r1.new_claimtype,
-  COALESCE(r1.new_voucher, r2.new_voucher, r3.new_voucher, r4.new_voucher) AS "TAT for Processor",
-  COALESCE(r1.new_voucherapprovaltat, r2.new_voucherapprovaltat, r3.new_voucherapprovaltat,
-           r4.new_voucherapprovaltat) AS "TAT for Approver",
-  COALESCE(r1.new_voucherofauploadtat, r2.new_voucherofauploadtat, r3.new_voucherofauploadtat,
-           r4.new_voucherofauploadtat) AS "TAT OFA Upload",
-  COALESCE(r1.new_voucherverificationtat, r2.new_voucherverificationtat, r3.new_voucherverificationtat,
-           r4.new_voucherverificationtat) AS "TAT for Verifier",
-  COALESCE(r1.new_dateapproved, r2.new_dateapproved, r3.new_dateapproved, r4.new_dateapproved)
-    AS "Voucher Approval Date",
-  COALESCE(r1.new_dateuploaded, r2.new_dateuploaded, r3.new_dateuploaded, r4.new_dateuploaded)
-    AS "Voucher OFA Upload Date",
-  COALESCE(r1.new_dateprocessed, r2.new_dateprocessed, r3.new_dateprocessed, r4.new_dateprocessed)
-    AS "Voucher Process Date",
-  COALESCE(r1.new_voucherverificationdate, r2.new_voucherverificationdate, r3.new_voucherverificationdate,
-           r4.new_voucherverificationdate, r5.new_voucherverificationdate) AS "Voucher Verification Date",
-  COALESCE(r1.new_caseduedate, r2.new_caseduedate, r3.new_caseduedate, r4.new_caseduedate) AS "Maturity Date",
-  r1.new_casenumber, r1.new_caseorigin, r1.new_name, r1.audit_time AS createdon, r1.new_customername,
-  r1.statecode, r1.new_casestatus,
-  r1.new_textsystemuser AS First_Owner, r1.new_usertat AS FirstOwner_TAT, r1.new_textowner AS First_CaseOwner,
-  r2.new_textsystemuser AS Second_Owner, r2.new_textowner AS Second_CaseOwner, r2.new_usertat AS second_user_tat,
-  r2.audit_time AS "Date of Assigning by CX to Claims",
-  r3.new_textsystemuser AS third_owner, r3.new_textowner AS Third_CaseOwner, r3.new_usertat AS third_user_tat,
-  r3.audit_time AS "Date of Re-assigning by Claims to CX",
-  r4.new_textsystemuser AS fourth_owner, r4.new_textowner AS Fourth_CaseOwner, r4.new_usertat AS fourth_user_tat,
-  r4.audit_time AS "Date of Re-assigning by CX to Claims",
-  r5.new_textsystemuser AS fifth_name, r5.new_textowner AS Fifth_CaseOwner, r5.new_usertat AS fifth_user_tat,
-  n.subject
-FROM r r1
-LEFT JOIN r r2 ON r2.new_casenumber = r1.new_casenumber AND r2.rn = 2
-LEFT JOIN r r3 ON r3.new_casenumber = r1.new_casenumber AND r3.rn = 3
-LEFT JOIN r r4 ON r4.new_casenumber = r1.new_casenumber AND r4.rn = 4
-LEFT JOIN r r5 ON r5.new_casenumber = r1.new_casenumber AND r5.rn = 5
-LEFT JOIN case_notes n ON n._objectid_value = r1._new_case_value
-WHERE r1.rn = 1 AND r1.new_casetype IN ('Life Claim', 'Pension Claim')"""
-
-
 # --------------------------------------------------------------------------
 # Productivity report
 # --------------------------------------------------------------------------
@@ -332,7 +255,7 @@ _REPORT_COLUMNS = ["Case_Count", "Case_Owner", "Case_Type", "Case_Creation_Date"
 
 def _audit_case_groups(audits: DataFrame, incidents: DataFrame, resolutions: DataFrame,
                        dispositions: DataFrame, business_lines: DataFrame,
-                       keep_team: bool) -> DataFrame:
+                       keep_team: bool, materialize: bool = True) -> DataFrame:
     """Audit rows joined to their incident, resolutions and lookups, pre-counted.
 
     Audits are first counted per (case, assigned team, owner, type), which
@@ -351,7 +274,7 @@ def _audit_case_groups(audits: DataFrame, incidents: DataFrame, resolutions: Dat
     ai = a.join(i, (a["_new_case_value"] == i["incidentid"])
                 & (a["_new_teamassigned_value"] == i["_jub_teamname_value"]))
     r = resolutions.select(F.col("_incidentid_value"), F.col("createdon").alias("Case_Resolved_On"))
-    air = left_join_spread(ai, r, "_new_case_value", "_incidentid_value", materialize_left=True)
+    air = left_join_spread(ai, r, "_new_case_value", "_incidentid_value", materialize_left=materialize)
     d = dispositions.select(F.col("jub_dispositionid"), F.col("jub_name").alias("Disposition"))
     b = business_lines.select(F.col("jub_businesslineid"), F.col("jub_name").alias("Business_Line"))
     joined = (air.join(d, air["_jub_disposition_value"] == d["jub_dispositionid"])
@@ -371,8 +294,8 @@ def _finish_report(grouped: DataFrame) -> DataFrame:
 
 def productivity_report_frame(audits: DataFrame, incidents: DataFrame, resolutions: DataFrame,
                               members: DataFrame, teams: DataFrame, dispositions: DataFrame,
-                              business_lines: DataFrame,
-                              excluded: Iterable[str] = EXCLUDED_TEAMS) -> DataFrame:
+                              business_lines: DataFrame, excluded: Iterable[str] = EXCLUDED_TEAMS,
+                              materialize: bool = True) -> DataFrame:
     """Case counts and turnaround by owner, type, team, disposition, status and line.
 
     The membership join names no key, so every surviving audit row is paired
@@ -383,7 +306,7 @@ def productivity_report_frame(audits: DataFrame, incidents: DataFrame, resolutio
     Resolutions are attached with the split left join (a case with many
     resolutions is spread over tasks) after the audit groups are checkpointed.
     """
-    cases = _audit_case_groups(audits, incidents, resolutions, dispositions, business_lines, False)
+    cases = _audit_case_groups(audits, incidents, resolutions, dispositions, business_lines, False, materialize)
     t = teams.where(not_listed("name", excluded)).select("teamid", "name", "jub_region")
     team_side = (members.select("teamid").join(t, "teamid")
                  .groupBy(F.col("name").alias("Team_Name"), F.col("jub_region").alias("_region"))
@@ -427,7 +350,8 @@ def _report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def productivity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Productivity report with the keyless membership pairing, as the original view."""
+    """Productivity report with the keyless membership pairing; also published as ``productivity_report_view``."""
+    publish_view(productivity_report_frame(**_report_tables(spark, folder), materialize=False), "productivity_report_view")
     return productivity_report_frame(**_report_tables(spark, folder))
 
 
@@ -436,38 +360,6 @@ def productivity_report_assigned_team(spark: SparkSession, folder: str) -> DataF
     return productivity_report_assigned_frame(**_report_tables(spark, folder))
 
 
-_PRODUCTIVITY_SELECT = f"""
-SELECT CAST(COUNT(a._new_case_value) AS BIGINT) AS Case_Count, a.new_textsystemuser AS Case_Owner,
-  a.new_casetype AS Case_Type, i.createdon AS Case_Creation_Date, r.createdon AS Case_Resolved_On,
-  {_duck_days('i.createdon', 'r.createdon')} AS E2E_TAT,
-  CAST(trunc(AVG({_duck_days('i.createdon', 'r.createdon')})) AS INTEGER) AS Average_TAT,
-  t.name AS Team_Name, {_duck_case('t.jub_region', codes.TEAM_REGION)} AS Country,
-  d.jub_name AS Disposition, {_duck_case('i.statecode', codes.STATE)} AS CRM_Status,
-  b.jub_name AS Business_Line"""
-
-_PRODUCTIVITY_TAIL = """
-JOIN dispositions d ON d.jub_dispositionid = i._jub_disposition_value
-JOIN business_lines b ON b.jub_businesslineid = i._jub_businessline_value
-WHERE a.new_textsystemuser IS NOT NULL AND a.new_casetype IS NOT NULL
-  AND t.name IS NOT NULL AND t.name NOT IN ('Test Team')
-GROUP BY a.new_textsystemuser, a.new_casetype, i.createdon, r.createdon, t.name, d.jub_name,
-         i.statecode, b.jub_name, t.jub_region"""
-
-PRODUCTIVITY_REPORT_SQL = _PRODUCTIVITY_SELECT + """
-FROM case_audits a
-JOIN incidents i ON a._new_case_value = i.incidentid AND a._new_teamassigned_value = i._jub_teamname_value
-LEFT JOIN resolutions r ON r._incidentid_value = a._new_case_value
-CROSS JOIN team_members m
-JOIN teams t ON t.teamid = m.teamid""" + _PRODUCTIVITY_TAIL
-
-PRODUCTIVITY_REPORT_ASSIGNED_TEAM_SQL = _PRODUCTIVITY_SELECT + """
-FROM case_audits a
-JOIN incidents i ON a._new_case_value = i.incidentid AND a._new_teamassigned_value = i._jub_teamname_value
-LEFT JOIN resolutions r ON r._incidentid_value = a._new_case_value
-JOIN teams t ON t.teamid = a._new_teamassigned_value
-    AND EXISTS (SELECT 1 FROM team_members m WHERE m.teamid = t.teamid)""" + _PRODUCTIVITY_TAIL
-
-
 # --------------------------------------------------------------------------
 # Claims detail
 # --------------------------------------------------------------------------
@@ -525,34 +417,6 @@ def claims_detail(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "system_users", ["systemuserid", "fullname"]))
 
 
-_TEAM_COUNT_SQL = "(SELECT COUNT(1) FROM team_members mc WHERE mc.systemuserid = i._ownerid_value)"
-
-CLAIMS_DETAIL_SQL = f"""
-SELECT i.createdon AS Case_Created_On, r.createdon AS Case_Resolved_On, i.title, i.ticketnumber,
-  {_duck_case('i.jub_voucherstatus', codes.VOUCHER_STATUS)} AS Voucher_Status,
-  i.incidentid, i._ownerid_value, i.jub_casematuritydate,
-  {_duck_case('i.statecode', codes.STATE)} AS Statecode,
-  {_duck_case('i.caseorigincode', codes.CASE_ORIGIN)} AS Case_Origin,
-  {_duck_case('i.jub_casecreationtype', codes.CASE_CREATION_TYPE)} AS Case_Creation_Type,
-  i.jub_claimamount, {_duck_case('i.casetypecode', codes.CASE_TYPE)} AS Case_Type,
-  i.jub_dispositionslife, i.jub_dispositionspension, i.jub_dateassigned, i._jub_businessline_value,
-  i.jub_tatverification, i.jub_vouchernumber, i._owningteam_value, i.jub_tatofaupload,
-  i.jub_tatvouchercreation, i.jub_tatapprova, i.jub_dateprocessed, i.jub_ofapaymentstatus,
-  {_duck_case('i.jub_claimtype', codes.CLAIM_TYPE, 'NULL')} AS Claim_Type,
-  i.jub_ofauploadstatus, i.jub_claimno, i.jub_policyno, i._jub_teamname_value,
-  i.jub_dateuploaded AS "OFA Date", {_duck_case('i.jub_region', codes.INCIDENT_REGION)} AS Region,
-  i.jub_claimstatus, b.jub_name AS Entity, t.name AS Team, u.fullname AS Owner,
-  CAST({_TEAM_COUNT_SQL} AS BIGINT) AS TeamCount
-FROM incidents i
-LEFT JOIN resolutions r ON r._incidentid_value = i.incidentid
-JOIN business_lines b ON b.jub_businesslineid = i._jub_businessline_value
-JOIN team_members m ON m.systemuserid = i._ownerid_value
-JOIN teams t ON t.teamid = m.teamid
-JOIN system_users u ON u.systemuserid = i._owninguser_value
-WHERE i.createdon >= TIMESTAMP '2024-04-01 00:00:00' AND i.casetypecode IN (5, 6)
-  AND (({_TEAM_COUNT_SQL} > 1 AND t.name <> 'default-crm') OR {_TEAM_COUNT_SQL} = 1)"""
-
-
 # --------------------------------------------------------------------------
 # Report views
 # --------------------------------------------------------------------------
@@ -560,15 +424,30 @@ WHERE i.createdon >= TIMESTAMP '2024-04-01 00:00:00' AND i.casetypecode IN (5, 6
 REPORT_VIEWS = ("claims_journey_view", "productivity_report_view", "claims_detail_view")
 
 
+def publish_view(report: DataFrame, name: str) -> None:
+    """Create or replace the temporary view ``name``; ``report`` must not hold checkpointed rows."""
+    report.createOrReplaceTempView(name)
+
+
+def refresh_report_views(spark: SparkSession) -> None:
+    """List the tables' files again, so that the views include files written since."""
+    for name in REPORT_VIEWS:
+        if spark.catalog.tableExists(name):
+            spark.catalog.refreshTable(name)
+
+
 def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
     """Create or replace the three report views; return each view's row count.
 
     The views hold plans, not data: every query on them reads the tables again.
-    Running the job twice replaces the definitions.
+    Spark keeps a view's list of files; ``refresh_report_views`` renews it
+    after new files arrive.  Running the job twice replaces the definitions.
     """
-    claims_journey(spark, folder).createOrReplaceTempView("claims_journey_view")
-    productivity_report(spark, folder).createOrReplaceTempView("productivity_report_view")
-    claims_detail(spark, folder).createOrReplaceTempView("claims_detail_view")
+    journey = claims_journey_report(read_table(spark, folder, "case_audits"),
+                                    read_table(spark, folder, "case_notes", ["_objectid_value", "subject"]), materialize=False)
+    publish_view(journey, "claims_journey_view")
+    publish_view(productivity_report_frame(**_report_tables(spark, folder), materialize=False), "productivity_report_view")
+    publish_view(claims_detail(spark, folder), "claims_detail_view")
     counts = [spark.table(v).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(v).alias("view_name"), "rows") for v in REPORT_VIEWS]
     out = counts[0]

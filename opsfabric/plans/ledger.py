@@ -91,6 +91,7 @@ def require_ledger_columns(df: DataFrame) -> DataFrame:
 
 def require_columns_job(spark: SparkSession, folder: str) -> DataFrame:
     """The staged ledger, after checking the target and date columns are present."""
+    require_ledger_columns(read_table(spark, folder, "vendor_ledger"))
     return require_ledger_columns(staged_ledger(spark, folder))
 
 

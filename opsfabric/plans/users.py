@@ -108,8 +108,9 @@ def encode_json_messages(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def parse_messages_frame(df: DataFrame) -> DataFrame:
-    """partition, offset and the user table's eleven strings read from each message."""
-    parsed = F.from_json(u.message_text("value"), u.USER_TABLE_SCHEMA)
+    """partition, offset and the user table's eleven strings read from each message; all null if it is malformed."""
+    text = u.message_text("value")
+    parsed = F.when(F.coalesce(u.is_json_object(text), F.lit(False)), F.from_json(text, u.USER_TABLE_SCHEMA))
     return df.select("partition", "offset", parsed.alias("_m")).select(
         "partition", "offset", *[F.col(f"_m.{c}").alias(c) for c in u.USER_TABLE_COLUMNS])
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from opsfabric.functions import users as u
 from opsfabric.plans.users import adapt_frame, classify_frame, parse_messages_frame
-from opsfabric.sinks.files import write_batch_once
+from opsfabric.sinks.files import batch_folder, stream_id, write_batch_once
 from opsfabric.sinks.keyed import KeyedTable, newest_per_key
 from opsfabric.sinks.warehouse import JdbcWarehouse, append_once, ensure_keyed_table, merge_by_key
 from opsfabric.sources.topic import stream_topic
@@ -99,7 +99,7 @@ def load_landed_files(spark: SparkSession, landing: str, checkpoint: str, wareho
     landed = spark.readStream.schema(u.USER_TABLE_DDL).parquet(landing)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        append_once(warehouse, batch, table, batch_id)
+        append_once(warehouse, batch, table, batch_id, stream=stream_id(spark, checkpoint))
 
     return start(landed.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint), trigger)
 
@@ -119,15 +119,13 @@ def adapted_with_version(df: DataFrame, topic: F.Column | None = None) -> DataFr
 
 
 def upsert_users(spark: SparkSession, stream: DataFrame, table: KeyedTable, checkpoint: str,
-                 trigger: str = AVAILABLE_NOW, compact_every: int = 100) -> StreamingQuery:
+                 trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Stream user-table rows into the keyed table, newest version per id winning.
 
-    Every ``compact_every`` batches the table is compacted into a snapshot.
+    Several streams, each with its own checkpoint, may fill one table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            table.compact(batch_id)
+        table.upsert(batch, batch_id, stream_id(spark, checkpoint))
 
     return start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
@@ -168,7 +166,7 @@ def publish_responses(spark: SparkSession, topic_location: str, published: str,
     message = u.encode_json(PUBLISHED_FIELDS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch, stream = batch.persist(), stream_id(spark, checkpoint)
         try:
             good = batch.where(F.col("status") == "ok").select(
                 F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
@@ -179,8 +177,8 @@ def publish_responses(spark: SparkSession, topic_location: str, published: str,
                 (good.select("key", "value").write.format("kafka")
                  .option("kafka.bootstrap.servers", sink_servers).option("topic", "users_created").save())
             else:
-                write_batch_once(good, f"{published}/batch={int(batch_id):012d}")
-            write_batch_once(bad, f"{rejected}/batch={int(batch_id):012d}")
+                write_batch_once(good, batch_folder(published, batch_id, stream))
+            write_batch_once(bad, batch_folder(rejected, batch_id, stream))
         finally:
             batch.unpersist()
 
@@ -189,7 +187,7 @@ def publish_responses(spark: SparkSession, topic_location: str, published: str,
 
 
 def read_published(spark: SparkSession, published: str) -> DataFrame:
-    return (spark.read.schema(f"{PUBLISHED_SCHEMA}, batch bigint").option("basePath", published)
+    return (spark.read.schema(f"{PUBLISHED_SCHEMA}, batch string").option("basePath", published)
             .parquet(f"{published}/batch=*").drop("batch"))
 
 

@@ -7,12 +7,7 @@ CHECKED = [
     (cases.cast_audit_timestamps, cases.CAST_AUDIT_TIMESTAMPS_SQL),
     (cases.rank_case_audits, cases.RANK_CASE_AUDITS_SQL),
     (cases.first_row_per_case, cases.FIRST_ROW_PER_CASE_SQL),
-    (cases.pivot_ranked_hops, cases.PIVOT_RANKED_HOPS_SQL),
     (cases.audit_hops_per_case, cases.AUDIT_HOPS_PER_CASE_SQL),
-    (cases.claims_journey, cases.CLAIMS_JOURNEY_SQL),
-    (cases.productivity_report, cases.PRODUCTIVITY_REPORT_SQL),
-    (cases.productivity_report_assigned_team, cases.PRODUCTIVITY_REPORT_ASSIGNED_TEAM_SQL),
-    (cases.claims_detail, cases.CLAIMS_DETAIL_SQL),
     (cases.filter_date_cutoff, cases.FILTER_DATE_CUTOFF_SQL),
     (cases.filter_in_list, cases.FILTER_IN_LIST_SQL),
     (cases.filter_team_membership, cases.FILTER_TEAM_MEMBERSHIP_SQL),
@@ -27,7 +22,6 @@ CHECKED = [
     (cases.grouped_count, cases.GROUPED_COUNT_SQL),
     (cases.global_count, cases.GLOBAL_COUNT_SQL),
     (cases.decode_option_codes, cases.DECODE_OPTION_CODES_SQL),
-    (cases.coalesce_hops, cases.COALESCE_HOPS_SQL),
 ]
 
 

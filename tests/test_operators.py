@@ -25,7 +25,7 @@ def test_numbering_splits_heavy_groups_exactly(spark):
         for i in range(k % 7 + 1):
             rows.append((f"C{k}", dt.datetime(2024, 3, 1) + dt.timedelta(hours=i), 20_000 + 10 * k + i))
     df = spark.createDataFrame(rows, "case string, t timestamp_ntz, id long").repartition(6)
-    split = number_within_groups(df, "case", ["t", "id"], split_rows=100, max_ranges=16)
+    split = number_within_groups(df, "case", ["t", "id"], split_rows=100)
     plain = df.withColumn("rn", F.row_number().over(Window.partitionBy("case").orderBy("t", "id")))
     got = sorted((tuple(r) for r in split.select("case", "t", "id", "rn").collect()), key=repr)
     want = sorted((tuple(r) for r in plain.select("case", "t", "id", "rn").collect()), key=repr)

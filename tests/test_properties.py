@@ -80,7 +80,7 @@ def test_split_numbering_equals_the_window(spark, rows, split_rows):
 
     # Rows equal in (t, id) are exact copies here, as the numbering assumes.
     df = spark.createDataFrame([(k, t, i, f"{k}-{t}-{i}") for k, t, i in rows], "k string, t long, id long, v string")
-    split = number_within_groups(df, "k", ["t", "id"], split_rows=split_rows, max_ranges=8)
+    split = number_within_groups(df, "k", ["t", "id"], split_rows=split_rows)
     plain = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
     assert sorted(map(tuple, split.select("k", "t", "id", "v", "rn").collect()), key=repr) == \
         sorted(map(tuple, plain.select("k", "t", "id", "v", "rn").collect()), key=repr)

@@ -108,21 +108,6 @@ def test_report_views_count_the_reports_and_can_be_replaced(spark, small):
                      "claims_detail_view": cases.claims_detail(spark, small).count()}
 
 
-def test_keyed_table_compaction_keeps_the_same_table(spark):
-    table = KeyedTable(spark, work_folder(spark, "keyed-compact"), "id", ["id", "name"], ["v"], SCHEMA)
-    table.create_if_absent()
-    assert table.read().count() == 0
-    table.upsert(spark.createDataFrame([("a", "a1", 1), ("b", "b1", 1)], SCHEMA), 0)
-    table.upsert(spark.createDataFrame([("a", "a2", 2)], SCHEMA), 1)
-    before = sorted(tuple(r) for r in table.read().collect())
-    table.compact(1)
-    table.compact(1)  # replayed compaction
-    assert sorted(tuple(r) for r in table.read().collect()) == before
-    table.upsert(spark.createDataFrame([("b", "b2", 5), ("c", "c1", 1), ("a", "old", 0)], SCHEMA), 2)
-    got = {r["id"]: r["name"] for r in table.read().collect()}
-    assert got == {"a": "a2", "b": "b2", "c": "c1"}
-
-
 def test_batch_folders_are_written_once(spark):
     from opsfabric.sinks.files import committed, write_batch_once
 

@@ -188,7 +188,7 @@ def test_upserts_keep_the_newest_message_when_older_ones_arrive_later(spark, sma
                                                     options={"maxFilesPerTrigger": "1"}))
 
     table = us.keyed_user_table(spark, work_folder(spark, "late-keyed"))
-    query = us.upsert_users(spark, rows(), table, work_folder(spark, "late-keyed-cp"), compact_every=2)
+    query = us.upsert_users(spark, rows(), table, work_folder(spark, "late-keyed-cp"))
     assert query.lastProgress is not None and query.lastProgress["batchId"] >= 3
     assert_same(table.read(), small, s.KEYED_STREAM_UPSERT_SQL)
 
