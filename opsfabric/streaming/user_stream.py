@@ -193,7 +193,7 @@ def read_published(spark: SparkSession, published: str) -> DataFrame:
 
 def published_as_topic(spark: SparkSession, published: str) -> DataFrame:
     """A stream of published messages in topic shape, versioned by their source response."""
-    stream = (spark.readStream.schema(f"{PUBLISHED_SCHEMA}, batch bigint")
+    stream = (spark.readStream.schema(f"{PUBLISHED_SCHEMA}, batch string")
               .option("basePath", published).parquet(f"{published}/batch=*"))
     return stream.select(F.col("key"), F.col("value"), F.lit("user_responses").alias("topic"),
                          F.col("source_partition").alias("partition"),
