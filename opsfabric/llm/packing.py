@@ -17,12 +17,16 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from opsfabric.llm.byte_pairs import encode_column
+from opsfabric.llm.batches import map_text
+from opsfabric.llm.byte_pairs import load_ranks
 from opsfabric.sources.tables import read_table
 
 END_MARK = 2
+# A word, number or run of symbols with one leading blank, white space, or an English contraction.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes of text whose pieces are packed by one task; bounds its memory.
 GROUP_BYTES = 32_000_000
 
@@ -65,6 +69,19 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
+def tokenize(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+    """``docs`` without the text, with ``token_ids`` (little-endian unsigned 32-bit), the end mark included."""
+    ranks = docs.sparkSession.sparkContext.broadcast(load_ranks(ranks_path))
+    made: list[tiktoken.Encoding] = []
+
+    def work(texts):
+        if not made:
+            made.append(tiktoken.Encoding("documents", pat_str=PIECES, mergeable_ranks=ranks.value, special_tokens={}))
+        return {"token_ids": [np.array([*made[0].encode_ordinary(t or ""), END_MARK], "<u4").tobytes() for t in texts]}
+
+    return map_text(docs, text, T.StructType([T.StructField("token_ids", T.BinaryType())]), work, drop_text=True)
+
+
 def cut_pieces(tokenized: DataFrame, capacity: int, ids: str = "token_ids") -> DataFrame:
     """One row for each piece of at most ``capacity`` tokens: ``piece``, ``start``, ``length`` and its own ids."""
     total = (F.octet_length(ids) / 4).cast("int")
@@ -87,9 +104,7 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, text:
     """
     size = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0
     groups = max(1, math.ceil(size / GROUP_BYTES))
-    mark = F.lit(END_MARK.to_bytes(4, "little"))
-    tokenized = encode_column(docs, ranks_path, text, drop_text=True).withColumn("token_ids", F.concat("token_ids", mark))
-    pieces = cut_pieces(tokenized, capacity).drop("sequence_id", "offset")
+    pieces = cut_pieces(tokenize(docs, ranks_path, text), capacity).drop("sequence_id", "offset")
     dealt = pieces.withColumn("_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
