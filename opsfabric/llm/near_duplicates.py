@@ -5,11 +5,11 @@ signature coordinates: the first scatters the shingles, the second is applied
 once for each coordinate to their circularly shifted positions.  Texts that
 agree in a band of coordinates are candidates, and their whole sets decide.
 
-Equal sets are one node from the start.  In each bucket the nodes are first
-compared with one hub, not with each other, so a group of thousands of
-variants costs thousands of comparisons.  Only nodes of one bucket that this
-leaves unconnected are then compared in pairs, as far as their signatures
-leave it possible that they are similar.
+Equal sets are one node from the start.  Every bucket has a hub, its first
+node, and the nodes that share buckets with one hub are compared together: all
+with the hub, and the ones that this leaves apart with all others.  Only links
+that connect something new come out, so a group of thousands of variants never
+becomes millions of pairs.  Large groups are compared in blocks.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -26,9 +27,8 @@ from opsfabric.sources.tables import read_table
 
 # A pair of similarity 0.8 shares no band with a chance of (1 - 0.8 ** 4) ** 32, or 5 in 100 million.
 BANDS, ROWS = 32, 4
-# Coordinates of two signatures that may differ (by their last four bits): a pair of
-# similarity 0.8 differs in 24 of 128, and in more than 42 once in 50,000 times.
-MOST_DIFFERENT = 42
+# Shingles of the texts that one task compares; bounds its memory.
+BLOCK_SHINGLES = 4_000_000
 # Shingles handled together, so that they stay in the processor's cache.
 CACHED = 16_384
 
@@ -94,28 +94,19 @@ def band_hashes(signed: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def sketches(signed: np.ndarray) -> np.ndarray:
-    """The last four bits of every coordinate, as four planes of two 64-bit integers."""
-    planes = [np.packbits((signed >> np.uint32(bit) & np.uint32(1)).astype(np.uint8), axis=1) for bit in range(4)]
-    return np.ascontiguousarray(np.concatenate(planes, axis=1)).view(np.int64)
-
-
 def sign_texts(docs: DataFrame, text: str, width: int) -> DataFrame:
-    """``docs`` without the text, with ``n_shingles``, ``set_id`` (equal for equal sets), ``bands`` and ``sketch``."""
-    longs = T.ArrayType(T.LongType())
+    """``docs`` without the text, with ``n_shingles``, ``set_id`` (equal for equal sets) and ``bands``."""
     schema = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.BinaryType()),
-                           T.StructField("bands", longs), T.StructField("sketch", longs)])
+                           T.StructField("bands", T.ArrayType(T.LongType()))])
     hashes = WordHashes()
 
     def work(texts):
         sets = [shingle_set(t, width, hashes) for t in texts]
         full = [k for k, s in enumerate(sets) if len(s)]
         bands: list = [None] * len(sets)
-        sketch: list = [None] * len(sets)
-        signed = signatures([sets[k] for k in full])
-        for k, band, bits in zip(full, band_hashes(signed), sketches(signed)):
-            bands[k], sketch[k] = band, bits
-        return {"n_shingles": [len(s) for s in sets], "bands": bands, "sketch": sketch,
+        for k, band in zip(full, band_hashes(signatures([sets[k] for k in full]))):
+            bands[k] = band
+        return {"n_shingles": [len(s) for s in sets], "bands": bands,
                 "set_id": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]}
 
     return map_text(docs, text, schema, work, drop_text=True)
@@ -156,12 +147,74 @@ def connected_components(links: DataFrame) -> DataFrame:
                       .union(least.select("a", "least")).distinct(), "links")
 
 
-def confirm_links(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose whole shingle sets have a Jaccard similarity of ``similarity`` percent."""
-    one, two = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
-    both = pairs.join(one, "a").join(two, "b").select("a", "b", F.size("set_a").alias("n_a"), F.size("set_b").alias("n_b"),
-                                                      F.size(F.array_intersect("set_a", "set_b")).alias("n_both"))
-    return both.where(F.col("n_both") * 100 >= similarity * (F.col("n_a") + F.col("n_b") - F.col("n_both"))).select("a", "b").distinct()
+def link_sets(sets: list[np.ndarray], asked: np.ndarray, similarity: int) -> list[tuple[int, int]]:
+    """Links that connect every two sets of ``similarity`` percent, if one of them is ``asked``; as few as do.
+
+    The first set is the hub.  A set that is already connected with the hub
+    needs no comparison of its own: the others are each compared with all.
+    """
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    group, links = np.arange(len(sets)), []
+    for k in np.flatnonzero(asked):
+        if k and group[k] == group[0] and asked[0]:
+            continue
+        low, high = values.searchsorted(sets[k]), values.searchsorted(sets[k], "right")
+        count = high - low
+        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        both = np.bincount(owner[at], minlength=len(sets))
+        for other in np.flatnonzero(both * 100 >= similarity * (sizes + sizes[k] - both)):
+            if group[other] != group[k]:
+                links.append((int(k), int(other)))
+                group[group == group[other]] = group[k]
+    return links
+
+
+def compare_groups(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links ``a``, ``b`` within each ``task`` of ``members`` (``task``, ``node``, ``asked``, ``hub``)."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("first", "descending"), ("node", "ascending")])
+        nodes, rows = table["node"].to_numpy(), table["shingles"].combine_chunks()
+        values, cuts = rows.flatten().to_numpy(), rows.offsets.to_numpy() - rows.offsets[0].as_py()
+        found = link_sets(np.split(values, cuts[1:-1]), table["asked"].to_numpy(), similarity)
+        return pa.table({k: pa.array([int(nodes[x[i]]) for x in found], pa.int64()) for i, k in enumerate("ab")})
+
+    rows = members.join(sets, "node").select("task", "node", "asked", (F.col("node") == F.col("hub")).alias("first"), "shingles")
+    return rows.groupBy("task").applyInArrow(compare, "a long, b long")
+
+
+def link_neighbours(near: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """All links between nodes near the same hub, or others that connect the same nodes.
+
+    ``near`` has a row for each ``hub`` and ``node`` near it, itself included,
+    with its ``n_shingles``.  A group too large for one task is dealt into
+    blocks that all have the hub.  What is then still apart from the hub is
+    compared with every other block.
+    """
+    blocks = near.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    dealt = near.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    everywhere = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array("block"))
+    first = dealt.select("hub", "node", F.lit(True).alias("asked"), F.explode(everywhere).alias("part"))
+    links = store(compare_groups(first.withColumn("task", F.struct("hub", "part")), sets, similarity), "links")
+
+    large = store(dealt.where("blocks > 1"), "large-groups")
+    if large.isEmpty():
+        return links
+    placed = large.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    centre = placed.where("node = hub").select("hub", F.col("component").alias("centre"))
+    placed = store(placed.join(centre, "hub").withColumn("apart", F.col("component") != F.col("centre")), "placed-groups")
+    apart = placed.where("apart").groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
+    rest = placed.join(apart, "hub").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    to_all = rest.where("apart").select("hub", "node", F.lit(True).alias("asked"), "part",
+                                        F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    others = rest.select("hub", "node", F.lit(False).alias("asked"), F.explode(
+        F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), "block")
+    second = to_all.union(others).groupBy("hub", "part", "block", "node").agg(F.max("asked").alias("asked"))
+    return links.union(compare_groups(second.withColumn("task", F.struct("hub", "part", "block")), sets, similarity))
 
 
 def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
@@ -175,36 +228,20 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     source = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_key"), docs[text].alias("text"))
     signed = store(sign_texts(source, "text", width), "signatures")
-    nodes = store(signed.where("n_shingles > 0").groupBy("set_id").agg(
+    nodes = signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")).alias("first"),
-        F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "shingle-sets")
-    nodes = store(nodes.select(F.monotonically_increasing_id().alias("node"), "set_id", "first.doc_id", "first.text_key",
-                               "bands", "sketch"), "nodes")
+        F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+    nodes = store(nodes, "shingle-sets").select(F.monotonically_increasing_id().alias("node"), "set_id", "first.doc_id",
+                                                "first.text_key", "n_shingles", "bands")
 
-    buckets = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    buckets = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    shared = store(buckets.join(hubs.drop("n"), "bucket"), "shared-buckets")
-    wanted = store(shared.select("node").distinct().join(nodes, "node").select("node", "doc_id", "text_key"), "candidates")
-    texts = source.join(wanted, source["doc_id"].eqNullSafe(wanted["doc_id"]) & (source["text_key"] == wanted["text_key"]))
-    sets = store(shingle_column(texts.select("node", "text"), "text", width), "candidate-sets")
-
-    near_hub = shared.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = store(confirm_links(near_hub, sets, similarity), "hub-links")
-    parts = connected_components(links)
-    placed = shared.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_ = store(placed.join(split.select("bucket"), "bucket").join(nodes.select("node", "bands", "sketch"), "node"), "open-buckets")
-    one, two = open_.alias("one"), open_.alias("two")
-    differ = [F.col("one.sketch")[k].bitwiseXOR(F.col("two.sketch")[k]) for k in range(8)]
-    different = sum(F.bit_count(differ[k].bitwiseOR(differ[k + 2]).bitwiseOR(differ[k + 4]).bitwiseOR(differ[k + 6])) for k in (0, 1))
-    # A pair that shares several buckets counts in the first of them.
-    earlier = F.arrays_overlap(F.slice("one.bands", F.lit(1), F.col("one.band")), F.slice("two.bands", F.lit(1), F.col("one.band")))
-    tried = near_hub.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    apart = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.node") < F.col("two.node"))
-                     & (F.col("one.component") != F.col("two.component")) & (different <= MOST_DIFFERENT) & ~earlier)
-    apart = apart.select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).join(tried, ["a", "b"], "left_anti")
-    more = confirm_links(store(apart, "open-pairs"), sets, similarity)
-    parts = connected_components(links.union(more))
+    near = store(buckets.join(hubs, "bucket").select("hub", "node", "n_shingles").distinct(), "neighbours")
+    wanted = near.select("node").distinct().join(nodes, "node").select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    # The texts are far larger than the keys at any size that matters, so the join is planned alike at all sizes.
+    texts = source.join(store(wanted, "wanted-texts").hint("merge"), source["doc_id"].eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+    sets = store(shingle_column(texts.select("node", "text"), "text", width).dropDuplicates(["node"]), "neighbour-sets")
+    parts = connected_components(link_neighbours(near, sets, similarity))
 
     named = nodes.select("node", "set_id", "doc_id").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
