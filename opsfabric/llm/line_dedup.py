@@ -3,9 +3,9 @@
 Texts are cut into short lines at places that depend on the words alone, so a
 passage has the same lines wherever it stands.  Winnowing keeps, of every few
 runs of lines, the one of the smallest hash: two texts that share a passage of
-``GUARANTEED`` lines share such a fingerprint for certain.  Texts that share
-one are then compared run by run, which extends each match both ways to the
-whole passage, and every occurrence but the first is deleted.
+``GUARANTEED`` lines share two such fingerprints for certain.  Around such pairs, the texts are then
+compared run by run, which extends each match both ways to the whole passage,
+and every occurrence but the first is deleted.
 
 Only built-in Spark expressions touch the texts.
 """
@@ -18,19 +18,14 @@ from opsfabric.llm.quality_rules import bound
 from opsfabric.llm.storage import store
 from opsfabric.sources.tables import read_table
 
-# A line ends after a word whose last character is a vowel or a mark, and at a line break.
-LINE_END = r"(?<=[aeiou.,;:!?|%&*$#]\s|\n)(?=\S)"
-RUN, WINDOW = 3, 5
-GUARANTEED = RUN + WINDOW - 1
+# A line ends at the white space after a frequent last letter, a digit or a mark.
+LINE_END = r"\s(?<=[ae0-9.:!?|%&*$#]\s)"
+RUN, WINDOW = 2, 3
+GUARANTEED = RUN - 1 + 2 * WINDOW
 # Shorter repeats are left alone: set phrases, addresses, licence lines.
 LEAST_CHARACTERS = 160
 
 
-def cut_lines(text: Column) -> Column:
-    """The lines of a text; joined, they are the text again."""
-    return F.split(text, LINE_END)
-
-
 def run_hashes(lines: Column) -> Column:
     """A hash of each ``RUN`` consecutive lines, given the lines' hashes."""
     count = F.greatest(F.size(lines) - (RUN - 1), F.lit(0))
@@ -38,9 +33,25 @@ def run_hashes(lines: Column) -> Column:
 
 
 def fingerprints(runs: Column) -> Column:
-    """The distinct minima of all windows of ``WINDOW`` runs."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(runs) - (WINDOW - 1), F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda j: F.array_min(F.slice(runs, j, F.lit(WINDOW)))))
+    """The minima of all windows of ``WINDOW`` runs: their hash ``mark`` and position ``at``."""
+
+    def minima(placed: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(placed) - (WINDOW - 1), F.lit(1)))
+        return F.transform(starts, lambda j: F.array_min(F.slice(placed, j, F.lit(WINDOW))))
+
+    placed = F.transform(runs, lambda h, i: F.struct(h.alias("mark"), i.alias("at")))
+    return bound(bound(placed, minima), lambda m: F.filter(m, lambda x, i: (i == 0) | (x["at"] != F.get(m, i - 1)["at"])))
+
+
+def near_pairs(at: Column, runs: Column) -> Column:
+    """The runs (``at``, ``run``) up to ``WINDOW`` away from two neighbouring positions of the sorted ``at``."""
+
+    def pairs(p: Column) -> Column:
+        return F.filter(p, lambda x, j: (x - F.get(p, j - 1) <= WINDOW) | (F.get(p, j + 1) - x <= WINDOW))
+
+    around = F.flatten(F.transform(bound(at, pairs), lambda x: F.sequence(F.greatest(x - WINDOW, F.lit(0)), x + WINDOW)))
+    return F.filter(F.transform(F.array_distinct(around), lambda x: F.struct(x.alias("at"), F.get(runs, x).alias("run"))),
+                    lambda x: x["run"].isNotNull())
 
 
 def later_repeats(runs: Column) -> Column:
@@ -61,30 +72,38 @@ def repeated_stretches(at: Column) -> Column:
 
 
 def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Repeated stretches of lines: ``doc_id``, ``text_key`` (hash of the text), ``stretches``.
+    """Repeated stretches of texts: ``doc_id``, ``text_key`` (hash of the text), ``stretches`` (``start``, ``end`` in characters).
 
     The first document is the one of the smallest id; null ids come last, and
     rows of one id are not compared with each other.
     """
-    source = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_key"), cut_lines(docs[text]).alias("lines"))
-    hashed = source.select("doc_id", "text_key", F.transform("lines", lambda x: F.hash(F.rtrim(x, F.lit(" \t\r\n")))).alias("lines"))
-    hashed = store(hashed.where(F.size("lines") >= RUN), "lines")
+    lines = F.transform(F.split(docs[text], LINE_END), lambda x: F.struct(F.hash(x).alias("hash"), F.length(x).alias("size")))
+    hashed = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_key"), lines.alias("lines"))
+    # Stored as plain arrays, because expressions inside a lambda run again for every element.
+    hashed = store(hashed.where(F.size("lines") >= RUN).select(
+        "doc_id", "text_key", F.col("lines.hash").alias("hashes"), F.col("lines.size").alias("sizes")), "lines")
     runs = hashed.select(F.monotonically_increasing_id().alias("row"), F.coalesce("doc_id", F.lit(2**63 - 1)).alias("place"),
-                         "doc_id", "text_key", run_hashes(F.col("lines")).alias("runs"))
+                         "doc_id", "text_key", "sizes", run_hashes(F.col("hashes")).alias("runs"))
 
-    marks = runs.select("row", F.explode(fingerprints(F.col("runs"))).alias("mark"))
+    marks = runs.select("row", F.inline(fingerprints(F.col("runs"))))
     shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    matched = store(marks.join(shared, "mark").select("row").distinct(), "matched-texts")
+    matched = store(marks.join(shared, "mark").groupBy("row").agg(F.sort_array(F.collect_list("at")).alias("marked")), "matched-texts")
 
-    compared = runs.join(matched, "row").select("row", "place", F.posexplode("runs").alias("at", "run"))
+    compared = runs.join(matched, "row").select("row", "place", F.inline(near_pairs(F.col("marked"), F.col("runs"))))
     first = compared.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     across = (compared.join(first, "run").where("place > first").groupBy("row").agg(F.collect_list("at").alias("across")))
-    within = runs.select("row", "doc_id", "text_key", F.when(F.size(F.array_distinct("runs")) < F.size("runs"),
+    within = runs.select("row", "doc_id", "text_key", "sizes", F.when(F.size(F.array_distinct("runs")) < F.size("runs"),
                                                              later_repeats(F.col("runs"))).alias("within"))
     found = within.join(across, "row", "left").where("within IS NOT NULL OR across IS NOT NULL")
     at = F.sort_array(F.array_distinct(F.concat(F.coalesce("within", F.array().cast("array<int>")),
                                                 F.coalesce("across", F.array().cast("array<int>")))))
-    return found.select("doc_id", "text_key", repeated_stretches(at).alias("stretches")).dropDuplicates(["doc_id", "text_key"])
+
+    def characters(count: Column) -> Column:
+        # Each line is followed by one white-space character.
+        return F.aggregate(F.slice("sizes", F.lit(1), count), F.lit(0), lambda a, b: a + b + 1)
+
+    stretches = F.transform(repeated_stretches(at), lambda s: F.struct(characters(s["first"]).alias("start"), characters(s["end"]).alias("end")))
+    return found.select("doc_id", "text_key", stretches.alias("stretches")).dropDuplicates(["doc_id", "text_key"])
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least: int = LEAST_CHARACTERS) -> DataFrame:
@@ -93,30 +112,23 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     New columns: ``removed_characters`` and ``removed_passages``.  Texts
     without repeats, null and empty ones stay as they are.
     """
-    repeats = store(find_repeats(docs, text, doc_id), "repeats").select(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("stretches").alias("_stretches"))
-    joined = docs.join(repeats, docs[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text]) == F.col("_key")), "left")
-    lines = F.when(F.col("_stretches").isNotNull(), cut_lines(F.col(text)))
-
-    def stretch_text(lines: Column, a: Column, b: Column) -> Column:
-        return F.array_join(F.slice(lines, a + 1, b - a), "")
-
-    def long_ones(lines: Column) -> Column:
-        return F.filter("_stretches", lambda s: F.length(stretch_text(lines, s["first"], s["end"])) >= least)
-
-    def rest(lines: Column) -> Column:
-        def keep(cut: Column) -> Column:
-            gaps = F.transform(cut, lambda s, i: stretch_text(lines, F.when(i == 0, 0).otherwise(F.get(cut, i - 1)["end"]), s["first"]))
-            tail = stretch_text(lines, F.coalesce(F.get(cut, F.size(cut) - 1)["end"], F.lit(0)), F.size(lines))
-            return F.struct(F.concat(F.array_join(gaps, ""), tail).alias("text"), F.size(cut).alias("passages"))
-
-        return bound(long_ones(lines), keep)
-
-    cleaned = joined.withColumn("_rest", F.when(F.col("_stretches").isNotNull(), bound(lines, rest)))
-    new = F.when(F.col("_rest").isNotNull(), F.col("_rest.text")).otherwise(F.col(text))
-    kept = [new.alias(c) if c == text else F.col(c) for c in docs.columns if c not in ("removed_characters", "removed_passages")]
-    return cleaned.select(*kept, F.coalesce(F.length(text) - F.length(new), F.lit(0)).alias("removed_characters"),
-                          F.coalesce("_rest.passages", F.lit(0)).alias("removed_passages"))
+    long_ones = F.filter("stretches", lambda s: s["end"] - s["start"] >= least)
+    repeats = store(find_repeats(docs, text, doc_id).select("doc_id", "text_key", long_ones.alias("cuts")).where(F.size("cuts") > 0), "repeats")
+    # The row travels as one column, so its names can't clash with the ones made here.
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text].alias("text"),
+                       docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("key"))
+    joined = rows.join(repeats, F.col("id").eqNullSafe(repeats["doc_id"]) & (F.col("key") == repeats["text_key"]), "left")
+
+    def between(start: Column, end: Column) -> Column:
+        return F.substring("text", start + 1, F.greatest(end - start, F.lit(0)))
+
+    parts = F.transform("cuts", lambda s, i: between(F.when(i == 0, 0).otherwise(F.get("cuts", i - 1)["end"]), s["start"]))
+    tail = between(F.get("cuts", F.size("cuts") - 1)["end"], F.length("text"))
+    cleaned = joined.withColumn("clean", F.coalesce(F.concat(F.array_join(parts, ""), tail), "text"))
+    new = {"removed_characters": F.coalesce(F.length("text") - F.length("clean"), F.lit(0)),
+           "removed_passages": F.when(F.col("cuts").isNull(), 0).otherwise(F.size("cuts"))}
+    kept = [(F.col("clean") if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c not in new]
+    return cleaned.select(*kept, *[value.alias(name) for name, value in new.items()])
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
