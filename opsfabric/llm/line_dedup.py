@@ -12,6 +12,9 @@ Only built-in Spark expressions touch the texts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from opsfabric.llm.quality_rules import bound
@@ -19,7 +22,8 @@ from opsfabric.llm.storage import store
 from opsfabric.sources.tables import read_table
 
 # A line ends at the white space after a frequent last letter, a digit or a mark.
-LINE_END = r"\s(?<=[ae0-9.:!?|%&*$#]\s)"
+AFTER_LINE_END = r"(?<=[ae0-9.:!?|%&*$#]\s)"
+LINE_END = r"\s" + AFTER_LINE_END
 RUN, WINDOW = 2, 3
 GUARANTEED = RUN - 1 + 2 * WINDOW
 # Shorter repeats are left alone: set phrases, addresses, licence lines.
@@ -27,31 +31,30 @@ LEAST_CHARACTERS = 160
 
 
 def run_hashes(lines: Column) -> Column:
-    """A hash of each ``RUN`` consecutive lines, given the lines' hashes."""
-    count = F.greatest(F.size(lines) - (RUN - 1), F.lit(0))
-    return F.slice(F.transform(lines, lambda x, i: F.xxhash64(x, *[F.get(lines, i + k) for k in range(1, RUN)])), F.lit(1), count)
-
+    """A hash of each ``RUN`` consecutive lines; the last ones, which too few lines follow, have one as well."""
+    return F.transform(lines, lambda x, i: F.xxhash64(x, *[F.get(lines, i + k) for k in range(1, RUN)]))
 
-def fingerprints(runs: Column) -> Column:
-    """The minima of all windows of ``WINDOW`` runs: their hash ``mark`` and position ``at``."""
 
-    def minima(placed: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(placed) - (WINDOW - 1), F.lit(1)))
-        return F.transform(starts, lambda j: F.array_min(F.slice(placed, j, F.lit(WINDOW))))
+def is_fingerprint(runs: Column, at: Column) -> Column:
+    """Whether the run at ``at`` is the smallest, or the first of equal ones, of some ``WINDOW`` runs in a row.
 
-    placed = F.transform(runs, lambda h, i: F.struct(h.alias("mark"), i.alias("at")))
-    return bound(bound(placed, minima), lambda m: F.filter(m, lambda x, i: (i == 0) | (x["at"] != F.get(m, i - 1)["at"])))
+    What lies beyond the ends of the text counts as larger.
+    """
+    value = F.get(runs, at)
+    before = [F.coalesce(F.when(at >= k, F.get(runs, at - k)) > value, F.lit(True)) for k in range(1, WINDOW)]
+    after = [F.coalesce(F.get(runs, at + k) >= value, F.lit(True)) for k in range(1, WINDOW)]
+    windows = [before[:k] + after[:WINDOW - 1 - k] for k in range(WINDOW)]
+    return reduce(or_, [reduce(and_, window) for window in windows])
 
 
-def near_pairs(at: Column, runs: Column) -> Column:
-    """The runs (``at``, ``run``) up to ``WINDOW`` away from two neighbouring positions of the sorted ``at``."""
+def near_pairs(at: Column) -> Column:
+    """The positions up to ``WINDOW`` away from two neighbouring ones of the sorted ``at``."""
 
     def pairs(p: Column) -> Column:
         return F.filter(p, lambda x, j: (x - F.get(p, j - 1) <= WINDOW) | (F.get(p, j + 1) - x <= WINDOW))
 
-    around = F.flatten(F.transform(bound(at, pairs), lambda x: F.sequence(F.greatest(x - WINDOW, F.lit(0)), x + WINDOW)))
-    return F.filter(F.transform(F.array_distinct(around), lambda x: F.struct(x.alias("at"), F.get(runs, x).alias("run"))),
-                    lambda x: x["run"].isNotNull())
+    return F.array_distinct(F.flatten(F.transform(
+        bound(at, pairs), lambda x: F.sequence(F.greatest(x - WINDOW, F.lit(0)), x + WINDOW))))
 
 
 def later_repeats(runs: Column) -> Column:
@@ -72,38 +75,34 @@ def repeated_stretches(at: Column) -> Column:
 
 
 def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Repeated stretches of texts: ``doc_id``, ``text_key`` (hash of the text), ``stretches`` (``start``, ``end`` in characters).
+    """Repeated stretches of texts: ``doc_id``, ``text_key`` (hash of the text), ``stretches`` (``first``, ``end`` in lines).
 
     The first document is the one of the smallest id; null ids come last, and
     rows of one id are not compared with each other.
     """
-    lines = F.transform(F.split(docs[text], LINE_END), lambda x: F.struct(F.hash(x).alias("hash"), F.length(x).alias("size")))
-    hashed = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_key"), lines.alias("lines"))
-    # Stored as plain arrays, because expressions inside a lambda run again for every element.
-    hashed = store(hashed.where(F.size("lines") >= RUN).select(
-        "doc_id", "text_key", F.col("lines.hash").alias("hashes"), F.col("lines.size").alias("sizes")), "lines")
+    lines = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_key"),
+                        F.transform(F.split(docs[text], LINE_END), lambda x: F.hash(x)).alias("lines"))
+    # Stored before any filter on it, which Spark would answer by splitting the texts once more.
+    hashed = store(lines.select("doc_id", "text_key", run_hashes(F.col("lines")).alias("runs")), "runs").where(F.size("runs") >= RUN)
     runs = hashed.select(F.monotonically_increasing_id().alias("row"), F.coalesce("doc_id", F.lit(2**63 - 1)).alias("place"),
-                         "doc_id", "text_key", "sizes", run_hashes(F.col("hashes")).alias("runs"))
+                         "doc_id", "text_key", F.slice("runs", F.lit(1), F.size("runs") - (RUN - 1)).alias("runs"))
 
-    marks = runs.select("row", F.inline(fingerprints(F.col("runs"))))
+    # Runs are compared after they became rows: there Spark compiles what it would interpret inside an array.
+    marks = (runs.select("row", "runs", F.posexplode("runs").alias("at", "mark"))
+             .where(is_fingerprint(F.col("runs"), F.col("at"))).select("row", "mark", "at"))
     shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
     matched = store(marks.join(shared, "mark").groupBy("row").agg(F.sort_array(F.collect_list("at")).alias("marked")), "matched-texts")
 
-    compared = runs.join(matched, "row").select("row", "place", F.inline(near_pairs(F.col("marked"), F.col("runs"))))
+    compared = (runs.join(matched, "row").select("row", "place", "runs", F.explode(near_pairs(F.col("marked"))).alias("at"))
+                .select("row", "place", "at", F.get("runs", "at").alias("run")).where("run IS NOT NULL"))
     first = compared.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     across = (compared.join(first, "run").where("place > first").groupBy("row").agg(F.collect_list("at").alias("across")))
-    within = runs.select("row", "doc_id", "text_key", "sizes", F.when(F.size(F.array_distinct("runs")) < F.size("runs"),
+    within = runs.select("row", "doc_id", "text_key", F.when(F.size(F.array_distinct("runs")) < F.size("runs"),
                                                              later_repeats(F.col("runs"))).alias("within"))
     found = within.join(across, "row", "left").where("within IS NOT NULL OR across IS NOT NULL")
     at = F.sort_array(F.array_distinct(F.concat(F.coalesce("within", F.array().cast("array<int>")),
                                                 F.coalesce("across", F.array().cast("array<int>")))))
-
-    def characters(count: Column) -> Column:
-        # Each line is followed by one white-space character.
-        return F.aggregate(F.slice("sizes", F.lit(1), count), F.lit(0), lambda a, b: a + b + 1)
-
-    stretches = F.transform(repeated_stretches(at), lambda s: F.struct(characters(s["first"]).alias("start"), characters(s["end"]).alias("end")))
-    return found.select("doc_id", "text_key", stretches.alias("stretches")).dropDuplicates(["doc_id", "text_key"])
+    return found.select("doc_id", "text_key", repeated_stretches(at).alias("stretches")).dropDuplicates(["doc_id", "text_key"])
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least: int = LEAST_CHARACTERS) -> DataFrame:
@@ -112,19 +111,20 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     New columns: ``removed_characters`` and ``removed_passages``.  Texts
     without repeats, null and empty ones stay as they are.
     """
-    long_ones = F.filter("stretches", lambda s: s["end"] - s["start"] >= least)
-    repeats = store(find_repeats(docs, text, doc_id).select("doc_id", "text_key", long_ones.alias("cuts")).where(F.size("cuts") > 0), "repeats")
+    repeats = store(find_repeats(docs, text, doc_id), "repeats")
     # The row travels as one column, so its names can't clash with the ones made here.
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text].alias("text"),
                        docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("key"))
     joined = rows.join(repeats, F.col("id").eqNullSafe(repeats["doc_id"]) & (F.col("key") == repeats["text_key"]), "left")
 
-    def between(start: Column, end: Column) -> Column:
-        return F.substring("text", start + 1, F.greatest(end - start, F.lit(0)))
+    def lines(first: Column, end: Column) -> Column:
+        return F.array_join(F.slice("lines", first + 1, F.greatest(end - first, F.lit(0))), "")
 
-    parts = F.transform("cuts", lambda s, i: between(F.when(i == 0, 0).otherwise(F.get("cuts", i - 1)["end"]), s["start"]))
-    tail = between(F.get("cuts", F.size("cuts") - 1)["end"], F.length("text"))
-    cleaned = joined.withColumn("clean", F.coalesce(F.concat(F.array_join(parts, ""), tail), "text"))
+    split = joined.select("row", "text", "stretches", F.when(F.col("stretches").isNotNull(), F.split("text", AFTER_LINE_END)).alias("lines"))
+    cut = split.select("row", "text", "lines", F.filter("stretches", lambda s: F.length(lines(s["first"], s["end"])) >= least).alias("cuts"))
+    parts = F.transform("cuts", lambda s, i: lines(F.when(i == 0, 0).otherwise(F.get("cuts", i - 1)["end"]), s["first"]))
+    tail = lines(F.get("cuts", F.size("cuts") - 1)["end"], F.size("lines"))
+    cleaned = cut.select("row", "text", "cuts", F.when(F.size("cuts") > 0, F.concat(F.array_join(parts, ""), tail)).otherwise(F.col("text")).alias("clean"))
     new = {"removed_characters": F.coalesce(F.length("text") - F.length("clean"), F.lit(0)),
            "removed_passages": F.when(F.col("cuts").isNull(), 0).otherwise(F.size("cuts"))}
     kept = [(F.col("clean") if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c not in new]
