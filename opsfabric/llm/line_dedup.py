@@ -47,14 +47,20 @@ def is_fingerprint(runs: Column, at: Column) -> Column:
     return reduce(or_, [reduce(and_, window) for window in windows])
 
 
-def near_pairs(at: Column) -> Column:
-    """The positions up to ``WINDOW`` away from two neighbouring ones of the sorted ``at``."""
+def near_pairs(marked: Column, j: Column) -> Column:
+    """Positions up to ``WINDOW`` away from the ``j``-th of the sorted ``marked``, if a neighbour of it is as near.
 
-    def pairs(p: Column) -> Column:
-        return F.filter(p, lambda x, j: (x - F.get(p, j - 1) <= WINDOW) | (F.get(p, j + 1) - x <= WINDOW))
+    Positions that the one before it already gives are left out.
+    """
+
+    def place(k: int) -> Column:
+        return F.when(j + k >= 0, F.get(marked, j + k))
+
+    def near(k: int) -> Column:
+        return F.coalesce(place(k + 1) - place(k) <= WINDOW, F.lit(False))
 
-    return F.array_distinct(F.flatten(F.transform(
-        bound(at, pairs), lambda x: F.sequence(F.greatest(x - WINDOW, F.lit(0)), x + WINDOW))))
+    start = F.greatest(place(0) - WINDOW, F.lit(0), F.when(near(-1) | near(-2), place(-1) + WINDOW + 1))
+    return F.when(near(-1) | near(0), F.sequence(start, place(0) + WINDOW))
 
 
 def later_repeats(runs: Column) -> Column:
@@ -93,7 +99,8 @@ def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
     matched = store(marks.join(shared, "mark").groupBy("row").agg(F.sort_array(F.collect_list("at")).alias("marked")), "matched-texts")
 
-    compared = (runs.join(matched, "row").select("row", "place", "runs", F.explode(near_pairs(F.col("marked"))).alias("at"))
+    compared = (runs.join(matched, "row").select("row", "place", "runs", "marked", F.posexplode("marked").alias("j", "mark"))
+                .select("row", "place", "runs", F.explode(near_pairs(F.col("marked"), F.col("j"))).alias("at"))
                 .select("row", "place", "at", F.get("runs", "at").alias("run")).where("run IS NOT NULL"))
     first = compared.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     across = (compared.join(first, "run").where("place > first").groupBy("row").agg(F.collect_list("at").alias("across")))
