@@ -8,6 +8,8 @@ from opsfabric.functions.columns import as_column
 
 # ISO-8601 text ends in a zone designator: 'Z', or an offset such as +03:00.
 ZONE_SUFFIX = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# A whole date and a time of day; Spark alone would also read a month or a year as its first day.
+DATE_AND_TIME = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}"
 EPOCH = "1970-01-01 00:00:00"
 
 
@@ -15,8 +17,9 @@ def iso_to_utc(text: Column | str) -> Column:
     """ISO-8601 text as the UTC wall time of the instant it names.
 
     Text with an offset or 'Z' is read as that instant; text without a zone
-    is already UTC.  Null stays null, and text that does not parse stops the
-    job with an error instead of silently becoming null.
+    is already UTC.  Null stays null, and text that does not parse or lacks
+    the day or the time stops the job with an error instead of silently
+    becoming null or another time.
     """
     text = as_column(text)
     # The instant's microseconds since the epoch, added to the zone-less epoch,
@@ -24,7 +27,7 @@ def iso_to_utc(text: Column | str) -> Column:
     zoned = F.timestamp_add("MICROSECOND", F.unix_micros(text.try_cast("timestamp")),
                             F.lit(EPOCH).cast("timestamp_ntz"))
     plain = text.try_cast("timestamp_ntz")
-    parsed = F.when(text.rlike(ZONE_SUFFIX), zoned).otherwise(plain)
+    parsed = F.when(text.rlike(DATE_AND_TIME), F.when(text.rlike(ZONE_SUFFIX), zoned).otherwise(plain))
     # coalesce evaluates the parse once; only unparseable text reaches the error.
     return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(
         F.concat(F.lit("unparseable timestamp text: "), text))))

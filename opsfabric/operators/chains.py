@@ -5,8 +5,10 @@ step would take as many Spark jobs as the chain is long, so the walk uses
 pointer jumping: every row keeps an ancestor and its distance, and each
 round replaces the ancestor by the ancestor's ancestor.  After r rounds a
 row sees 2^r links back, so a chain of length L needs about log2(L) rounds,
-each one join.  The state is checkpointed to the shared checkpoint folder
-every round, which cuts the growing lineage and survives lost executors.
+each one join.  Rows that have reached their chain's start are set aside:
+they are looked up, but neither joined nor written again.  What a round
+changes is checkpointed to the shared checkpoint folder, which cuts the
+growing lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -52,18 +54,16 @@ def order_chains(nodes: DataFrame, group: str, node: str, next_node: str) -> Dat
 
     longest = state.groupBy(group).count().agg(F.max("count")).first()[0] or 0
     rounds = math.ceil(math.log2(longest)) + 1 if longest > 1 else 0
+    finished, walking = state.where("_done"), state.where("NOT _done")
     for _ in range(rounds):
-        if state.where(~F.col("_done")).isEmpty():
+        if walking.isEmpty():
             break
-        parent = state.select(group, F.col(node).alias("_anc"), F.col("_anc").alias("_panc"),
+        parent = finished.union(walking).select(group, F.col(node).alias("_anc"), F.col("_anc").alias("_panc"),
                               F.col("_dist").alias("_pdist"), F.col("_done").alias("_pdone"))
-        stepped = state.join(parent, [group, "_anc"], "left")
-        state = _saved(stepped.select(
-            group, node,
-            F.when(F.col("_done"), F.col("_anc")).otherwise(F.col("_panc")).alias("_anc"),
-            F.when(F.col("_done"), F.col("_dist")).otherwise(F.col("_dist") + F.col("_pdist"))
-            .alias("_dist"),
-            (F.col("_done") | F.col("_pdone")).alias("_done")))
-    return state.select(group, node,
+        stepped = _saved(walking.join(parent, [group, "_anc"]).select(
+            group, node, F.col("_panc").alias("_anc"), (F.col("_dist") + F.col("_pdist")).alias("_dist"),
+            F.col("_pdone").alias("_done")))
+        finished, walking = finished.union(stepped.where("_done")), stepped.where("NOT _done")
+    return finished.union(walking).select(group, node,
                         F.when(F.col("_done"), F.col("_anc")).alias("chain_start"),
                         F.when(F.col("_done"), F.col("_dist")).cast("int").alias("hop"))

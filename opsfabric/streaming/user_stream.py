@@ -61,25 +61,31 @@ def with_version(df: DataFrame, topic: F.Column | None = None) -> DataFrame:
 # --------------------------------------------------------------------------
 
 def copy_topic(spark: SparkSession, topic_location: str, topic: str, output: str, checkpoint: str,
-               trigger: str = AVAILABLE_NOW, fmt: str = "parquet") -> StreamingQuery:
-    """Subscribe to ``topic`` from its earliest offset and keep every message as it is."""
-    stream = stream_topic(spark, topic_location, topic, fmt)
+               trigger: str = AVAILABLE_NOW, fmt: str = "parquet",
+               options: dict[str, str] | None = None) -> StreamingQuery:
+    """Subscribe to ``topic`` from its earliest offset and keep every message as it is.
+
+    ``options`` go to the topic's reader, such as a broker's login or
+    ``maxOffsetsPerTrigger``.
+    """
+    stream = stream_topic(spark, topic_location, topic, fmt, options)
     return start(stream.writeStream.format("parquet").option("path", output)
                  .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
 
 
 def land_user_messages(spark: SparkSession, topic_location: str, landing: str, checkpoint: str,
                        trigger: str = AVAILABLE_NOW, fmt: str = "parquet",
-                       topic: str = "users_created") -> StreamingQuery:
+                       topic: str = "users_created", options: dict[str, str] | None = None) -> StreamingQuery:
     """Parse flat user messages and append them to a Parquet landing folder.
 
     Null and malformed messages land as all-null rows, re-sent messages land
     again: the landing keeps one row per message.  The file sink's log makes
-    each message land exactly once across stops and restarts.
+    each message land exactly once across stops and restarts.  ``options`` go
+    to the topic's reader.
     """
     if checkpoint.rstrip("/").startswith(landing.rstrip("/") + "/"):
         raise ValueError("the checkpoint must not live inside the landing folder")
-    parsed = parse_messages_frame(stream_topic(spark, topic_location, topic, fmt)).select(*LANDED_COLUMNS)
+    parsed = parse_messages_frame(stream_topic(spark, topic_location, topic, fmt, options)).select(*LANDED_COLUMNS)
     return start(parsed.writeStream.format("parquet").option("path", landing)
                  .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
 
@@ -153,16 +159,18 @@ PUBLISHED_FIELDS = [f for f in u.FLAT_FIELDS if f != "password"]
 
 def publish_responses(spark: SparkSession, topic_location: str, published: str, rejected: str,
                       checkpoint: str, trigger: str = AVAILABLE_NOW, fmt: str = "parquet",
-                      sink_servers: str | None = None) -> StreamingQuery:
+                      sink_servers: str | None = None, options: dict[str, str] | None = None,
+                      sink_options: dict[str, str] | None = None) -> StreamingQuery:
     """Flatten good responses and publish them, without password, as keyless JSON messages.
 
     Rejected responses go to ``rejected`` with their reason.  With
     ``sink_servers`` the messages go to a Kafka broker (at-least-once);
     otherwise to Parquet topic files under ``published`` (exactly-once).
     Run daily with ``available_now``: each run handles only responses not
-    yet published and does not replay missed days one by one.
+    yet published and does not replay missed days one by one.  ``options`` go
+    to the topic's reader, ``sink_options`` to the broker's writer.
     """
-    classified = classify_frame(stream_topic(spark, topic_location, "user_responses", fmt))
+    classified = classify_frame(stream_topic(spark, topic_location, "user_responses", fmt, options))
     message = u.encode_json(PUBLISHED_FIELDS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -174,7 +182,7 @@ def publish_responses(spark: SparkSession, topic_location: str, published: str,
                 message.alias("value"), "timestamp")
             bad = batch.where(F.col("status") != "ok").select("partition", "offset", "reason")
             if sink_servers:
-                (good.select("key", "value").write.format("kafka")
+                (good.select("key", "value").write.format("kafka").options(**(sink_options or {}))
                  .option("kafka.bootstrap.servers", sink_servers).option("topic", "users_created").save())
             else:
                 write_batch_once(good, batch_folder(published, batch_id, stream))

@@ -58,6 +58,9 @@ def test_iso_timestamps_honour_offsets_and_fail_on_bad_text(spark):
     bad = spark.createDataFrame([("2024-05-01T00:00:00Z",), ("yesterday",)], "t string")
     with pytest.raises(Exception, match="unparseable timestamp"):
         bad.select(iso_to_utc("t")).collect()
+    for partial in ("2024-05", "2024", "2024-05-01"):
+        with pytest.raises(Exception, match="unparseable timestamp"):
+            spark.createDataFrame([(partial,)], "t string").select(iso_to_utc("t")).collect()
 
 
 def test_calendar_days_count_midnights(spark):

@@ -213,3 +213,11 @@ def test_producer_restart_publishes_nothing_twice(spark, small):
     ok = users.skip_bad_records(spark, small).where("status = 'ok'").count()
     rejects = spark.read.parquet(f"{rejected}/batch=*").count()
     assert first == ok and rejects == users.skip_bad_records(spark, small).count() - ok
+
+
+def test_jobs_with_a_state_folder_go_on_where_they_stopped(spark, small, tmp_path):
+    for job in (s.user_response_publish, s.parquet_stream_sink):
+        state = str(tmp_path / job.__name__)
+        first = job(spark, small, state).count()
+        assert first == job(spark, small).count() > 0
+        assert job(spark, small, state).count() == first
