@@ -150,17 +150,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 def link_sets(sets: list[np.ndarray], asked: np.ndarray, similarity: int) -> list[tuple[int, int]]:
     """Links that connect every two sets of ``similarity`` percent, if one of them is ``asked``; as few as do.
 
-    The first set is the hub.  A set that is already connected with the hub
-    needs no comparison of its own: the others are each compared with all.
+    If all are asked, a set that is already connected with the first one, the
+    hub, needs no comparison of its own: the others are each compared with all.
+    Sets that are not asked compare nothing, so then every asked one has to.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     values = np.concatenate(sets)
     order = np.argsort(values, kind="stable")
     values, owner = values[order], owner[order]
-    group, links = np.arange(len(sets)), []
+    group, links, all_asked = np.arange(len(sets)), [], asked.all()
     for k in np.flatnonzero(asked):
-        if k and group[k] == group[0] and asked[0]:
+        if k and group[k] == group[0] and all_asked:
             continue
         low, high = values.searchsorted(sets[k]), values.searchsorted(sets[k], "right")
         count = high - low

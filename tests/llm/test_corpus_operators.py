@@ -61,21 +61,35 @@ def test_codec_equals_a_public_tokenizer(ranks_path):
         assert ours.decode(ids) == (text or "").encode()
 
 
+def components(links, count):
+    group = list(range(count))
+    for a, b in links:
+        group = [group[a] if g == group[b] else g for g in group]
+    return [group.index(g) for g in group]
+
+
 def test_links_equal_brute_force():
     random.seed(2)
     for _ in range(60):
         base = random.sample(range(60), 15)
         sets = [{x for x in base if random.random() < 0.95} | {random.randrange(80)} for _ in range(20)]
 
-        def components(links):
-            group = list(range(20))
-            for a, b in links:
-                group = [group[a] if g == group[b] else g for g in group]
-            return [group.index(g) for g in group]
-
         want = [(a, b) for a in range(20) for b in range(a) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
         found = near_duplicates.link_sets([np.array(sorted(s)) for s in sets], np.ones(20, bool), 80)
-        assert components(found) == components(want)
+        assert components(found, 20) == components(want, 20)
+        asked = np.array([random.random() < 0.5 for _ in sets])
+        found = near_duplicates.link_sets([np.array(sorted(s)) for s in sets], asked, 80)
+        assert components(found, 20) == components([(a, b) for a, b in want if asked[a] or asked[b]], 20)
+
+
+def test_groups_in_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 100)
+    # Twenty chains of four sets, each similar to the next one only; the hub comes first, then the far end.
+    sets = [list(range(1000 * hub + 4 * k, 1000 * hub + 4 * k + 40)) for hub in range(20) for k in (0, 3, 2, 1)]
+    stored = spark.createDataFrame(list(enumerate(sets)), "node long, shingles array<long>")
+    near = stored.select((F.col("node") - F.col("node") % 4).alias("hub"), "node", F.size("shingles").cast("long").alias("n_shingles"))
+    links = near_duplicates.link_neighbours(near, stored, 80).collect()
+    assert components([(r["a"], r["b"]) for r in links], 80) == [k - k % 4 for k in range(80)]
 
 
 def test_near_copies_share_a_component(spark):
