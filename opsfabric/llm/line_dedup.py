@@ -88,9 +88,11 @@ def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     """
     lines = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_key"),
                         F.transform(F.split(docs[text], LINE_END), lambda x: F.hash(x)).alias("lines"))
-    # Stored before any filter on it, which Spark would answer by splitting the texts once more.
-    hashed = store(lines.select("doc_id", "text_key", run_hashes(F.col("lines")).alias("runs")), "runs").where(F.size("runs") >= RUN)
-    runs = hashed.select(F.monotonically_increasing_id().alias("row"), F.coalesce("doc_id", F.lit(2**63 - 1)).alias("place"),
+    # Stored before any filter on it, which Spark would answer by splitting the texts once more, and with the
+    # row numbers, which would change with the way later jobs split the files.
+    hashed = store(lines.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key",
+                                run_hashes(F.col("lines")).alias("runs")), "runs").where(F.size("runs") >= RUN)
+    runs = hashed.select("row", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("place"),
                          "doc_id", "text_key", F.slice("runs", F.lit(1), F.size("runs") - (RUN - 1)).alias("runs"))
 
     # Runs are compared after they became rows: there Spark compiles what it would interpret inside an array.

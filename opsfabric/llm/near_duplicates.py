@@ -232,8 +232,9 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     nodes = signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")).alias("first"),
         F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
-    nodes = store(nodes, "shingle-sets").select(F.monotonically_increasing_id().alias("node"), "set_id", "first.doc_id",
-                                                "first.text_key", "n_shingles", "bands")
+    # The numbers are stored, because they would change with the way later jobs split the files.
+    nodes = store(nodes.select(F.monotonically_increasing_id().alias("node"), "set_id", "first.doc_id", "first.text_key",
+                               "n_shingles", "bands"), "shingle-sets")
 
     buckets = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")

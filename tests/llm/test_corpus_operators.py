@@ -1,5 +1,6 @@
 """Corpus operators on small odd tables, against brute force, round trips and public tokenizers."""
 
+import itertools
 import os
 import random
 
@@ -102,6 +103,26 @@ def test_near_copies_share_a_component(spark):
     assert [k for k, r in rows.items() if r["kept"]] == sorted([5, 10, 40]) or {k for k, r in rows.items() if r["kept"]} == {5, 10, 40}
 
 
+@pytest.mark.parametrize("module, job", [(near_duplicates, near_duplicates.group_near_duplicates), (line_dedup, line_dedup.remove_repeats)])
+def test_results_do_not_depend_on_how_files_are_split(spark, monkeypatch, module, job):
+    random.seed(6)
+    texts = [" ".join(random.choice(["sea", "stone", "made", "tree"]) + str(random.randrange(999)) for _ in range(80)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, texts[i % 60] + " Copy." * (i // 60)) for i in range(120)], "doc_id long, text string").repartition(8, "doc_id")
+    want = sorted(job(docs).collect())
+    store, costs = module.store, itertools.cycle(["1", "1g"])
+
+    def store_and_split_anew(df, name):
+        out = store(df, name)
+        spark.conf.set("spark.sql.files.openCostInBytes", next(costs))
+        return out
+
+    monkeypatch.setattr(module, "store", store_and_split_anew)
+    try:
+        assert sorted(job(docs).collect()) == want
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_packing_fits_and_loses_nothing(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     rows = packing.pack_documents(docs.select("doc_id", "text"), path, capacity=64).collect()
