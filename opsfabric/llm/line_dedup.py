@@ -3,9 +3,9 @@
 Texts are cut into short lines at places that depend on the words alone, so a
 passage has the same lines wherever it stands.  Winnowing keeps, of every few
 runs of lines, the one of the smallest hash: two texts that share a passage of
-``GUARANTEED`` lines share two such fingerprints for certain.  Around such pairs, the texts are then
-compared run by run, which extends each match both ways to the whole passage,
-and every occurrence but the first is deleted.
+``GUARANTEED`` lines share such a fingerprint for certain.  Around these, the
+texts are then compared run by run, which extends each match both ways to the
+whole passage, and every occurrence but the first is deleted.
 
 Only built-in Spark expressions touch the texts.
 """
@@ -21,11 +21,12 @@ from opsfabric.llm.quality_rules import bound
 from opsfabric.llm.storage import store
 from opsfabric.sources.tables import read_table
 
-# A line ends at the white space after a frequent last letter, a digit or a mark.
-AFTER_LINE_END = r"(?<=[ae0-9.:!?|%&*$#]\s)"
+# A line ends at the white space after e, n, r or anything but a small Latin letter, at a line break, and before a
+# doubled word.  About every second word of English, French, German and Spanish ends one.
+AFTER_LINE_END = r"(?:(?<=[^\sa-df-mo-qs-zß-ÿ]\s|\S\n)|(?<=\s)(?=(\S++)\s\1\s))"
 LINE_END = r"\s" + AFTER_LINE_END
 RUN, WINDOW = 2, 3
-GUARANTEED = RUN - 1 + 2 * WINDOW
+GUARANTEED = RUN - 1 + WINDOW
 # Shorter repeats are left alone: set phrases, addresses, licence lines.
 LEAST_CHARACTERS = 160
 
@@ -47,20 +48,10 @@ def is_fingerprint(runs: Column, at: Column) -> Column:
     return reduce(or_, [reduce(and_, window) for window in windows])
 
 
-def near_pairs(marked: Column, j: Column) -> Column:
-    """Positions up to ``WINDOW`` away from the ``j``-th of the sorted ``marked``, if a neighbour of it is as near.
-
-    Positions that the one before it already gives are left out.
-    """
-
-    def place(k: int) -> Column:
-        return F.when(j + k >= 0, F.get(marked, j + k))
-
-    def near(k: int) -> Column:
-        return F.coalesce(place(k + 1) - place(k) <= WINDOW, F.lit(False))
-
-    start = F.greatest(place(0) - WINDOW, F.lit(0), F.when(near(-1) | near(-2), place(-1) + WINDOW + 1))
-    return F.when(near(-1) | near(0), F.sequence(start, place(0) + WINDOW))
+def near_marks(marked: Column, j: Column) -> Column:
+    """Positions up to ``WINDOW`` away from the ``j``-th of the sorted ``marked``, without those that the one before it gives."""
+    at, before = F.get(marked, j), F.when(j > 0, F.get(marked, j - 1))
+    return F.sequence(F.greatest(at - WINDOW, F.lit(0), before + WINDOW + 1), at + WINDOW)
 
 
 def later_repeats(runs: Column) -> Column:
@@ -102,7 +93,7 @@ def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     matched = store(marks.join(shared, "mark").groupBy("row").agg(F.sort_array(F.collect_list("at")).alias("marked")), "matched-texts")
 
     compared = (runs.join(matched, "row").select("row", "place", "runs", "marked", F.posexplode("marked").alias("j", "mark"))
-                .select("row", "place", "runs", F.explode(near_pairs(F.col("marked"), F.col("j"))).alias("at"))
+                .select("row", "place", "runs", F.explode(near_marks(F.col("marked"), F.col("j"))).alias("at"))
                 .select("row", "place", "at", F.get("runs", "at").alias("run")).where("run IS NOT NULL"))
     first = compared.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     across = (compared.join(first, "run").where("place > first").groupBy("row").agg(F.collect_list("at").alias("across")))

@@ -145,6 +145,17 @@ def test_a_repeated_passage_stays_once(spark):
     assert all(r["text"][:120] == t[:120] for r, t in zip(cleaned, texts))
 
 
+@pytest.mark.parametrize("endings", [["in", "auf", "mit", "noch", "zu"], ["o", "i", "u", "on"], ["and", "by", "er", "\n"], None])
+def test_passages_of_55_words_are_found_whatever_their_endings(spark, endings):
+    random.seed(7)
+    word = lambda: random.choice("bdfgklmprst") + random.choice("aeiou") + str(random.randrange(999)) + random.choice(endings or ["ast"])
+    passage = " ".join(["stand"] * 55 if endings is None else [word() for _ in range(55)])
+    texts = [" ".join(word() for _ in range(30)) + f" {passage} " + " ".join(word() for _ in range(30)) for _ in range(3)]
+    cleaned = line_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    middle = " ".join(passage.split(" ")[15:40])
+    assert [middle in r["text"] for r in cleaned] == [endings is not None, False, False]
+
+
 def test_permutation_is_complete():
     for rows in (1, 2, 3, 17, 1000):
         assert sorted(sharding.permute(np.arange(rows), rows, 7)) == list(range(rows))
