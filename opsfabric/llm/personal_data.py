@@ -87,12 +87,13 @@ def redact(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[end:]])
 
 
-def revealing_terms(docs: DataFrame, text: str, key: str, share: float, contexts: int) -> DataFrame:
+def revealing_terms(docs: DataFrame, text: str, key: str, share: float) -> DataFrame:
     """The terms to remove from each document: ``key`` and the array ``terms``.
 
-    Counts are of distinct surroundings, so copies of a passage count once,
-    and a pair needs ``contexts`` of them.  A term is revealing if its mutual
+    All counts are of distinct texts.  A term is revealing if its mutual
     information with the entity is at least ``share`` of the entity's own.
+    Any text has rare words beside its entities, so the first text with a pair
+    is taken off its count, and only what the others repeat is evidence.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,39 +105,38 @@ def revealing_terms(docs: DataFrame, text: str, key: str, share: float, contexts
                     for kind, start, end in find_entities(t):
                         near = t[max(0, start - REACH):start] + " " + t[end:end + REACH]
                         words = sorted({w.lower() for w in WORD.findall(near)})
-                        rows.append((k, t[start:end].lower(), " ".join(near.split()), words))
-                columns = list(zip(*rows)) or [(), (), (), ()]
+                        rows.append((k, t[start:end].lower(), words))
+                columns = list(zip(*rows)) or [(), (), ()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string()),
-                     pa.array(columns[3], pa.list_(pa.string()))], ["key", "entity", "near", "words"])
-
-    met = store(docs.select(docs[key], docs[text]).mapInArrow(run, "key long, entity string, near string, words array<string>")
-                .withColumn("near", F.xxhash64("near")), "entities")
-    known = met.groupBy("entity").agg(F.count_distinct("near").alias("n_entity")).where(F.col("n_entity") >= contexts)
-    pairs = (met.join(known, "entity").select("entity", "n_entity", "near", F.explode("words").alias("term"))
-             .groupBy("entity", "n_entity", "term").agg(F.count_distinct("near").alias("n_both"))
-             .where(F.col("n_both") >= contexts))
+                    [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
+                     pa.array(columns[2], pa.list_(pa.string()))], ["key", "entity", "words"])
+
+    met = store(docs.select(docs[key].alias("key"), docs[text]).mapInArrow(run, "key long, entity string, words array<string>"), "entities")
+    # With a single text nothing is left as evidence, so such entities and pairs need no further work.
+    known = met.groupBy("entity").agg(F.count_distinct("key").alias("n_entity")).where("n_entity > 1")
+    pairs = (met.join(known, "entity").select("entity", "n_entity", "key", F.explode("words").alias("term"))
+             .groupBy("entity", "n_entity", "term").agg(F.count_distinct("key").alias("n_both")).where("n_both > 1"))
     pairs = store(pairs, "entity-terms")
     if pairs.isEmpty():
         return docs.sparkSession.createDataFrame([], f"{key} long, terms array<string>")
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(docs[text]), r"[^\p{L}]+"))).alias("term"))
-    frequency = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    total = docs.count()
+    words = docs.select(docs[key].alias("key"), F.explode(F.array_distinct(F.split(F.lower(docs[text]), r"[^\p{L}]+"))).alias("term"))
+    frequency = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count_distinct("key").alias("n_term"))
+    total = docs.agg(F.count_distinct(docs[key])).first()[0]
     information = F.log(F.greatest(F.lit(float(total)), F.col("n_entity") + 1) / F.col("n_entity"))
-    mutual = F.log(total * F.col("n_both") / (F.col("n_entity") * F.greatest("n_term", "n_both")))
+    mutual = F.log(total * (F.col("n_both") - 1) / (F.col("n_entity") * F.greatest("n_term", "n_both")))
     revealing = pairs.join(frequency, "term").where(mutual >= share * information).select("entity", "term")
     return (met.select("key", "entity").distinct().join(revealing, "entity")
             .groupBy(F.col("key").alias(key)).agg(F.collect_set("term").alias("terms")))
 
 
-def find_personal_data(docs: DataFrame, text: str = "text", share: float = 0.8, contexts: int = 4) -> DataFrame:
+def find_personal_data(docs: DataFrame, text: str = "text", share: float = 0.8) -> DataFrame:
     """``docs`` with ``personal_spans`` (kind, start, end in characters) and ``clean_text`` for the text.
 
     Rows equal in text are treated alike; a null text has no spans and stays null.
     """
     row = F.struct(*[docs[c] for c in docs.columns if c != text]) if len(docs.columns) > 1 else F.struct(F.lit(1).alias("_"))
     keyed = docs.select(row.alias("row"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("key"))
-    terms = store(revealing_terms(keyed, "text", "key", share, contexts), "revealing-terms")
+    terms = store(revealing_terms(keyed, "text", "key", share), "revealing-terms")
     joined = keyed.join(terms, "key", "left").select("row", F.struct("text", "terms").alias("source"))
     span = T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()),
                          T.StructField("end", T.IntegerType())])

@@ -188,6 +188,20 @@ def test_personal_data_is_replaced(spark):
     assert row["clean_text"] == "Ask [email] or [phone] at [ip], card [card], not 300.1.1.1."
 
 
+def test_names_beside_an_address_are_removed_whatever_repeats(spark):
+    # Names and addresses are made up for the test.
+    signed = [f"Report {k} is ready. Regards, Zelmira Quandt, zq@mail.example.com" for k in range(30)]
+    copied = [f"{word} Orvokki at ok@mail.example.com" for word in ("Call", "Ask", "Meet", "Write to")] * 50
+    other = [f"Report {k} is ready. Regards, call, ask, meet or write to nobody at all." for k in range(2000)]
+    once = ["Regards, Tamsin, ts@mail.example.com"]
+    docs = spark.createDataFrame([(t,) for t in signed + copied + other + once], "text string")
+    found = personal_data.find_personal_data(docs.withColumn("source", F.col("text")))
+    clean = {r["source"]: r["clean_text"] for r in found.collect()}
+    assert clean[signed[3]] == "Report 3 is ready. Regards,  , [email]"
+    assert clean[copied[0]] == "Call  at [email]"
+    assert clean[other[0]] == other[0] and clean[once[0]] == "Regards, Tamsin, [email]"
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     before = docs.count()
