@@ -218,14 +218,11 @@ def link_neighbours(near: DataFrame, sets: DataFrame, similarity: int) -> DataFr
     return links.union(compare_groups(second.withColumn("task", F.struct("hub", "part", "block")), sets, similarity))
 
 
-def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
-                          similarity: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+def group_texts(docs: DataFrame, doc_id: str, text: str, width: int, similarity: int) -> DataFrame:
+    """``doc_id``, ``text_key`` (hash of the text), ``n_shingles``, ``component_id`` and ``first`` for every row of ``docs``.
 
-    Texts are linked if their sets of ``width``-word shingles have at least
-    ``similarity`` percent in common; ``component_id`` is the smallest id that
-    links lead to, and ``kept`` marks the row that has it.  Texts without a
-    word have no links.  Null ids come last; repeated rows get equal results.
+    ``first`` marks the one id and text that stand for the group, even if ids
+    are null or repeated.
     """
     source = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_key"), docs[text].alias("text"))
     signed = store(sign_texts(source, "text", width), "signatures")
@@ -245,12 +242,27 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     sets = store(shingle_column(texts.select("node", "text"), "text", width).dropDuplicates(["node"]), "neighbour-sets")
     parts = connected_components(link_neighbours(near, sets, similarity))
 
-    named = nodes.select("node", "set_id", "doc_id").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = store(named.join(least, "component").select("set_id", "component_id"), "components")
-    found = signed.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left")
-    component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    named = nodes.select("node", "set_id", "doc_id", "text_key").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = named.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")).alias("least"))
+    named = store(named.join(least, "component").select("set_id", F.col("least.doc_id").alias("component_id"),
+                                                        F.col("least.text_key").alias("component_key")), "components")
+    found = signed.select("doc_id", "text_key", "n_shingles", "set_id").join(named, "set_id", "left")
+    alone = F.col("set_id").isNull()
+    return found.select("doc_id", "text_key", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+                        (alone | F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("text_key") == F.col("component_key"))).alias("first"))
+
+
+def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
+                          similarity: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+
+    Texts are linked if their sets of ``width``-word shingles have at least
+    ``similarity`` percent in common; ``component_id`` is the smallest id that
+    links lead to, and ``kept`` marks the row that has it.  Texts without a
+    word have no links.  Null ids come last; repeated rows get equal results.
+    """
+    groups = group_texts(docs, doc_id, text, width, similarity)
+    return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,7 +271,13 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one of the smallest id; repeated rows become one."""
-    groups = group_near_duplicates(docs)
-    dropped = store(groups.where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct(), "near-duplicates")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti").dropDuplicates(["doc_id"])
+    """``docs`` with one document of each near-duplicate group, the one of the smallest id; repeated rows become one.
+
+    Rows are told apart by id and text, so null and repeated ids do no harm.
+    """
+    groups = group_texts(docs, "doc_id", "text", 5, 80)
+    dropped = store(groups.where("NOT first").select(F.col("doc_id").alias("_dropped"), F.col("text_key").alias("_dropped_key")).distinct(),
+                    "near-duplicates")
+    keyed = docs.withColumn("_text_key", F.xxhash64(docs["text"]))
+    same = keyed["doc_id"].eqNullSafe(dropped["_dropped"]) & (keyed["_text_key"] == dropped["_dropped_key"])
+    return keyed.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")

@@ -103,6 +103,15 @@ def test_near_copies_share_a_component(spark):
     assert [k for k, r in rows.items() if r["kept"]] == sorted([5, 10, 40]) or {k for k, r in rows.items() if r["kept"]} == {5, 10, 40}
 
 
+def test_null_and_repeated_ids_lose_no_other_text(spark):
+    texts = {k: " ".join(f"{k}{i}" for i in range(60)) for k in "abcd"}
+    rows = [(1, texts["a"]), (None, texts["a"]), (None, texts["b"]), (None, texts["c"]), (None, texts["c"] + " more"), (2, texts["d"]),
+            (2, "Another text under the same id."), (3, None), (3, None)]
+    kept = [tuple(r) for r in near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    ends = [r for r in kept if r[1] in (texts["c"], texts["c"] + " more")]
+    assert len(ends) == 1 and {*kept} - {*ends} == {rows[0], rows[2], *rows[5:8]} and len(kept) == 6
+
+
 @pytest.mark.parametrize("module, job", [(near_duplicates, near_duplicates.group_near_duplicates), (line_dedup, line_dedup.remove_repeats)])
 def test_results_do_not_depend_on_how_files_are_split(spark, monkeypatch, module, job):
     random.seed(6)
