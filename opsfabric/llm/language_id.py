@@ -60,11 +60,11 @@ def letter_table() -> np.ndarray:
 class LanguageModel:
     """Trigram distributions of the languages, smoothed by one trigram in each bucket."""
 
-    def __init__(self, counts: dict[str, np.ndarray], penalty: float = 3.0, most: int = 3):
+    def __init__(self, counts: dict[str, np.ndarray], penalty: float = 3.0):
         self.languages = sorted(counts)
         table = np.array([counts[x] + 1.0 for x in self.languages]).reshape(len(counts), BUCKETS)
         self.table = (table / table.sum(axis=1, keepdims=True)).T.copy()
-        self.penalty, self.most = penalty, min(most, len(counts))
+        self.penalty = penalty
 
     def shares(self, texts: list[str | None]) -> np.ndarray:
         """A row of language shares for each text; zeros for a text without letters."""
@@ -86,7 +86,7 @@ class LanguageModel:
         full, _ = climb(np.full((len(rows), len(self.languages)), 1 / len(self.languages)), 10)
         order = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
         best, value = full, np.full(len(rows), -np.inf)
-        for k in range(1, self.most + 1):
+        for k in range(1, len(self.languages) + 1):
             some = np.where(order < k, full + 1e-9, 0)
             weights, likelihood = climb(some / some.sum(axis=1, keepdims=True), 4 if k > 1 else 0)
             likelihood -= self.penalty * k * np.log(size + 1)

@@ -190,6 +190,15 @@ def test_models_reach_their_accuracy(spark, data_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_a_text_may_mix_all_languages():
+    random.seed(8)
+    texts = {name: " ".join("".join(random.choices(letters, k=5)) for _ in range(400)) for name, letters in
+             {"a": "abcdef", "b": "ghijkl", "c": "mnopqr", "d": "stuvwx"}.items()}
+    counts = {name: np.bincount(language_id.trigrams([t])[1], minlength=language_id.BUCKETS) for name, t in texts.items()}
+    shares = language_id.LanguageModel(counts).shares([" ".join(texts.values()), texts["b"]])
+    assert (shares[0] > 0.2).all() and shares[1].round(2).tolist() == [0, 1, 0, 0]
+
+
 def test_personal_data_is_replaced(spark):
     # Addresses and numbers are made up for the test.
     text = "Ask jo@mail.example.com or +1 (555) 010-9999 at 10.0.0.1, card 4111 1111 1111 1111, not 300.1.1.1."
