@@ -66,6 +66,41 @@ def number_within_groups(df: DataFrame, key: str, order: Sequence[str], name: st
     return light.unionByName(numbered.select(*light.columns))
 
 
+def number_runs(df: DataFrame, key: str, order: Sequence[str], value: str, name: str = "run",
+                split_rows: int = 4_000_000) -> DataFrame:
+    """Number the runs of equal ``value`` in each group's order: 1, 2, ... without gaps.
+
+    Adds ``name`` and ``{name}_start``, true for the first row of a run.  A
+    group of more than ``split_rows`` rows is numbered in parts that tasks
+    share; a run that goes on into the next part is counted once.
+    """
+    numbered = (number_within_groups(df, key, order, "_n", split_rows)
+                .withColumn("_part", F.floor((F.col("_n") - 1) / split_rows)))
+    window = Window.partitionBy(key, "_part").orderBy("_n")
+    starts = F.lag(F.lit(True)).over(window).isNull() | ~F.col(value).eqNullSafe(F.lag(value).over(window))
+    local = numbered.withColumn(f"{name}_start", starts)
+    local = local.withColumn(name, F.sum(F.col(f"{name}_start").cast("int")).over(window).cast("int"))
+    sizes = df.groupBy(F.col(key).alias("_rkey")).agg(F.count(F.lit(1)).alias("_rows"))
+    heavy = sizes.where(F.col("_rows") > split_rows).select("_rkey")
+    if heavy.isEmpty():
+        return local.drop("_n", "_part")
+
+    local = local.checkpoint()
+    parts = (local.join(heavy, _key_match(local, heavy, key, "_rkey"), "left_semi")
+             .groupBy(F.col(key).alias("_rkey"), F.col("_part").alias("_rpart"))
+             .agg(F.min_by(value, "_n").alias("_first"), F.max_by(value, "_n").alias("_last"), F.max(name).alias("_runs")))
+    ordered = Window.partitionBy("_rkey").orderBy("_rpart")
+    goes_on = (F.col("_rpart") > 0) & F.col("_first").eqNullSafe(F.lag("_last").over(ordered))
+    parts = parts.withColumn("_goes_on", goes_on)
+    before = F.sum(F.col("_runs")).over(ordered) - F.col("_runs") - F.sum(F.col("_goes_on").cast("int")).over(ordered)
+    parts = parts.select("_rkey", "_rpart", "_goes_on", before.alias("_before"))
+    joined = local.join(parts, _key_match(local, parts, key, "_rkey") & (local["_part"] == parts["_rpart"]), "left")
+    same_run = F.coalesce(F.col("_goes_on"), F.lit(False)) & (F.col(name) == 1)
+    return (joined.withColumn(f"{name}_start", F.col(f"{name}_start") & ~same_run)
+            .withColumn(name, (F.col(name) + F.coalesce(F.col("_before"), F.lit(0))).cast("int"))
+            .drop("_n", "_part", "_rkey", "_rpart", "_goes_on", "_before"))
+
+
 def first_k_per_group(df: DataFrame, key: str, order: Sequence[str], k: int,
                       name: str = "rn") -> DataFrame:
     """Rows numbered 1..k of each group, numbered as ``number_within_groups``."""

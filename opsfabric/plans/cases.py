@@ -33,7 +33,7 @@ EXCLUDED_TEAMS = ("Test Team",)
 DETAIL_CUTOFF = "2024-04-01 00:00:00"
 
 
-def _duck_iso(c: str) -> str:
+def duck_iso(c: str) -> str:
     """DuckDB text of ``iso_to_utc``: ISO-8601 text to its UTC wall time."""
     return (f"CASE WHEN {c} IS NULL THEN NULL "
             f"WHEN regexp_matches({c}, '(Z|z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$') "
@@ -67,9 +67,9 @@ def cast_audit_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CAST_AUDIT_TIMESTAMPS_SQL = f"""
-SELECT audit_id, {_duck_iso('createdon')} AS createdon,
-       {_duck_iso('new_incidentcreatedon')} AS new_incidentcreatedon,
-       {_duck_iso('new_previouslyassigned')} AS new_previouslyassigned
+SELECT audit_id, {duck_iso('createdon')} AS createdon,
+       {duck_iso('new_incidentcreatedon')} AS new_incidentcreatedon,
+       {duck_iso('new_previouslyassigned')} AS new_previouslyassigned
 FROM case_audits"""
 
 
@@ -84,7 +84,7 @@ def rank_case_audits(spark: SparkSession, folder: str) -> DataFrame:
 RANK_CASE_AUDITS_SQL = f"""
 SELECT audit_id, new_casenumber, audit_time,
        CAST(row_number() OVER (PARTITION BY new_casenumber ORDER BY audit_time, audit_id) AS INTEGER) AS rn
-FROM (SELECT audit_id, new_casenumber, {_duck_iso('createdon')} AS audit_time FROM case_audits)"""
+FROM (SELECT audit_id, new_casenumber, {duck_iso('createdon')} AS audit_time FROM case_audits)"""
 
 
 def first_row_per_case(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +101,7 @@ def first_row_per_case(spark: SparkSession, folder: str) -> DataFrame:
 FIRST_ROW_PER_CASE_SQL = f"""
 SELECT new_casenumber, audit_id, _new_case_value, audit_time, new_casetype, new_textsystemuser
 FROM (SELECT *, row_number() OVER (PARTITION BY new_casenumber ORDER BY audit_time, audit_id) AS rn
-      FROM (SELECT *, {_duck_iso('createdon')} AS audit_time FROM case_audits))
+      FROM (SELECT *, {duck_iso('createdon')} AS audit_time FROM case_audits))
 WHERE rn = 1"""
 
 
@@ -132,7 +132,7 @@ def audit_hops_per_case(spark: SparkSession, folder: str) -> DataFrame:
 AUDIT_HOPS_PER_CASE_SQL = f"""
 SELECT new_casenumber, count(*) AS audits, count(DISTINCT audit_id) AS distinct_audits,
        min(audit_time) AS first_audit, max(audit_time) AS last_audit, count(*) > 5 AS more_than_five
-FROM (SELECT *, {_duck_iso('createdon')} AS audit_time FROM case_audits)
+FROM (SELECT *, {duck_iso('createdon')} AS audit_time FROM case_audits)
 WHERE new_casenumber IS NOT NULL
 GROUP BY new_casenumber"""
 

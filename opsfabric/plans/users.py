@@ -184,6 +184,10 @@ WITH m AS (SELECT "partition", "offset", try(decode(value)) AS t FROM user_topic
            WHERE topic = 'users_created'),
 j AS (SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM m)"""
 
+CREATED_MESSAGES_SQL = """
+WITH t AS (SELECT "timestamp", try(decode(value)) AS t FROM user_topic WHERE topic = 'users_created'),
+created AS (SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM t)"""
+
 PARSE_USER_MESSAGES_SQL = _CREATED_SQL + "\nSELECT \"partition\", \"offset\", " + ", ".join(
     f"json_extract_string(j, '$.{c}') AS {c}" for c in u.USER_TABLE_COLUMNS) + " FROM j"
 

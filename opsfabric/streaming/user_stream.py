@@ -160,7 +160,7 @@ PUBLISHED_FIELDS = [f for f in u.FLAT_FIELDS if f != "password"]
 def publish_responses(spark: SparkSession, topic_location: str, published: str, rejected: str,
                       checkpoint: str, trigger: str = AVAILABLE_NOW, fmt: str = "parquet",
                       sink_servers: str | None = None, options: dict[str, str] | None = None,
-                      sink_options: dict[str, str] | None = None) -> StreamingQuery:
+                      sink_options: dict[str, str] | None = None, log: str | None = None) -> StreamingQuery:
     """Flatten good responses and publish them, without password, as keyless JSON messages.
 
     Rejected responses go to ``rejected`` with their reason.  With
@@ -168,7 +168,8 @@ def publish_responses(spark: SparkSession, topic_location: str, published: str,
     otherwise to Parquet topic files under ``published`` (exactly-once).
     Run daily with ``available_now``: each run handles only responses not
     yet published and does not replay missed days one by one.  ``options`` go
-    to the topic's reader, ``sink_options`` to the broker's writer.
+    to the topic's reader, ``sink_options`` to the broker's writer.  A ``log``
+    folder gets the number of responses of each day and outcome.
     """
     classified = classify_frame(stream_topic(spark, topic_location, "user_responses", fmt, options))
     message = u.encode_json(PUBLISHED_FIELDS)
@@ -187,6 +188,9 @@ def publish_responses(spark: SparkSession, topic_location: str, published: str,
             else:
                 write_batch_once(good, batch_folder(published, batch_id, stream))
             write_batch_once(bad, batch_folder(rejected, batch_id, stream))
+            if log:
+                counted = batch.groupBy(F.to_date("timestamp").alias("day"), "reason").agg(F.count(F.lit(1)).alias("responses"))
+                write_batch_once(counted, batch_folder(log, batch_id, stream))
         finally:
             batch.unpersist()
 
@@ -199,6 +203,21 @@ def read_published(spark: SparkSession, published: str) -> DataFrame:
             .parquet(f"{published}/batch=*").drop("batch"))
 
 
+REJECT_REASONS = ("null_message", "malformed", "no_result", "missing_field")
+
+
+def read_intake_log(spark: SparkSession, log: str) -> DataFrame:
+    """One row a day: how many responses came in, were published, and were rejected for each reason."""
+    counted = spark.read.schema("day date, reason string, responses bigint").option("recursiveFileLookup", "true").parquet(log)
+
+    def number(which: F.Column, name: str) -> F.Column:
+        return F.sum(F.when(which, F.col("responses")).otherwise(0)).alias(name)
+
+    return counted.groupBy("day").agg(
+        F.sum("responses").alias("responses"), number(F.col("reason").isNull(), "published"),
+        *[number(F.col("reason") == reason, reason) for reason in REJECT_REASONS])
+
+
 def published_as_topic(spark: SparkSession, published: str) -> DataFrame:
     """A stream of published messages in topic shape, versioned by their source response."""
     stream = (spark.readStream.schema(f"{PUBLISHED_SCHEMA}, batch string")

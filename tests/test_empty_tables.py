@@ -10,6 +10,7 @@ from opsfabric.__main__ import jobs
 # Jobs that refuse empty input on purpose: no complete export run to refresh from, and
 # least-squares fits (and what depends on them) that need training rows.
 REFUSALS = {
+    "claims.claim_amount_prediction": "empty training set",
     "exports.raw_entity_load": "no export run has a complete page chain",
     "ledger.fit_linear_regression": "empty training set",
     "ledger.ledger_prediction": "empty training set",
@@ -18,9 +19,9 @@ REFUSALS = {
     "ledger.mean_squared_error": "empty training set",
     "ledger.score_holdout": "empty training set",
 }
-# Jobs that report over no data with fixed rows: a count, view row counts, empty bins,
-# null correlations.
-FIXED_ROWS = {"cases.global_count": 1, "cases.publish_report_views": 3, "ledger.amount_histogram": 30,
+# Jobs that report over no data with fixed rows: a count, one row a link, a total, view row
+# counts, empty bins, null correlations.
+FIXED_ROWS = {"case_data.lookup_integrity_check": 12, "case_tracking.agent_declines_report": 1, "cases.global_count": 1, "cases.publish_report_views": 3, "ledger.amount_histogram": 30,
               "ledger.correlation_matrix": 4}
 
 
