@@ -34,8 +34,9 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
 def trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the bucket of every letter trigram; white space and symbols count as one blank."""
     parts = [(t or "").lower() for t in texts]
-    codes = np.frombuffer(("  ".join(parts) + "  ").encode("utf-32-le"), np.uint32)
-    owner = np.repeat(np.arange(len(parts), dtype=np.uint32), [len(p) + 2 for p in parts])
+    # Every text stands between blanks, the first one too.
+    codes = np.frombuffer(("  " + "".join(p + "  " for p in parts)).encode("utf-32-le"), np.uint32)
+    owner = np.repeat(np.arange(len(parts), dtype=np.uint32), [len(p) + 2 + 2 * (i == 0) for i, p in enumerate(parts)])
     letter = letter_table()[codes]
     keep = letter | np.concatenate([[True], letter[:-1]])
     codes, owner, letter = np.where(letter, codes, 32)[keep].astype(np.uint32), owner[keep], letter[keep]

@@ -1,136 +1,178 @@
 """Removal of passages that an earlier document, or the same one further up, already has.
 
-Texts are cut into short lines at places that depend on the words alone, so a
-passage has the same lines wherever it stands.  Winnowing keeps, of every few
-runs of lines, the one of the smallest hash: two texts that share a passage of
-``GUARANTEED`` lines share such a fingerprint for certain.  Around these, the
-texts are then compared run by run, which extends each match both ways to the
-whole passage, and every occurrence but the first is deleted.
-
-Only built-in Spark expressions touch the texts.
+A passage is any stretch of ``least`` characters.  Every line of half that length
+has a hash, wherever it starts, and winnowing keeps the smallest of each passage's
+lines as its fingerprint: two places that share a passage share a fingerprint for
+certain.  Fingerprints are joined by value.  Around one, the text that its passages
+can reach to both sides is compared as a whole first.  Only where that differs, at
+the ends of a repeat, are passages compared one by one, character by character.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_, or_
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from opsfabric.llm.quality_rules import bound
+from opsfabric.llm.batches import map_text, text_chunks
 from opsfabric.llm.storage import store
 from opsfabric.sources.tables import read_table
 
-# A line ends at the white space after e, n, r or anything but a small Latin letter, at a line break, and before a
-# doubled word.  About every second word of English, French, German and Spanish ends one.
-AFTER_LINE_END = r"(?:(?<=[^\sa-df-mo-qs-zß-ÿ]\s|\S\n)|(?<=\s)(?=(\S++)\s\1\s))"
-LINE_END = r"\s" + AFTER_LINE_END
-RUN, WINDOW = 2, 3
-GUARANTEED = RUN - 1 + WINDOW
-# Shorter repeats are left alone: set phrases, addresses, licence lines.
+# Shorter repeats are left alone: set phrases, addresses.
 LEAST_CHARACTERS = 160
+BASE = 0x9E3779B97F4A7C15
+# The text that a row is about: documents go by id, and texts of one id by their hash.
+TEXT = ["place", "key"]
 
 
-def run_hashes(lines: Column) -> Column:
-    """A hash of each ``RUN`` consecutive lines; the last ones, which too few lines follow, have one as well."""
-    return F.transform(lines, lambda x, i: F.xxhash64(x, *[F.get(lines, i + k) for k in range(1, RUN)]))
+def sliding(values: np.ndarray, width: int, pick: np.ufunc, beyond: int) -> np.ndarray:
+    """The ``pick`` (minimum or maximum) of each ``width`` values from every position on; ``beyond`` follows the last."""
+    padded = np.append(values, np.full(width + -len(values) % width, beyond, values.dtype)).reshape(-1, width)
+    ahead, back = pick.accumulate(padded, axis=1).ravel(), pick.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
+    return pick(back[:len(values)], ahead[width - 1:width - 1 + len(values)])
 
 
-def is_fingerprint(runs: Column, at: Column) -> Column:
-    """Whether the run at ``at`` is the smallest, or the first of equal ones, of some ``WINDOW`` runs in a row.
+class Stretches:
+    """Hashes of any stretch of some texts, which stand one after the other."""
 
-    What lies beyond the ends of the text counts as larger.
-    """
-    value = F.get(runs, at)
-    before = [F.coalesce(F.when(at >= k, F.get(runs, at - k)) > value, F.lit(True)) for k in range(1, WINDOW)]
-    after = [F.coalesce(F.get(runs, at + k) >= value, F.lit(True)) for k in range(1, WINDOW)]
-    windows = [before[:k] + after[:WINDOW - 1 - k] for k in range(WINDOW)]
-    return reduce(or_, [reduce(and_, window) for window in windows])
-
-
-def near_marks(marked: Column, j: Column) -> Column:
-    """Positions up to ``WINDOW`` away from the ``j``-th of the sorted ``marked``, without those that the one before it gives."""
-    at, before = F.get(marked, j), F.when(j > 0, F.get(marked, j - 1))
-    return F.sequence(F.greatest(at - WINDOW, F.lit(0), before + WINDOW + 1), at + WINDOW)
-
-
-def later_repeats(runs: Column) -> Column:
-    """Positions of the runs that occur further up in the same text."""
-    ordered = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    return bound(ordered, lambda s: F.transform(F.filter(s, lambda x, i: F.get(s, i - 1)["h"] == x["h"]), lambda x: x["i"]))
-
-
-def repeated_stretches(at: Column) -> Column:
-    """Stretches of lines (``first``, ``end``) covered by the runs at the sorted positions ``at``."""
+    def __init__(self, texts: list[str]):
+        self.sizes = np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1)
+        self.back = np.multiply.accumulate(np.full(len(codes) + 1, pow(BASE, -1, 1 << 64), np.uint64))
+        codes *= np.multiply.accumulate(np.full(len(codes), BASE, np.uint64))
+        self.sums = np.append(np.uint64(0), np.cumsum(codes))
 
-    def joined(p: Column) -> Column:
-        firsts = F.filter(p, lambda x, j: (j == 0) | (x - F.get(p, j - 1) > RUN))
-        ends = F.filter(p, lambda x, j: (j == F.size(p) - 1) | (F.get(p, j + 1) - x > RUN))
-        return F.zip_with(firsts, ends, lambda a, b: F.struct(a.alias("first"), (b + RUN).alias("end")))
+    def hashes(self, first: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
+        """Hashes of the stretches between two lists of positions."""
+        value = (self.sums[end] - self.sums[first]) * self.back[first]
+        return (value ^ (value >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
-    return bound(at, joined)
 
+def fingerprints(texts: list[str], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Number of the text, position, hash and surroundings of every fingerprint.
 
-def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Repeated stretches of texts: ``doc_id``, ``text_key`` (hash of the text), ``stretches`` (``first``, ``end`` in lines).
-
-    The first document is the one of the smallest id; null ids come last, and
-    rows of one id are not compared with each other.
+    The surroundings are the hash of all that a passage with this fingerprint can hold.
     """
-    lines = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_key"),
-                        F.transform(F.split(docs[text], LINE_END), lambda x: F.hash(x)).alias("lines"))
-    # Stored before any filter on it, which Spark would answer by splitting the texts once more, and with the
-    # row numbers, which would change with the way later jobs split the files.
-    hashed = store(lines.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_key",
-                                run_hashes(F.col("lines")).alias("runs")), "runs").where(F.size("runs") >= RUN)
-    runs = hashed.select("row", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("place"),
-                         "doc_id", "text_key", F.slice("runs", F.lit(1), F.size("runs") - (RUN - 1)).alias("runs"))
-
-    # Runs are compared after they became rows: there Spark compiles what it would interpret inside an array.
-    marks = (runs.select("row", "runs", F.posexplode("runs").alias("at", "mark"))
-             .where(is_fingerprint(F.col("runs"), F.col("at"))).select("row", "mark", "at"))
+    all_, line = Stretches(texts), least // 2
+    n, width = all_.sizes.sum(), least - line + 1
+    if n < least:
+        return tuple(np.zeros(0, np.uint64) for _ in range(4))
+    ends = np.repeat(all_.starts + all_.sizes, all_.sizes)
+    lines = np.zeros(n, np.uint64)
+    lines[:n - line + 1] = all_.hashes(slice(0, n - line + 1), slice(line, n + 1))
+    smallest = sliding(lines, width, np.minimum, 2**64 - 1)
+    smallest[np.arange(n) + least > ends] = 0
+    # A line is a fingerprint if it is the smallest of any passage that it lies in.
+    at = np.flatnonzero((sliding(smallest[::-1], width, np.maximum, 0)[::-1] == lines) & (np.arange(n) + line <= ends))
+    text = np.repeat(np.arange(len(texts)), all_.sizes)[at]
+    first, end = np.maximum(at - (least - line), all_.starts[text]), np.minimum(at + least, ends[at])
+    around = all_.hashes(first, end) + (at - first).astype(np.uint64) * np.uint64(BASE)
+    return text, at - all_.starts[text], lines[at], around
+
+
+def map_rows(df: DataFrame, schema: str, work: Callable[[dict[str, list]], dict[str, np.ndarray]]) -> DataFrame:
+    """Rows that ``work`` makes inside the tasks from columns of ``df``, which has a ``text``; signed 64-bit hashes."""
+    names = df.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = {c: batch.column(i).to_pylist() for i, c in enumerate(names)}
+            for a, b in text_chunks(columns["text"]):
+                made = work({c: v[a:b] for c, v in columns.items()})
+                yield pa.RecordBatch.from_arrays([pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for v in made.values()], list(made))
+
+    return df.mapInArrow(run, schema)
+
+
+def is_earlier(first: str, at: str, least: int) -> Column:
+    """Whether ``first`` (place, key, at) stands wholly before the passage of this row."""
+    same = (F.col("place") == F.col(f"{first}.place")) & (F.col("key") == F.col(f"{first}.key"))
+    return ~same | (F.col(at) >= F.col(f"{first}.at") + least)
+
+
+def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least: int = LEAST_CHARACTERS) -> DataFrame:
+    """Stretches of texts that repeat earlier ones: ``place``, ``key`` and ``cuts`` (``first``, ``end``)."""
+    half = least // 2
+    texts = docs.select(F.coalesce(docs[doc_id].cast("long"), F.lit(2**63 - 1)).alias("place"), F.xxhash64(docs[text]).alias("key"),
+                        docs[text].alias("text")).where(F.length("text") >= least)
+
+    def mark(rows):
+        number, at, lines, around = fingerprints(rows["text"], least)
+        number = number.astype(np.int64)
+        return {"place": np.array(rows["place"], np.int64)[number], "key": np.array(rows["key"], np.int64)[number],
+                "at": at.astype(np.int64), "mark": lines, "around": around}
+
+    marks = store(map_rows(texts, "place long, key long, at long, mark long, around long", mark), "fingerprints")
     shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    matched = store(marks.join(shared, "mark").groupBy("row").agg(F.sort_array(F.collect_list("at")).alias("marked")), "matched-texts")
-
-    compared = (runs.join(matched, "row").select("row", "place", "runs", "marked", F.posexplode("marked").alias("j", "mark"))
-                .select("row", "place", "runs", F.explode(near_marks(F.col("marked"), F.col("j"))).alias("at"))
-                .select("row", "place", "at", F.get("runs", "at").alias("run")).where("run IS NOT NULL"))
-    first = compared.groupBy("run").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    across = (compared.join(first, "run").where("place > first").groupBy("row").agg(F.collect_list("at").alias("across")))
-    within = runs.select("row", "doc_id", "text_key", F.when(F.size(F.array_distinct("runs")) < F.size("runs"),
-                                                             later_repeats(F.col("runs"))).alias("within"))
-    found = within.join(across, "row", "left").where("within IS NOT NULL OR across IS NOT NULL")
-    at = F.sort_array(F.array_distinct(F.concat(F.coalesce("within", F.array().cast("array<int>")),
-                                                F.coalesce("across", F.array().cast("array<int>")))))
-    return found.select("doc_id", "text_key", repeated_stretches(at).alias("stretches")).dropDuplicates(["doc_id", "text_key"])
+    met = store(marks.join(shared, "mark"), "shared-fingerprints")
+    first = met.groupBy("mark", "around").agg(F.min(F.struct("place", "key", "at")).alias("first"))
+    met = store(met.join(first, ["mark", "around"]).select("mark", "place", "key", "at", is_earlier("first", "at", least).alias("whole")), "compared-fingerprints")
+    whole = met.where("whole").select(*TEXT, F.greatest(F.col("at") - (least - half), F.lit(0)).alias("first"), (F.col("at") + least).alias("end"))
+
+    # What differs around a shared fingerprint may still share some passages with it.
+    rest = met.where("NOT whole")
+    open_marks = rest.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
+    asked = store(rest.join(open_marks, "mark", "left_semi").groupBy(*TEXT).agg(F.collect_set("at").alias("marked")), "open-fingerprints")
+
+    def passages(rows):
+        all_ = Stretches(rows["text"])
+        starts = []
+        for at, size, marked in zip(all_.starts, all_.sizes, rows["marked"]):
+            near = np.unique(np.add.outer(np.array(marked), np.arange(half - least, 1)))
+            starts.append(near[(near >= 0) & (near + least <= size)] + at)
+        number = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
+        at = np.concatenate([np.zeros(0, np.int64), *starts]).astype(np.int64)
+        return {"place": np.array(rows["place"], np.int64)[number], "key": np.array(rows["key"], np.int64)[number],
+                "at": at - all_.starts[number], "passage": all_.hashes(at, at + least)}
+
+    single = store(map_rows(texts.join(asked, TEXT).select("place", "key", "text", "marked"), "place long, key long, at long, passage long", passages), "passages")
+    earliest = single.groupBy("passage").agg(F.min(F.struct("place", "key", "at")).alias("first"), F.max(F.struct("place", "key", "at")).alias("last"))
+    earliest = earliest.where("first < last").select("passage", "first")
+    alone = single.join(earliest, "passage").where(is_earlier("first", "at", least)).select(*TEXT, F.col("at").alias("first"), (F.col("at") + least).alias("end"))
+    return whole.unionByName(alone).groupBy(*TEXT).agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
+
+
+def cut(text: str, cuts: list[dict[str, int]]) -> tuple[str, int]:
+    """``text`` without the stretches, and the number of passages that they form."""
+    out, end, passages = [], 0, 0
+    for first, stop in sorted((c["first"], c["end"]) for c in cuts):
+        if first > end or not passages:
+            out.append(text[end:first])
+            passages += 1
+        end = max(end, stop)
+    return "".join([*out, text[end:]]), passages
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least: int = LEAST_CHARACTERS) -> DataFrame:
-    """``docs`` with later repeats of at least ``least`` characters cut out of the text.
-
-    New columns: ``removed_characters`` and ``removed_passages``.  Texts
-    without repeats, null and empty ones stay as they are.
+    """``docs`` without the characters of repeated passages of ``least`` characters.
+
+    A passage is repeated if it also stands wholly before its place: in a
+    document of a smaller id, or further up in the same text.  Null ids come
+    last, texts of one id go by their hash, and rows equal in both are one
+    text.  Repeats are judged on the texts as given.  New columns:
+    ``removed_characters`` and ``removed_passages``.  Texts without repeats,
+    null and short ones stay as they are.
     """
-    repeats = store(find_repeats(docs, text, doc_id), "repeats")
+    repeats = store(find_repeats(docs, text, doc_id, least), "repeats")
     # The row travels as one column, so its names can't clash with the ones made here.
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[text].alias("text"),
-                       docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("key"))
-    joined = rows.join(repeats, F.col("id").eqNullSafe(repeats["doc_id"]) & (F.col("key") == repeats["text_key"]), "left")
-
-    def lines(first: Column, end: Column) -> Column:
-        return F.array_join(F.slice("lines", first + 1, F.greatest(end - first, F.lit(0))), "")
-
-    split = joined.select("row", "text", "stretches", F.when(F.col("stretches").isNotNull(), F.split("text", AFTER_LINE_END)).alias("lines"))
-    cut = split.select("row", "text", "lines", F.filter("stretches", lambda s: F.length(lines(s["first"], s["end"])) >= least).alias("cuts"))
-    parts = F.transform("cuts", lambda s, i: lines(F.when(i == 0, 0).otherwise(F.get("cuts", i - 1)["end"]), s["first"]))
-    tail = lines(F.get("cuts", F.size("cuts") - 1)["end"], F.size("lines"))
-    cleaned = cut.select("row", "text", "cuts", F.when(F.size("cuts") > 0, F.concat(F.array_join(parts, ""), tail)).otherwise(F.col("text")).alias("clean"))
-    new = {"removed_characters": F.coalesce(F.length("text") - F.length("clean"), F.lit(0)),
-           "removed_passages": F.when(F.col("cuts").isNull(), 0).otherwise(F.size("cuts"))}
-    kept = [(F.col("clean") if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c not in new]
-    return cleaned.select(*kept, *[value.alias(name) for name, value in new.items()])
-
-
-def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents without the passages that earlier ones have: ``doc_id``, ``text`` and what was removed."""
-    return remove_repeats(read_table(spark, folder, "documents", ["doc_id", "text"]))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c != text]).alias("row"), docs[text].alias("text"),
+                       F.coalesce(docs[doc_id].cast("long"), F.lit(2**63 - 1)).alias("place"), F.xxhash64(docs[text]).alias("key"))
+    joined = rows.join(repeats, TEXT, "left").select("row", F.struct("text", "cuts").alias("source"))
+    schema = T.StructType([T.StructField("clean", T.StringType()), T.StructField("passages", T.IntegerType()), T.StructField("removed", T.IntegerType())])
+
+    def work(sources):
+        done = [cut(s["text"], s["cuts"]) if s["cuts"] else (s["text"], 0) for s in sources]
+        return {"clean": [t for t, _ in done], "passages": [n for _, n in done], "removed": [len(s["text"] or "") - len(t or "") for s, (t, _) in zip(sources, done)]}
+
+    made = {"removed_characters": F.col("removed"), "removed_passages": F.col("passages")}
+    kept = [(F.col("clean") if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c not in made]
+    return map_text(joined, "source", schema, work, drop_text=True).select(*kept, *[value.alias(name) for name, value in made.items()])
+
+
+def document_line_dedup(spark: SparkSession, folder: str, least: int = LEAST_CHARACTERS) -> DataFrame:
+    """All documents without the passages that earlier ones have: ``doc_id``, ``clean_text``, ``removed_chars``."""
+    clean = remove_repeats(read_table(spark, folder, "documents", ["doc_id", "text"]), least=least)
+    return clean.select("doc_id", F.col("text").alias("clean_text"), F.col("removed_characters").cast("long").alias("removed_chars"))

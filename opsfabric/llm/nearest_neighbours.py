@@ -129,6 +129,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
             lists = ProjectionIndex(matrix)
             for query_id, query in zip(asked["id"].to_pylist(), wanted):
                 rows, products = lists.search(query, k, np.flatnonzero(ids == query_id))
+                if len(rows) > k:
+                    # Matrix products of equal vectors can differ in the last bits, so ties stay in for now.
+                    slack = 1e-9 * lists.length * np.linalg.norm(query)
+                    rows = rows[products >= np.partition(products, len(rows) - k)[len(rows) - k] - slack]
+                products = (matrix[rows] * query).sum(axis=1)
                 best = np.lexsort([ids[rows], -products])[:k]
                 found[0] += [query_id] * len(best)
                 found[1] += ids[rows[best]].tolist()

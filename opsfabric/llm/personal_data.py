@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from opsfabric.llm.batches import map_text, text_chunks
 from opsfabric.llm.storage import store
+from opsfabric.operators.joins import bounded_broadcast
 from opsfabric.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
@@ -105,7 +106,9 @@ def revealing_terms(docs: DataFrame, text: str, key: str, share: float) -> DataF
                     for kind, start, end in find_entities(t):
                         near = t[max(0, start - REACH):start] + " " + t[end:end + REACH]
                         words = sorted({w.lower() for w in WORD.findall(near)})
-                        rows.append((k, t[start:end].lower(), words))
+                        whole = t[start:end].lower()
+                        # Names in addresses are entities too: many people share one, so it has evidence where the address has none.
+                        rows += [(k, entity, words) for entity in {whole, *(WORD.findall(whole.split("@")[0]) if kind == "email" else ())}]
                 columns = list(zip(*rows)) or [(), (), ()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
@@ -120,7 +123,9 @@ def revealing_terms(docs: DataFrame, text: str, key: str, share: float) -> DataF
     if pairs.isEmpty():
         return docs.sparkSession.createDataFrame([], f"{key} long, terms array<string>")
     words = docs.select(docs[key].alias("key"), F.explode(F.array_distinct(F.split(F.lower(docs[text]), r"[^\p{L}]+"))).alias("term"))
-    frequency = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count_distinct("key").alias("n_term"))
+    # A sketch of the texts with a term has one size however many there are, so every task sends little for a common word.
+    wanted = bounded_broadcast(pairs.select("term").distinct())
+    frequency = words.join(wanted, "term", "left_semi").groupBy("term").agg(F.approx_count_distinct("key", 0.02).alias("n_term"))
     total = docs.agg(F.count_distinct(docs[key])).first()[0]
     information = F.log(F.greatest(F.lit(float(total)), F.col("n_entity") + 1) / F.col("n_entity"))
     mutual = F.log(total * (F.col("n_both") - 1) / (F.col("n_entity") * F.greatest("n_term", "n_both")))

@@ -162,7 +162,8 @@ def test_passages_of_55_words_are_found_whatever_their_endings(spark, endings):
     texts = [" ".join(word() for _ in range(30)) + f" {passage} " + " ".join(word() for _ in range(30)) for _ in range(3)]
     cleaned = line_dedup.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     middle = " ".join(passage.split(" ")[15:40])
-    assert [middle in r["text"] for r in cleaned] == [endings is not None, False, False]
+    # A run of one word keeps its first 160 characters, which nothing stands before.
+    assert [middle in r["text"] for r in cleaned] == [True, False, False]
 
 
 def test_permutation_is_complete():
@@ -220,6 +221,38 @@ def test_names_beside_an_address_are_removed_whatever_repeats(spark):
     assert clean[other[0]] == other[0] and clean[once[0]] == "Regards, Tamsin, [email]"
 
 
+def test_names_beside_addresses_that_occur_once_are_removed(spark):
+    # Names and addresses are made up for the test.
+    signed = [f"{first} Quandt sent report {k}, write to {first.lower()}.quandt@mail{k}.example.com" for k, first in enumerate(["Zelmira", "Orvo", "Tamsin", "Ilka", "Bertil"])]
+    other = [f"Report {k} is ready, write to nobody at all about what was sent." for k in range(500)]
+    docs = spark.createDataFrame([(t,) for t in signed + other], "text string")
+    clean = {r["source"]: r["clean_text"] for r in personal_data.find_personal_data(docs.withColumn("source", F.col("text"))).collect()}
+    assert clean[signed[2]] == "Tamsin  sent report 2, write to [email]"
+    assert clean[other[0]] == other[0]
+
+
+def test_languages_do_not_depend_on_the_place_in_a_batch():
+    texts = ["a", "ab", "le chat", "der Hund", "", None, "1"]
+    counts = {name: np.bincount(language_id.trigrams([t])[1], minlength=language_id.BUCKETS) for name, t in {"x": "ab ab a le", "y": "der Hund ba b"}.items()}
+    model = language_id.LanguageModel(counts)
+    for turn in range(len(texts)):
+        moved = texts[turn:] + texts[:turn]
+        assert np.array_equal(model.shares(moved), np.roll(model.shares(texts), -turn, axis=0))
+    assert model.shares(["a"]).any() and not model.shares(["1"]).any()
+
+
+def test_equal_vectors_go_by_id(spark):
+    random_ = np.random.default_rng(1)
+    base = random_.normal(size=(7, 33)) * 1e3
+    rows = [(int(i), base[i % 7].tolist()) for i in random_.permutation(700)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    got = nearest_neighbours.nearest_neighbours(vectors, vectors.where("id % 50 = 0"), 20).collect()
+    for query in range(0, 700, 50):
+        products = {i: (np.array(v) * base[query % 7]).sum() for i, v in rows if i != query}
+        want = sorted(products, key=lambda i: (-products[i], i))[:20]
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query] == want
+
+
 def test_pipeline_stages_keep_the_columns(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     before = docs.count()
