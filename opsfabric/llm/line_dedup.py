@@ -1,20 +1,22 @@
 """Removal of passages that an earlier document, or the same one further up, already has.
 
-A passage is any stretch of ``least`` characters.  Every line of half that length
-has a hash, wherever it starts, and winnowing keeps the smallest of each passage's
-lines as its fingerprint: two places that share a passage share a fingerprint for
-certain.  Fingerprints are joined by value.  Around one, the text that its passages
-can reach to both sides is compared as a whole first.  Only where that differs, at
-the ends of a repeat, are passages compared one by one, character by character.
+A passage is any stretch of ``least`` characters.  Every line of a quarter of that
+length has a hash, wherever it starts, and winnowing keeps the smallest of each
+passage's lines as its fingerprint: two places that share a passage share a
+fingerprint for certain.  Fingerprints are joined by value.  Around one, all that its
+passages reach to both sides is compared as a whole first.  Where that differs, at
+the ends of a repeat, the passages are compared in smaller groups, then one by one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from opsfabric.llm.batches import map_text, text_chunks
 from opsfabric.llm.storage import store
@@ -51,88 +53,93 @@ class Stretches:
         return (value ^ (value >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def fingerprints(texts: list[str], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Number of the text, position, hash and surroundings of every fingerprint.
-
-    The surroundings are the hash of all that a passage with this fingerprint can hold.
-    """
-    all_, line = Stretches(texts), least // 2
-    n, width = all_.sizes.sum(), least - line + 1
+def fingerprints(all_: Stretches, least: int, line: int) -> np.ndarray:
+    """Positions of the lines that are the smallest of some passage that they lie in."""
+    n, width = int(all_.sizes.sum()), least - line + 1
     if n < least:
-        return tuple(np.zeros(0, np.uint64) for _ in range(4))
+        return np.zeros(0, np.int64)
     ends = np.repeat(all_.starts + all_.sizes, all_.sizes)
     lines = np.zeros(n, np.uint64)
     lines[:n - line + 1] = all_.hashes(slice(0, n - line + 1), slice(line, n + 1))
     smallest = sliding(lines, width, np.minimum, 2**64 - 1)
     smallest[np.arange(n) + least > ends] = 0
-    # A line is a fingerprint if it is the smallest of any passage that it lies in.
-    at = np.flatnonzero((sliding(smallest[::-1], width, np.maximum, 0)[::-1] == lines) & (np.arange(n) + line <= ends))
-    text = np.repeat(np.arange(len(texts)), all_.sizes)[at]
-    first, end = np.maximum(at - (least - line), all_.starts[text]), np.minimum(at + least, ends[at])
-    around = all_.hashes(first, end) + (at - first).astype(np.uint64) * np.uint64(BASE)
-    return text, at - all_.starts[text], lines[at], around
+    return np.flatnonzero((sliding(smallest[::-1], width, np.maximum, 0)[::-1] == lines) & (np.arange(n) + line <= ends))
+
 
+def describe(all_: Stretches, at: np.ndarray, width: int, least: int) -> dict[str, np.ndarray]:
+    """Groups of ``width`` passages that start one after the other from ``at`` on.
+
+    ``core`` is the hash of what all of them share, ``around`` that of all they
+    cover.  At the ends of a text only what is left of a group counts.
+    """
+    text = np.maximum(all_.starts.searchsorted(at + width - 1, "right") - 1, 0)
+    first, end = np.maximum(at, all_.starts[text]), np.minimum(at + width - 1 + least, all_.starts[text] + all_.sizes[text])
+    around = all_.hashes(first, end) + (first - at).astype(np.uint64) * np.uint64(BASE)
+    return {"number": text, "at": at - all_.starts[text], "core": all_.hashes(at + width - 1, at + least), "around": around}
 
-def map_rows(df: DataFrame, schema: str, work: Callable[[dict[str, list]], dict[str, np.ndarray]]) -> DataFrame:
-    """Rows that ``work`` makes inside the tasks from columns of ``df``, which has a ``text``; signed 64-bit hashes."""
-    names = df.columns
 
+def map_groups(texts: DataFrame, width: int, least: int, positions: Callable[[Stretches, list], np.ndarray]) -> DataFrame:
+    """Groups of passages of all ``texts``, made inside the tasks; the last column of ``texts`` goes to ``positions``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = {c: batch.column(i).to_pylist() for i, c in enumerate(names)}
-            for a, b in text_chunks(columns["text"]):
-                made = work({c: v[a:b] for c, v in columns.items()})
-                yield pa.RecordBatch.from_arrays([pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for v in made.values()], list(made))
+            place, key, text, asked = [c.to_pylist() for c in batch.columns]
+            for a, b in text_chunks(text):
+                all_ = Stretches(text[a:b])
+                made = describe(all_, positions(all_, asked[a:b]), width, least)
+                number = made.pop("number")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.array(place[a:b], np.int64)[number]), pa.array(np.array(key[a:b], np.int64)[number]), pa.array(made["at"].astype(np.int32)),
+                     pa.array(made["core"].view(np.int64)), pa.array(made["around"].view(np.int64))], ["place", "key", "at", "core", "around"])
 
-    return df.mapInArrow(run, schema)
+    return texts.mapInArrow(run, "place long, key long, at int, core long, around long")
 
 
-def is_earlier(first: str, at: str, least: int) -> Column:
-    """Whether ``first`` (place, key, at) stands wholly before the passage of this row."""
-    same = (F.col("place") == F.col(f"{first}.place")) & (F.col("key") == F.col(f"{first}.key"))
-    return ~same | (F.col(at) >= F.col(f"{first}.at") + least)
+def compare(groups: DataFrame, width: int, least: int) -> DataFrame:
+    """Groups whose core stands in several places, and whether the group ``stands`` wholly before as well."""
+    groups = store(groups, "passages")
+    shared = groups.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    met = store(groups.join(shared, "core"), "shared-passages")
+    first = met.groupBy("core", "around").agg(F.min(F.struct("place", "key", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    other = (F.col("place") != F.col("first.place")) | (F.col("key") != F.col("first.key"))
+    stands = F.coalesce(other | (F.col("at") >= F.col("first.at") + least), F.lit(False))
+    return store(met.join(first, ["core", "around"], "left").select("place", "key", "at", "core", stands.alias("stands")), "compared-passages")
 
 
 def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least: int = LEAST_CHARACTERS) -> DataFrame:
     """Stretches of texts that repeat earlier ones: ``place``, ``key`` and ``cuts`` (``first``, ``end``)."""
-    half = least // 2
     texts = docs.select(F.coalesce(docs[doc_id].cast("long"), F.lit(2**63 - 1)).alias("place"), F.xxhash64(docs[text]).alias("key"),
                         docs[text].alias("text")).where(F.length("text") >= least)
-
-    def mark(rows):
-        number, at, lines, around = fingerprints(rows["text"], least)
-        number = number.astype(np.int64)
-        return {"place": np.array(rows["place"], np.int64)[number], "key": np.array(rows["key"], np.int64)[number],
-                "at": at.astype(np.int64), "mark": lines, "around": around}
-
-    marks = store(map_rows(texts, "place long, key long, at long, mark long, around long", mark), "fingerprints")
-    shared = marks.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    met = store(marks.join(shared, "mark"), "shared-fingerprints")
-    first = met.groupBy("mark", "around").agg(F.min(F.struct("place", "key", "at")).alias("first"))
-    met = store(met.join(first, ["mark", "around"]).select("mark", "place", "key", "at", is_earlier("first", "at", least).alias("whole")), "compared-fingerprints")
-    whole = met.where("whole").select(*TEXT, F.greatest(F.col("at") - (least - half), F.lit(0)).alias("first"), (F.col("at") + least).alias("end"))
-
-    # What differs around a shared fingerprint may still share some passages with it.
-    rest = met.where("NOT whole")
-    open_marks = rest.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark")
-    asked = store(rest.join(open_marks, "mark", "left_semi").groupBy(*TEXT).agg(F.collect_set("at").alias("marked")), "open-fingerprints")
-
-    def passages(rows):
-        all_ = Stretches(rows["text"])
-        starts = []
-        for at, size, marked in zip(all_.starts, all_.sizes, rows["marked"]):
-            near = np.unique(np.add.outer(np.array(marked), np.arange(half - least, 1)))
-            starts.append(near[(near >= 0) & (near + least <= size)] + at)
-        number = np.repeat(np.arange(len(starts)), [len(s) for s in starts])
-        at = np.concatenate([np.zeros(0, np.int64), *starts]).astype(np.int64)
-        return {"place": np.array(rows["place"], np.int64)[number], "key": np.array(rows["key"], np.int64)[number],
-                "at": at - all_.starts[number], "passage": all_.hashes(at, at + least)}
-
-    single = store(map_rows(texts.join(asked, TEXT).select("place", "key", "text", "marked"), "place long, key long, at long, passage long", passages), "passages")
-    earliest = single.groupBy("passage").agg(F.min(F.struct("place", "key", "at")).alias("first"), F.max(F.struct("place", "key", "at")).alias("last"))
-    earliest = earliest.where("first < last").select("passage", "first")
-    alone = single.join(earliest, "passage").where(is_earlier("first", "at", least)).select(*TEXT, F.col("at").alias("first"), (F.col("at") + least).alias("end"))
-    return whole.unionByName(alone).groupBy(*TEXT).agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
+    line = max(least // 4, 1)
+    width = least - line + 1
+    groups = map_groups(texts.withColumn("asked", F.lit(None).cast("int")), width, least, lambda all_, _: fingerprints(all_, least, line) - width + 1)
+    found = []
+    while True:
+        met = compare(groups, width, least)
+        found.append(met.where("stands").select(*TEXT, F.greatest("at", F.lit(0)).alias("first"), (F.col("at") + width - 1 + least).alias("end")))
+        if width == 1:
+            break
+        # Groups that differ may share some passages, if others that differ have the same core: these are cut smaller.
+        rest = met.where("NOT stands")
+        several = rest.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+        asked = store(rest.join(several, "core", "left_semi").groupBy(*TEXT).agg(F.collect_set("at").alias("asked")), "open-passages")
+        groups = map_groups(texts.join(asked, TEXT).select("place", "key", "text", "asked"), *finer(width, least))
+        width = finer(width, least)[0]
+    return reduce(DataFrame.unionByName, found).groupBy(*TEXT).agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
+
+
+def finer(width: int, least: int) -> tuple[int, int, Callable[[Stretches, list], np.ndarray]]:
+    """How groups of ``width`` passages are cut into smaller ones: their width, ``least`` and their positions."""
+    small = math.isqrt(width) if width > 3 else 1
+
+    def positions(all_: Stretches, asked: list[list[int]]) -> np.ndarray:
+        out = [np.zeros(0, np.int64)]
+        for start, size, at in zip(all_.starts, all_.sizes, asked):
+            near = np.unique(np.add.outer(np.array(at, np.int64), np.arange(0, width, small)))
+            # Groups need not start in the text, but one of their passages must lie in it.
+            out.append(near[(near + small > 0) & (near + least <= size)] + start)
+        return np.concatenate(out)
+
+    return small, least, positions
 
 
 def cut(text: str, cuts: list[dict[str, int]]) -> tuple[str, int]:
