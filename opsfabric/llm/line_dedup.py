@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from opsfabric.llm.batches import map_text, text_chunks
-from opsfabric.llm.storage import store
+from opsfabric.llm.storage import discard, store
 from opsfabric.sources.tables import read_table
 
 # Shorter repeats are left alone: set phrases, addresses.
@@ -99,10 +99,13 @@ def compare(groups: DataFrame, width: int, least: int) -> DataFrame:
     groups = store(groups, "passages")
     shared = groups.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
     met = store(groups.join(shared, "core"), "shared-passages")
+    discard(groups)
     first = met.groupBy("core", "around").agg(F.min(F.struct("place", "key", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     other = (F.col("place") != F.col("first.place")) | (F.col("key") != F.col("first.key"))
     stands = F.coalesce(other | (F.col("at") >= F.col("first.at") + least), F.lit(False))
-    return store(met.join(first, ["core", "around"], "left").select("place", "key", "at", "core", stands.alias("stands")), "compared-passages")
+    compared = store(met.join(first, ["core", "around"], "left").select("place", "key", "at", "core", stands.alias("stands")), "compared-passages")
+    discard(met)
+    return compared
 
 
 def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least: int = LEAST_CHARACTERS) -> DataFrame:

@@ -8,14 +8,32 @@ from pyspark.sql import DataFrame
 
 from opsfabric.session import checkpoint_root
 
+# Folders that this process has made, by the id of the table that reads each.
+_made: dict[int, str] = {}
+
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under ``spark.checkpoint.dir`` and read it back.
 
     Later steps then neither recompute it nor depend on the executors that
     made it, and joins are planned from its real size.  The folder stays until
-    the checkpoint folder is cleaned, because lazy results may still read it.
+    it is discarded or the checkpoint folder is cleaned, because lazy results
+    may still read it.
     """
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _made[id(stored)] = path
+    return stored
+
+
+def discard(stored: DataFrame) -> None:
+    """Delete the folder of a stored table that nothing reads any more.
+
+    Spark deletes the shuffle files of finished steps when the driver collects
+    garbage, so that is asked for as well; large jobs would else fill the disks.
+    """
+    jvm, sc = stored.sparkSession.sparkContext._jvm, stored.sparkSession.sparkContext
+    path = jvm.org.apache.hadoop.fs.Path(_made.pop(id(stored)))
+    path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+    jvm.System.gc()
