@@ -55,15 +55,17 @@ def order_chains(nodes: DataFrame, group: str, node: str, next_node: str) -> Dat
     longest = state.groupBy(group).count().agg(F.max("count")).first()[0] or 0
     rounds = math.ceil(math.log2(longest)) + 1 if longest > 1 else 0
     finished, walking = state.where("_done"), state.where("NOT _done")
+    # Every union adds up partitions; they are brought back to as many as the first state has.
+    width = max(1, state.rdd.getNumPartitions())
     for _ in range(rounds):
         if walking.isEmpty():
             break
-        parent = finished.union(walking).select(group, F.col(node).alias("_anc"), F.col("_anc").alias("_panc"),
+        parent = finished.union(walking).coalesce(width).select(group, F.col(node).alias("_anc"), F.col("_anc").alias("_panc"),
                               F.col("_dist").alias("_pdist"), F.col("_done").alias("_pdone"))
         stepped = _saved(walking.join(parent, [group, "_anc"]).select(
             group, node, F.col("_panc").alias("_anc"), (F.col("_dist") + F.col("_pdist")).alias("_dist"),
-            F.col("_pdone").alias("_done")))
-        finished, walking = finished.union(stepped.where("_done")), stepped.where("NOT _done")
+            F.col("_pdone").alias("_done")).coalesce(width))
+        finished, walking = finished.union(stepped.where("_done")).coalesce(width), stepped.where("NOT _done")
     return finished.union(walking).select(group, node,
                         F.when(F.col("_done"), F.col("_anc")).alias("chain_start"),
                         F.when(F.col("_done"), F.col("_dist")).cast("int").alias("hop"))

@@ -135,8 +135,12 @@ LEDGER_COLUMNS = ["entry_no", "vendor_no", "posting_date", "document_type", "doc
 
 
 def ledger_table_scan(warehouse: JdbcWarehouse, table: str, partitions: int = 8) -> DataFrame:
-    """The whole ledger table, read in ``partitions`` parallel ranges of entry_no."""
-    return warehouse.read_in_ranges(table, KEY, partitions).select(*LEDGER_COLUMNS)
+    """The whole ledger table, read in ``partitions`` parallel ranges of entry_no.
+
+    Amounts may be stored as text, as in databases that have no NaN.
+    """
+    rows = warehouse.read_in_ranges(table, KEY, partitions)
+    return rows.withColumn(TARGET, F.col(TARGET).cast("double")).select(*LEDGER_COLUMNS)
 
 
 def ledger_extract(warehouse: JdbcWarehouse, table: str, partitions: int = 8) -> DataFrame:
