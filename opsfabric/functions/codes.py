@@ -57,3 +57,8 @@ def decode(code: Column | str, labels: dict[int, str], default: str = "None") ->
         expr = (F.when(code == F.lit(key), F.lit(label)) if expr is None
                 else expr.when(code == F.lit(key), F.lit(label)))
     return expr.otherwise(F.lit(default))
+
+
+def decode_sql(code: str, labels: dict[int, str], default: str = "None") -> str:
+    """``decode`` of the SQL expression ``code``, as SQL text for views."""
+    return f"CASE {code} {' '.join(f"WHEN {k} THEN '{v}'" for k, v in labels.items())} ELSE '{default}' END"

@@ -33,6 +33,14 @@ def iso_to_utc(text: Column | str) -> Column:
         F.concat(F.lit("unparseable timestamp text: "), text))))
 
 
+def iso_to_utc_sql(text: str) -> str:
+    """``iso_to_utc`` of the SQL expression ``text``, as SQL text for views."""
+    return (f"coalesce(CASE WHEN {text} RLIKE r'{DATE_AND_TIME}' THEN CASE WHEN {text} RLIKE r'{ZONE_SUFFIX}' "
+            f"THEN timestampadd(MICROSECOND, unix_micros(try_cast({text} AS TIMESTAMP)), TIMESTAMP_NTZ '{EPOCH}') "
+            f"ELSE try_cast({text} AS TIMESTAMP_NTZ) END END, "
+            f"CASE WHEN {text} IS NOT NULL THEN raise_error(concat('unparseable timestamp text: ', {text})) END)")
+
+
 def calendar_days(start: Column | str, end: Column | str) -> Column:
     """Midnights crossed from ``start`` to ``end``: 23:59 to 00:01 is one day.
 

@@ -24,13 +24,11 @@ from opsfabric.operators.filters import keep_in, keep_present, keep_since, membe
 from opsfabric.operators.joins import attach_count, bounded_broadcast, count_by, left_join_spread
 from opsfabric.operators.sequences import (first_k_per_group, first_per_group, hops_per_group,
                                            number_within_groups, pivot_hops)
+from opsfabric.plans.report_views import DEFAULT_TEAM, DETAIL_CUTOFF, EXCLUDED_TEAMS, HOP_FIELDS, STAGE_VALUES, publish_view
 from opsfabric.sources.tables import read_table
 
 CASE_KEY = "new_casenumber"
 HOP_ORDER = ["audit_time", "audit_id"]
-DEFAULT_TEAM = "default-crm"
-EXCLUDED_TEAMS = ("Test Team",)
-DETAIL_CUTOFF = "2024-04-01 00:00:00"
 
 
 def duck_iso(c: str) -> str:
@@ -141,31 +139,21 @@ GROUP BY new_casenumber"""
 # Claims journey: each claim's first five owners, stage TATs, dates and notes
 # --------------------------------------------------------------------------
 
-_HOP_FIELDS = [
-    "audit_id", "_new_case_value", "incident_time", "audit_time", "new_userregion", "new_textteam",
-    "new_casetype", "new_policynumber", "new_claimtype", "new_voucher", "new_voucherapprovaltat",
-    "new_voucherofauploadtat", "new_voucherverificationtat", "new_dateapproved", "new_dateuploaded",
-    "new_dateprocessed", "new_voucherverificationdate", "new_caseduedate", "new_caseorigin",
-    "new_name", "new_customername", "statecode", "new_casestatus", "new_textsystemuser",
-    "new_usertat", "new_textowner",
-]
-
 
 def claims_journey_report(audits: DataFrame, notes: DataFrame,
-                          claim_types: Iterable[str] = codes.CLAIM_CASE_LABELS, materialize: bool = True) -> DataFrame:
+                          claim_types: Iterable[str] = codes.CLAIM_CASE_LABELS) -> DataFrame:
     """One row per claim (per note of it): first five owners, stage TATs and dates.
 
     Audits are numbered per case number over the whole trail; a case is kept
     when its first hop is a claim type, and its notes are attached to the
     first hop's case id (a claim with n notes gives n rows).  The notes join
     is split so that a case with very many notes is spread over tasks; the
-    per-claim pivot it reads twice is checkpointed once, unless
-    ``materialize`` is false, as for a view that must follow the tables.
+    per-claim pivot it reads twice is checkpointed once.
     """
     a = (with_audit_time(audits)
          .withColumn("incident_time", iso_to_utc("new_incidentcreatedon")))
     top = first_k_per_group(a, CASE_KEY, HOP_ORDER, 5)
-    wide = pivot_hops(top, CASE_KEY, "rn", 5, _HOP_FIELDS, prefix="h")
+    wide = pivot_hops(top, CASE_KEY, "rn", 5, HOP_FIELDS, prefix="h")
     wide = wide.where(F.col("h1.new_casetype").isin(list(claim_types)))
 
     def first_of(field: str, hops: int):
@@ -173,7 +161,7 @@ def claims_journey_report(audits: DataFrame, notes: DataFrame,
 
     n = notes.select(F.col("_objectid_value").alias("_note_case"), "subject")
     wide = wide.withColumn("_case", F.col("h1._new_case_value"))
-    joined = left_join_spread(wide, n, "_case", "_note_case", materialize_left=materialize)
+    joined = left_join_spread(wide, n, "_case", "_note_case", materialize_left=True)
     return joined.select(
         F.col("h1.incident_time").alias("Case Creation Date"),
         F.col("h1.new_userregion").alias("Country"),
@@ -211,21 +199,6 @@ def claims_journey_report(audits: DataFrame, notes: DataFrame,
     )
 
 
-# Stage values shown per case: the first non-null over hops 1-4 (hops 1-5
-# for the verification date), as output name -> audit column.
-STAGE_VALUES = {
-    "TAT for Processor": ("new_voucher", 4),
-    "TAT for Approver": ("new_voucherapprovaltat", 4),
-    "TAT OFA Upload": ("new_voucherofauploadtat", 4),
-    "TAT for Verifier": ("new_voucherverificationtat", 4),
-    "Voucher Approval Date": ("new_dateapproved", 4),
-    "Voucher OFA Upload Date": ("new_dateuploaded", 4),
-    "Voucher Process Date": ("new_dateprocessed", 4),
-    "Voucher Verification Date": ("new_voucherverificationdate", 5),
-    "Maturity Date": ("new_caseduedate", 4),
-}
-
-
 def coalesce_hops(spark: SparkSession, folder: str) -> DataFrame:
     """Per case number, each stage value as the first non-null over its early hops."""
     fields = sorted({c for c, _ in STAGE_VALUES.values()})
@@ -255,7 +228,7 @@ _REPORT_COLUMNS = ["Case_Count", "Case_Owner", "Case_Type", "Case_Creation_Date"
 
 def _audit_case_groups(audits: DataFrame, incidents: DataFrame, resolutions: DataFrame,
                        dispositions: DataFrame, business_lines: DataFrame,
-                       keep_team: bool, materialize: bool = True) -> DataFrame:
+                       keep_team: bool) -> DataFrame:
     """Audit rows joined to their incident, resolutions and lookups, pre-counted.
 
     Audits are first counted per (case, assigned team, owner, type), which
@@ -274,7 +247,7 @@ def _audit_case_groups(audits: DataFrame, incidents: DataFrame, resolutions: Dat
     ai = a.join(i, (a["_new_case_value"] == i["incidentid"])
                 & (a["_new_teamassigned_value"] == i["_jub_teamname_value"]))
     r = resolutions.select(F.col("_incidentid_value"), F.col("createdon").alias("Case_Resolved_On"))
-    air = left_join_spread(ai, r, "_new_case_value", "_incidentid_value", materialize_left=materialize)
+    air = left_join_spread(ai, r, "_new_case_value", "_incidentid_value", materialize_left=True)
     d = dispositions.select(F.col("jub_dispositionid"), F.col("jub_name").alias("Disposition"))
     b = business_lines.select(F.col("jub_businesslineid"), F.col("jub_name").alias("Business_Line"))
     joined = (air.join(d, air["_jub_disposition_value"] == d["jub_dispositionid"])
@@ -294,8 +267,7 @@ def _finish_report(grouped: DataFrame) -> DataFrame:
 
 def productivity_report_frame(audits: DataFrame, incidents: DataFrame, resolutions: DataFrame,
                               members: DataFrame, teams: DataFrame, dispositions: DataFrame,
-                              business_lines: DataFrame, excluded: Iterable[str] = EXCLUDED_TEAMS,
-                              materialize: bool = True) -> DataFrame:
+                              business_lines: DataFrame, excluded: Iterable[str] = EXCLUDED_TEAMS) -> DataFrame:
     """Case counts and turnaround by owner, type, team, disposition, status and line.
 
     The membership join names no key, so every surviving audit row is paired
@@ -306,7 +278,7 @@ def productivity_report_frame(audits: DataFrame, incidents: DataFrame, resolutio
     Resolutions are attached with the split left join (a case with many
     resolutions is spread over tasks) after the audit groups are checkpointed.
     """
-    cases = _audit_case_groups(audits, incidents, resolutions, dispositions, business_lines, False, materialize)
+    cases = _audit_case_groups(audits, incidents, resolutions, dispositions, business_lines, False)
     t = teams.where(not_listed("name", excluded)).select("teamid", "name", "jub_region")
     team_side = (members.select("teamid").join(t, "teamid")
                  .groupBy(F.col("name").alias("Team_Name"), F.col("jub_region").alias("_region"))
@@ -351,7 +323,7 @@ def _report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def productivity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Productivity report with the keyless membership pairing; also published as ``productivity_report_view``."""
-    publish_view(productivity_report_frame(**_report_tables(spark, folder), materialize=False), "productivity_report_view")
+    publish_view(spark, folder, "productivity_report_view")
     return productivity_report_frame(**_report_tables(spark, folder))
 
 
@@ -417,45 +389,6 @@ def claims_detail(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "system_users", ["systemuserid", "fullname"]))
 
 
-# --------------------------------------------------------------------------
-# Report views
-# --------------------------------------------------------------------------
-
-REPORT_VIEWS = ("claims_journey_view", "productivity_report_view", "claims_detail_view")
-
-
-def publish_view(report: DataFrame, name: str) -> None:
-    """Create or replace the temporary view ``name``; ``report`` must not hold checkpointed rows."""
-    report.createOrReplaceTempView(name)
-
-
-def refresh_report_views(spark: SparkSession) -> None:
-    """List the tables' files again, so that the views include files written since."""
-    for name in REPORT_VIEWS:
-        if spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
-
-
-def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Create or replace the three report views; return each view's row count.
-
-    The views hold plans, not data: every query on them reads the tables again.
-    Spark keeps a view's list of files; ``refresh_report_views`` renews it
-    after new files arrive.  Running the job twice replaces the definitions.
-    """
-    journey = claims_journey_report(read_table(spark, folder, "case_audits"),
-                                    read_table(spark, folder, "case_notes", ["_objectid_value", "subject"]), materialize=False)
-    publish_view(journey, "claims_journey_view")
-    publish_view(productivity_report_frame(**_report_tables(spark, folder), materialize=False), "productivity_report_view")
-    publish_view(claims_detail(spark, folder), "claims_detail_view")
-    counts = [spark.table(v).agg(F.count(F.lit(1)).alias("rows"))
-              .select(F.lit(v).alias("view_name"), "rows") for v in REPORT_VIEWS]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
-
-
 # --------------------------------------------------------------------------
 # Building blocks of the reports, each as its own job
 # --------------------------------------------------------------------------

@@ -21,7 +21,7 @@ REFUSALS = {
 }
 # Jobs that report over no data with fixed rows: a count, one row a link, a total, view row
 # counts, empty bins, null correlations.
-FIXED_ROWS = {"case_data.lookup_integrity_check": 12, "case_tracking.agent_declines_report": 1, "cases.global_count": 1, "cases.publish_report_views": 3, "ledger.amount_histogram": 30,
+FIXED_ROWS = {"case_data.lookup_integrity_check": 12, "case_tracking.agent_declines_report": 1, "cases.global_count": 1, "report_views.publish_report_views": 3, "ledger.amount_histogram": 30,
               "ledger.correlation_matrix": 4}
 
 

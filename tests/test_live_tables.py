@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opsfabric.operators.sequences import number_within_groups
-from opsfabric.plans import cases, ledger, users
+from opsfabric.plans import cases, ledger, report_views, users
 from opsfabric.session import work_folder
 from opsfabric.sinks.warehouse import CatalogWarehouse
 from opsfabric.streaming import user_stream as us
@@ -46,14 +46,24 @@ def test_views_follow_the_tables(spark, small):
             shutil.copy(f"{small}/{name}", f"{folder}/{name}/one.parquet")
         else:
             shutil.copy(f"{small}/{name}", f"{folder}/{name}")
-    cases.publish_report_views(spark, folder)
+    report_views.publish_report_views(spark, folder)
     before = spark.table("productivity_report_view").agg(F.sum("Case_Count")).first()[0]
     shutil.copy(f"{small}/case_audits.parquet", f"{folder}/case_audits.parquet/two.parquet")
-    cases.refresh_report_views(spark)
     assert spark.table("productivity_report_view").agg(F.sum("Case_Count")).first()[0] == 2 * before
     assert cases.productivity_report(spark, folder).agg(F.sum("Case_Count")).first()[0] == 2 * before
 
 
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_views_equal_their_reports(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows = {r.view_name: r.rows for r in report_views.publish_report_views(spark, folder).collect()}
+    for job in (cases.claims_journey, cases.productivity_report, cases.claims_detail):
+        report, view = job(spark, folder), spark.table(f"{job.__name__}_view")
+        assert view.columns == report.columns and [f.dataType for f in view.schema] == [f.dataType for f in report.schema]
+        assert sorted(map(repr, view.collect())) == sorted(map(repr, report.collect()))
+        assert rows[f"{job.__name__}_view"] == report.count() > 0
+
+
 def test_text_after_an_object_is_malformed(spark):
     # Messages made up for the test.
     good = b'{"id": "1", "first_name": "Ada"}'

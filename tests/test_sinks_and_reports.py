@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from opsfabric.plans import cases, users
+from opsfabric.plans import cases, report_views, users
 from opsfabric.session import work_folder
 from opsfabric.sinks.keyed import KeyedTable
 from opsfabric.sinks.warehouse import append_once, derby_warehouse, ensure_keyed_table, merge_by_key
@@ -100,8 +100,8 @@ def test_turnaround_quantiles_are_within_rank_tolerance(spark, request, which):
 
 
 def test_report_views_count_the_reports_and_can_be_replaced(spark, small):
-    first = {r["view_name"]: r["rows"] for r in cases.publish_report_views(spark, small).collect()}
-    again = {r["view_name"]: r["rows"] for r in cases.publish_report_views(spark, small).collect()}
+    first = {r["view_name"]: r["rows"] for r in report_views.publish_report_views(spark, small).collect()}
+    again = {r["view_name"]: r["rows"] for r in report_views.publish_report_views(spark, small).collect()}
     assert first == again
     assert first == {"claims_journey_view": cases.claims_journey(spark, small).count(),
                      "productivity_report_view": cases.productivity_report(spark, small).count(),
