@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from opsfabric.functions.timestamps import iso_to_utc
+from opsfabric.functions.timestamps import calendar_days, iso_to_utc
 from opsfabric.operators.sequences import number_runs
 from opsfabric.plans.cases import duck_iso
-from opsfabric.sources.tables import read_table
+from opsfabric.session import work_folder
+from opsfabric.sources.tables import read_table, table_path
+from opsfabric.streaming import case_board
 
 SPLIT_ROWS = 4_000_000
 
@@ -187,3 +189,63 @@ g AS (SELECT CASE grouping(agent_id, line) WHEN 0 THEN 'line' WHEN 1 THEN 'agent
       FROM f GROUP BY GROUPING SETS ((agent_id, line), (agent_id), ()))
 SELECT level, agent_id, fullname AS Agent_Name, Business_Line, Cases, Complaints, Declines, Declined_Amount
 FROM g LEFT JOIN system_users ON systemuserid = agent_id"""
+
+
+def resolver_report(resolutions: DataFrame, incidents: DataFrame, audits: DataFrame, split_rows: int = SPLIT_ROWS) -> DataFrame:
+    """Resolutions per month and the user who held the case at that moment.
+
+    ``average_held_days`` counts from the day on which the unbroken holding
+    began.  Resolutions before a case had a holder go to the null owner.
+    """
+    done = resolutions.join(incidents.select("incidentid", F.col("createdon").alias("opened_at")), F.col("_incidentid_value") == F.col("incidentid")).select(
+        "activityid", "incidentid", F.col("createdon").alias("resolved_at"), "opened_at")
+    held = owner_periods(audits, split_rows)
+    during = (F.col("started_at") <= F.col("resolved_at")) & (F.col("ended_at").isNull() | (F.col("resolved_at") < F.col("ended_at")))
+    found = done.join(held, (F.col("incidentid") == F.col("case_id")) & during)
+    # An inner join, which Spark can split for a case with very many audits; the rest comes in by the grouping.
+    keys = ["activityid", "resolved_at", "opened_at"]
+    nobody = done.select(*keys, F.lit(None).cast("string").alias("owner"), F.lit(None).cast("timestamp_ntz").alias("started_at"))
+    credited = found.select(*keys, "owner", "started_at").unionByName(nobody).groupBy(*keys).agg(F.max("owner").alias("owner"), F.max("started_at").alias("started_at"))
+    return credited.groupBy(F.trunc("resolved_at", "month").alias("month"), "owner").agg(
+        F.count(F.lit(1)).alias("resolutions"), F.avg(calendar_days("opened_at", "resolved_at")).alias("average_case_days"),
+        F.avg(calendar_days("started_at", "resolved_at")).alias("average_held_days"))
+
+
+def resolver_productivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Who resolved how many cases each month, how old they were and how long their holder had them."""
+    return resolver_report(read_table(spark, folder, "resolutions", ["activityid", "_incidentid_value", "createdon"]),
+                           read_table(spark, folder, "incidents", ["incidentid", "createdon"]),
+                           read_table(spark, folder, "case_audits", ["audit_id", "_new_case_value", "new_textsystemuser", "createdon"]))
+
+
+RESOLVER_PRODUCTIVITY_SQL = f"""
+WITH a AS (SELECT DISTINCT audit_id, _new_case_value AS case_id, new_textsystemuser AS owner, {duck_iso('createdon')} AS moment
+           FROM case_audits WHERE new_textsystemuser IS NOT NULL),
+h AS (SELECT activityid, r.createdon AS resolved, i.createdon AS opened, owner, moment,
+             row_number() OVER (PARTITION BY activityid ORDER BY moment DESC, audit_id DESC) AS back
+      FROM resolutions r JOIN incidents i ON incidentid = _incidentid_value LEFT JOIN a ON case_id = incidentid AND moment <= r.createdon),
+l AS (SELECT *, first_value(owner) OVER (PARTITION BY activityid ORDER BY back) AS holder FROM h),
+c AS (SELECT *, min(CASE WHEN owner <> holder THEN back END) OVER (PARTITION BY activityid) AS other FROM l),
+s AS (SELECT activityid, min(resolved) AS resolved, min(opened) AS opened, min(holder) AS owner, min(moment) FILTER (other IS NULL OR back < other) AS since
+      FROM c GROUP BY activityid)
+SELECT CAST(date_trunc('month', resolved) AS DATE) AS month, owner, count(*) AS resolutions,
+       avg(CAST(resolved AS DATE) - CAST(opened AS DATE)) AS average_case_days, avg(CAST(resolved AS DATE) - CAST(since AS DATE)) AS average_held_days
+FROM s GROUP BY 1, 2"""
+
+
+def live_case_board(spark: SparkSession, folder: str, state: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
+    """Each case's current owner, team and status, kept up to date from the audit trail.
+
+    A later run with the same ``state`` folder reads only audits that came
+    since.  ``options`` go to the reader of the audits.
+    """
+    state = state or work_folder(spark, "case-board")
+    table = case_board.board_table(spark, f"{state}/table")
+    case_board.follow_cases(spark, case_board.stream_audits(spark, table_path(folder, "case_audits"), options), f"{state}/checkpoint", table.upsert)
+    return table.read().select(*case_board.COLUMNS)
+
+
+LIVE_CASE_BOARD_SQL = f"""
+SELECT _new_case_value AS case_id, max(moment) AS changed_at,
+       {', '.join(f"last({c} ORDER BY moment, audit_id) FILTER ({c} IS NOT NULL) AS {name}" for name, c in case_board.LATEST.items())}
+FROM (SELECT *, {duck_iso('createdon')} AS moment FROM case_audits) WHERE _new_case_value IS NOT NULL GROUP BY 1"""

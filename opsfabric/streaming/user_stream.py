@@ -138,7 +138,7 @@ def upsert_users(spark: SparkSession, stream: DataFrame, table: KeyedTable, chec
 
 def merge_users_jdbc(spark: SparkSession, stream: DataFrame, warehouse: JdbcWarehouse, table: str,
                      checkpoint: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-    """Stream user-table rows into a SQL table with primary key id, by MERGE."""
+    """Stream user-table rows into a SQL table with primary key id."""
     ensure_keyed_table(warehouse, table, "id", LANDED_COLUMNS, VERSION_SQL_TYPES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
