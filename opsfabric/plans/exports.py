@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from opsfabric.functions.timestamps import iso_to_utc
 from opsfabric.operators.chains import order_chains
 from opsfabric.sinks.warehouse import CatalogWarehouse
-from opsfabric.sources.pages import effective_pages, field, page_records
+from opsfabric.sources.pages import field, page_links, page_records
 from opsfabric.sources.tables import read_table
 
 
@@ -147,7 +147,7 @@ def page_chain_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_chain_check_frame(raw: DataFrame) -> DataFrame:
-    eff = effective_pages(raw)
+    eff = page_links(raw)
     runs = raw.select("run_id").distinct()
     failed = raw.where(F.col("status") != 200).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("failed_fetches"))
@@ -186,8 +186,7 @@ LEFT JOIN missing m USING (run_id)"""
 
 def page_chain_order(spark: SparkSession, folder: str) -> DataFrame:
     """Each effective page's chain start and hop, following next-links as the pager did."""
-    eff = effective_pages(pages(spark, folder))
-    return order_chains(eff, "run_id", "page_url", "next_link").select(
+    return order_chains(page_links(pages(spark, folder)), "run_id", "page_url", "next_link").select(
         "run_id", "page_url", "chain_start", "hop")
 
 

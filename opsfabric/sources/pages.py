@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from opsfabric.operators.joins import bounded_broadcast
+from opsfabric.session import checkpoint_root
+
 NEXT_LINK = "@odata.nextLink"
 
 # Records as maps of key -> value: once as variants (the value's JSON kind)
@@ -19,15 +22,33 @@ _BODY_VARIANTS = f"struct<value: array<map<string, variant>>, `{NEXT_LINK}`: str
 _BODY_TEXT = "struct<value: array<map<string, string>>>"
 
 
+def landed_once(fetches: DataFrame) -> DataFrame:
+    """One row per (run_id, page_url): the only fetch, or the smallest body of several."""
+    keys = ["run_id", "page_url"]
+    fetches = fetches.select(*keys, "body")
+    several = bounded_broadcast(fetches.groupBy(*keys).agg(F.count(F.lit(1)).alias("_fetches")).where("_fetches > 1")
+                                .select(F.col("run_id").alias("_run"), F.col("page_url").alias("_url")))
+    same = F.col("run_id").eqNullSafe(F.col("_run")) & F.col("page_url").eqNullSafe(F.col("_url"))
+    smallest = fetches.join(several, same, "left_semi").groupBy(*keys).agg(F.min("body").alias("body"))
+    every = fetches.join(several, same, "left_anti").unionByName(smallest)
+    # The generator keeps Spark from copying the parse that follows into both parts of the union.
+    return every.select(*keys, F.explode(F.array("body")).alias("body"))
+
+
+def page_links(pages: DataFrame) -> DataFrame:
+    """Each effective page's next link and number of records, stored once for jobs that read them often."""
+    checkpoint_root(pages.sparkSession)
+    return effective_pages(pages).select("run_id", "page_url", "next_link", "records").checkpoint()
+
+
 def effective_pages(pages: DataFrame) -> DataFrame:
     """One row per (run_id, page_url) with a successful fetch, its body taken once.
 
     Failed fetches (any status but 200) contribute nothing; a page landed
-    twice counts once.
+    twice counts once.  Bodies are large and few pages land twice, so only
+    the bodies of those are shuffled.
     """
-    ok = pages.where(F.col("status") == 200)
-    parsed = (ok.groupBy("run_id", "page_url").agg(F.min("body").alias("body"))
-              .withColumn("_p", F.from_json("body", _BODY_VARIANTS)))
+    parsed = landed_once(pages.where(F.col("status") == 200)).withColumn("_p", F.from_json("body", _BODY_VARIANTS))
     records = F.col("_p.value")
     return parsed.select(
         "run_id", "page_url", "body",

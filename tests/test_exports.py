@@ -57,3 +57,13 @@ def test_field_types_follow_json_kinds(spark):
     assert got == {"i": ("bigint", 3, 3), "d": ("double", 2, 2), "x": ("double", 2, 2), "e": ("double", 2, 2),
                    "s": ("string", 2, 2), "b": ("boolean", 2, 2), "o": ("struct", 2, 2), "a": ("array", 2, 2),
                    "n": ("null", 2, 0), "m": ("string", 2, 2), "late": ("string", 1, 1)}
+
+
+def test_only_bodies_of_pages_that_landed_twice_are_shuffled(spark, small, tmp_path):
+    from opsfabric.sources.pages import landed_once
+    # Made-up fetches: a page landed once, one landed twice, one with two different bodies, and pages without a run.
+    rows = [(1, "a", "x"), (1, "b", "y"), (1, "b", "y"), (2, "a", "z"), (2, "a", "w"), (None, "a", "n"), (None, "a", "n"), (3, "c", None)]
+    got = landed_once(spark.createDataFrame(rows, "run_id long, page_url string, body string"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, "a", "x"), (1, "b", "y"), (2, "a", "w"), (None, "a", "n"), (3, "c", None)], key=str)
+    plan = exports.odata_page_ingest(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
