@@ -12,6 +12,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 CHUNK_CHARS = 2_000_000
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, with underscores added to those that ``df`` has as columns."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free
+
+
 def text_chunks(texts: list[str | None], limit: int = CHUNK_CHARS) -> Iterator[tuple[int, int]]:
     """Cut positions 0..len(texts) into ranges of about ``limit`` characters (one text at least)."""
     start = size = 0

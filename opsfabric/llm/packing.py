@@ -20,7 +20,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from opsfabric.llm.batches import map_text
+from opsfabric.llm.batches import free_names, map_text
 from opsfabric.llm.byte_pairs import load_ranks
 from opsfabric.sources.tables import read_table
 
@@ -89,8 +89,9 @@ def cut_pieces(tokenized: DataFrame, capacity: int, ids: str = "token_ids") -> D
     starts = F.transform(F.sequence(F.lit(0), F.floor((total - 1) / capacity).cast("int")),
                          lambda k: F.when(k == 0, 0).otherwise(first + (k - 1) * capacity))
     rest = [c for c in tokenized.columns if c not in (ids, "piece", "start", "length")]
-    rows = tokenized.select(*rest, ids, first.alias("_first"), F.posexplode(starts).alias("piece", "start"))
-    length = F.when(F.col("piece") == 0, F.col("_first")).otherwise(capacity)
+    shorter, = free_names(tokenized, "_first")
+    rows = tokenized.select(*rest, ids, first.alias(shorter), F.posexplode(starts).alias("piece", "start"))
+    length = F.when(F.col("piece") == 0, F.col(shorter)).otherwise(capacity)
     return rows.select(*rest, "piece", F.col("start").cast("long").alias("start"), length.cast("long").alias("length"),
                        F.substring(ids, F.col("start") * 4 + 1, length * 4).alias(ids))
 
@@ -100,21 +101,23 @@ def pack_documents(docs: DataFrame, ranks_path: str, capacity: int = 1024, text:
 
     New columns: ``piece`` (from 0), ``start`` (tokens of the document before
     it), ``length``, ``token_ids``, ``sequence_id`` and ``offset`` (tokens of
-    the sequence before it).  A null or empty text is its end mark alone.
+    the sequence before it).  A null or empty text is its end mark alone;
+    repeated rows are packed like others, and an empty table stays empty.
     """
     size = docs.agg(F.sum(F.octet_length(docs[text]))).first()[0] or 0
     groups = max(1, math.ceil(size / GROUP_BYTES))
     pieces = cut_pieces(tokenize(docs, ranks_path, text), capacity).drop("sequence_id", "offset")
-    dealt = pieces.withColumn("_group", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
+    dealt_to, = free_names(pieces, "_group")
+    dealt = pieces.withColumn(dealt_to, F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def pack(table: pa.Table) -> pa.Table:
         bins, offsets = best_fit(table["length"].to_numpy(), capacity)
-        group = table["_group"][0].as_py()
-        return (table.drop_columns(["_group"]).append_column("sequence_id", pa.array(bins * groups + group, pa.int64()))
+        group = table[dealt_to][0].as_py()
+        return (table.drop_columns([dealt_to]).append_column("sequence_id", pa.array(bins * groups + group, pa.int64()))
                 .append_column("offset", pa.array(offsets, pa.int64())))
 
-    return dealt.groupBy("_group").applyInArrow(pack, schema)
+    return dealt.groupBy(dealt_to).applyInArrow(pack, schema)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

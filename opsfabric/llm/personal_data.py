@@ -137,9 +137,11 @@ def revealing_terms(docs: DataFrame, text: str, key: str, share: float) -> DataF
 def find_personal_data(docs: DataFrame, text: str = "text", share: float = 0.8) -> DataFrame:
     """``docs`` with ``personal_spans`` (kind, start, end in characters) and ``clean_text`` for the text.
 
-    Rows equal in text are treated alike; a null text has no spans and stays null.
+    Rows equal in text are treated alike; a null text has no spans and stays
+    null.  Input columns named like the two new ones are replaced.
     """
-    row = F.struct(*[docs[c] for c in docs.columns if c != text]) if len(docs.columns) > 1 else F.struct(F.lit(1).alias("_"))
+    rest = [docs[c] for c in docs.columns if c not in (text, "personal_spans", "clean_text")]
+    row = F.struct(*rest) if rest else F.struct(F.lit(1).alias("_"))
     keyed = docs.select(row.alias("row"), docs[text].alias("text"), F.xxhash64(docs[text]).alias("key"))
     terms = store(revealing_terms(keyed, "text", "key", share), "revealing-terms")
     joined = keyed.join(terms, "key", "left").select("row", F.struct("text", "terms").alias("source"))
@@ -159,7 +161,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", share: float = 0.8)
         return {"personal_spans": spans, "clean_text": clean}
 
     return map_text(joined, "source", schema, work, drop_text=True).select(
-        *(["row.*"] if len(docs.columns) > 1 else []), "personal_spans", "clean_text")
+        *(["row.*"] if rest else []), "personal_spans", "clean_text")
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from opsfabric.llm.batches import free_names
 from opsfabric.session import checkpoint_root
 from opsfabric.sources.tables import read_table
 
@@ -68,20 +69,21 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     question marks, ``n_lines`` lines with a word.
     """
     rest = [docs[c] for c in docs.columns if c not in (text, *MEASURES)]
-    source = docs.select(*rest, F.coalesce(docs[text], F.lit("")).alias("_text"))
-    split = source.select("*", F.array_remove(F.split("_text", BLANKS), "").alias("_words"),
-                          F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("_lines"))
+    whole, words, lines = free_names(docs, "_text", "_words", "_lines")
+    source = docs.select(*rest, F.coalesce(docs[text], F.lit("")).alias(whole))
+    split = source.select("*", F.array_remove(F.split(whole, BLANKS), "").alias(words),
+                          F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias(lines))
     found = {
-        "n_words": F.size("_words"),
-        "word_chars": F.length(F.array_join("_words", "")),
-        "n_symbols": F.regexp_count("_text", F.lit(r"[#*$%&|<>]")),
-        "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
-        "n_repeat_words": words_in_repeated_windows(F.col("_words")),
-        "n_lines": F.size("_lines"),
-        "n_capitals": F.length(F.regexp_replace("_text", r"[^\p{Lu}]+", "")),
-        "n_marks": F.length(F.regexp_replace("_text", r"[^!?]+", "")),
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(whole, F.lit(r"[#*$%&|<>]")),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": words_in_repeated_windows(F.col(words)),
+        "n_lines": F.size(lines),
+        "n_capitals": F.length(F.regexp_replace(whole, r"[^\p{Lu}]+", "")),
+        "n_marks": F.length(F.regexp_replace(whole, r"[^!?]+", "")),
     }
-    return split.select(*[source[c] for c in source.columns if c != "_text"],
+    return split.select(*[source[c] for c in source.columns if c != whole],
                         *[value.cast("long").alias(name) for name, value in found.items()])
 
 
@@ -122,19 +124,21 @@ def judge_quality(docs: DataFrame, text: str = "text", threshold: float = 0.5) -
     three-word windows.  ``quality``: posterior probability of a good
     document given the rules' votes (of all documents that pass the base
     check); ``kept``: it reaches ``threshold`` and the base check passes.
+    An empty table stays empty; input columns of these names are replaced.
     """
+    votes, = free_names(docs, "_votes")
     checkpoint_root(docs.sparkSession)
     measured = measure_texts(docs, text).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
-    measured = measured.withColumn("_votes", F.when(~F.col("base_failed"), F.concat(*[vote(r) for r in RULES]))).checkpoint()
-    patterns = measured.where("_votes IS NOT NULL").groupBy("_votes").count().collect()
+    measured = measured.withColumn(votes, F.when(~F.col("base_failed"), F.concat(*[vote(r) for r in RULES]))).checkpoint()
+    patterns = measured.where(F.col(votes).isNotNull()).groupBy(votes).count().collect()
     prior, weights = fit_accuracies([(p, n) for p, n in patterns])
     odds = F.lit(prior)
     for k, weight in enumerate(weights):
-        cast = F.substring("_votes", k + 1, 1)
+        cast = F.substring(votes, k + 1, 1)
         odds = odds + F.when(cast == BAD, weight[BAD]).when(cast == GOOD, weight[GOOD]).otherwise(0.0)
     quality = F.when(F.col("base_failed"), 0.0).otherwise(1 / (1 + F.exp(-odds)))
-    return measured.withColumn("quality", quality).withColumn("kept", F.col("quality") >= threshold).drop("_votes")
+    return measured.withColumn("quality", quality).withColumn("kept", F.col("quality") >= threshold).drop(votes)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

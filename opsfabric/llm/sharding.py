@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from opsfabric.llm.batches import free_names
 from opsfabric.session import checkpoint_root
 from opsfabric.sources.tables import read_table
 
@@ -49,35 +50,39 @@ def number_rows(df: DataFrame, order: list[str], name: str = "row_number") -> tu
     row counts of those before it (one small row for each partition).
     """
     checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
-    part = F.shiftright("_at", 33)
+    at, first_part, first = free_names(df, "_at", "_part", "_start")
+    ordered = df.orderBy(*order).withColumn(at, F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright(at, 33)
     starts, rows = {}, 0
     for row in ordered.groupBy(part.alias("part")).count().orderBy("part").collect():
         starts[row["part"]] = rows
         rows += row["count"]
-    offsets = df.sparkSession.createDataFrame(list(starts.items()) or [(0, 0)], "_part long, _start long")
-    numbered = ordered.join(F.broadcast(offsets), part == F.col("_part"))
-    return numbered.withColumn(name, F.col("_start") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))).drop(
-        "_at", "_part", "_start"), rows
+    offsets = df.sparkSession.createDataFrame(list(starts.items()) or [(0, 0)], f"`{first_part}` long, `{first}` long")
+    numbered = ordered.join(F.broadcast(offsets), part == F.col(first_part))
+    return numbered.withColumn(name, F.col(first) + F.col(at).bitwiseAND(F.lit((1 << 33) - 1))).drop(
+        at, first_part, first), rows
 
 
 def assign_shards(df: DataFrame, order: list[str], shards: int, seed: int = 0) -> DataFrame:
     """``df`` with ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0 in each shard).
 
     The same rows, order and seed give the same places, however the table is
-    partitioned.  Rows equal in every ordering column may swap places.
+    partitioned.  Rows equal in every ordering column may swap places.  Nulls
+    are rows like others, an empty table stays empty, and input columns named
+    ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("at least one shard is needed")
-    numbered, rows = number_rows(df, order, "_number")
+    number, placed = free_names(df, "_number", "_place")
+    numbered, rows = number_rows(df, order, number)
 
     @F.pandas_udf("long")
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), rows, seed))
 
-    return (numbered.withColumn("_place", place("_number"))
-            .withColumn("shard", (F.col("_place") % shards).cast("int"))
-            .withColumn("slot", F.floor(F.col("_place") / shards)).drop("_number", "_place"))
+    return (numbered.withColumn(placed, place(number))
+            .withColumn("shard", (F.col(placed) % shards).cast("int"))
+            .withColumn("slot", F.floor(F.col(placed) / shards)).drop(number, placed))
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
