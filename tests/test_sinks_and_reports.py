@@ -25,6 +25,25 @@ def test_keyed_table_keeps_newest_version_under_replay_and_late_rows(spark):
     assert got == {"a": "newer", "b": None}
 
 
+def test_merged_batches_are_read_once_and_give_the_same_table(spark):
+    folder = work_folder(spark, "keyed-merges")
+    table = KeyedTable(spark, folder, "id", ["id", "name"], ["v"], SCHEMA, merge_every=3).create_if_absent()
+    assert table.read().count() == 0
+    want = {}
+    for batch in range(8):
+        rows = [(f"k{k}", f"{batch}-{k}", batch if k else -batch) for k in range(batch % 4 + 1)]
+        table.upsert(spark.createDataFrame(rows, SCHEMA), batch, "s")
+        for key, name, version in rows:
+            want[key] = max(want.get(key, (-99, "")), (version, name))
+        assert {r["id"]: r["name"] for r in table.read().collect()} == {k: name for k, (_, name) in want.items()}
+    # Batches 0 to 5 lie in two merges, of which only the newer one is read; a replay of a merged batch adds nothing.
+    table.upsert(spark.createDataFrame([("k0", "replayed", 99)], SCHEMA), 1, "s")
+    files = table.read().inputFiles()
+    assert not [f for f in files if "batch=" in f and int(f.split("batch=")[1][:12]) < 6]
+    assert len({f.split("merged=")[1][:12] for f in files if "merged=" in f}) == 1
+    assert table.read().where("name = 'replayed'").count() == 0
+
+
 def test_jdbc_merge_is_safe_under_replay_and_older_rows(spark):
     wh = derby_warehouse(spark, f"merge_{uuid.uuid4().hex[:8]}")
     ensure_keyed_table(wh, "USERS", "id", ["id", "name"], {"v": "BIGINT"})
