@@ -63,10 +63,19 @@ def test_given_documents_are_likelier_than_shuffled_letters(spark, odd, folder_o
 
 
 def test_chances_of_spellings_add_up_to_one_at_most():
-    learned = ["ab", "abc", "b", "bca"]
-    words = language_model.Words([" ".join(learned)])
-    counts = language_model.count_spelling(words, np.arange(4)).astype(np.float32)
-    every = [bytes([a]).decode("latin-1") for a in range(33, 128)]
-    asked = language_model.Words([" ".join(every + [a + b for a in every for b in every])])
-    chances = np.exp(language_model.spell(asked, np.arange(len(asked.keys)), np.zeros(len(asked.keys), bool), counts))
-    assert 0.2 < chances.sum() <= 1 + 1e-4
+    odds = language_model.log_odds(language_model.count_spelling(["ab", "abc", "b", "bca"]))
+    # Each word once, in a text of its own; capitals would be read as small letters.
+    every = [chr(a) for a in range(33, 128) if chr(a).islower() or not chr(a).isalpha()]
+    asked = every + [a + b for a in every for b in every]
+    words, ends = language_model.spell(asked, np.zeros(len(asked), bool), odds)
+    assert len(words) == len(ends) == len(asked)
+    assert 0.2 < np.exp(words).sum() <= 1 + 1e-4
+
+
+def test_words_are_likelier_after_what_learned_texts_have_before_them(spark):
+    # Made-up texts; the last two have the same words, and only the first of them in a learned order.
+    rows = [(i, f"the silver kettle {i}") for i in range(200)] + [(200, "silver kettle"), (201, "kettle silver")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score_texts(docs, docs.doc_id < 200).where("doc_id >= 200").collect()}
+    assert got[200].base_score == pytest.approx(got[201].base_score)
+    assert got[200].score > got[201].score + 1
