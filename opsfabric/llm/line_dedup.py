@@ -16,10 +16,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from opsfabric.llm.batches import map_text, text_chunks
-from opsfabric.llm.storage import discard, store
+from opsfabric.llm.storage import free_shuffles, store, store_dealt
 from opsfabric.sources.tables import read_table
 
 # Shorter repeats are left alone: set phrases, addresses.
@@ -94,37 +94,36 @@ def map_groups(texts: DataFrame, width: int, least: int, positions: Callable[[St
     return texts.mapInArrow(run, "place long, key long, at int, core long, around long")
 
 
-def compare(groups: DataFrame, width: int, least: int) -> DataFrame:
-    """Groups whose core stands in several places, and whether the group ``stands`` wholly before as well."""
-    groups = store(groups, "passages")
-    shared = groups.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-    met = store(groups.join(shared, "core"), "shared-passages")
-    discard(groups)
-    first = met.groupBy("core", "around").agg(F.min(F.struct("place", "key", "at")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+def compare(groups: DataFrame, least: int) -> DataFrame:
+    """Groups whose core stands in several places: those that ``stand`` wholly before as well, and those left ``open``.
+
+    All that have one core meet in one shuffle.  A group stays open if others with its core differ from it.
+    """
+    core, order = Window.partitionBy("core"), ["place", "key", "at"]
+    alike, same = core.orderBy("around", *order), Window.partitionBy("core", "around").orderBy(*order)
+    met = groups.withColumn("lone", F.lag("at").over(alike).isNull() & F.lead("at").over(alike).isNull()).where("NOT lone")
+    met = met.withColumn("first", F.first(F.struct(*order)).over(same))
     other = (F.col("place") != F.col("first.place")) | (F.col("key") != F.col("first.key"))
-    stands = F.coalesce(other | (F.col("at") >= F.col("first.at") + least), F.lit(False))
-    compared = store(met.join(first, ["core", "around"], "left").select("place", "key", "at", "core", stands.alias("stands")), "compared-passages")
-    discard(met)
-    return compared
+    met = met.withColumn("stands", other | (F.col("at") >= F.col("first.at") + least))
+    met = met.withColumn("open", ~F.col("stands") & (F.sum((~F.col("stands")).cast("int")).over(core) > 1))
+    return store(met.where("stands OR open").select(*order, "stands"), "compared-passages")
 
 
-def find_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least: int = LEAST_CHARACTERS) -> DataFrame:
-    """Stretches of texts that repeat earlier ones: ``place``, ``key`` and ``cuts`` (``first``, ``end``)."""
-    texts = docs.select(F.coalesce(docs[doc_id].cast("long"), F.lit(2**63 - 1)).alias("place"), F.xxhash64(docs[text]).alias("key"),
-                        docs[text].alias("text")).where(F.length("text") >= least)
+def find_repeats(rows: DataFrame, least: int = LEAST_CHARACTERS) -> DataFrame:
+    """Stretches of the texts of ``rows`` that repeat earlier ones: ``place``, ``key`` and ``cuts`` (``first``, ``end``)."""
+    texts = rows.select(*TEXT, "text").where(F.length("text") >= least)
     line = max(least // 4, 1)
     width = least - line + 1
     groups = map_groups(texts.withColumn("asked", F.lit(None).cast("int")), width, least, lambda all_, _: fingerprints(all_, least, line) - width + 1)
     found = []
     while True:
-        met = compare(groups, width, least)
+        met = compare(groups, least)
+        free_shuffles(met)
         found.append(met.where("stands").select(*TEXT, F.greatest("at", F.lit(0)).alias("first"), (F.col("at") + width - 1 + least).alias("end")))
         if width == 1:
             break
-        # Groups that differ may share some passages, if others that differ have the same core: these are cut smaller.
-        rest = met.where("NOT stands")
-        several = rest.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
-        asked = store(rest.join(several, "core", "left_semi").groupBy(*TEXT).agg(F.collect_set("at").alias("asked")), "open-passages")
+        # Groups that differ may share some passages: these are cut smaller.
+        asked = met.where("NOT stands").groupBy(*TEXT).agg(F.collect_set("at").alias("asked"))
         groups = map_groups(texts.join(asked, TEXT).select("place", "key", "text", "asked"), *finer(width, least))
         width = finer(width, least)[0]
     return reduce(DataFrame.unionByName, found).groupBy(*TEXT).agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
@@ -166,10 +165,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     ``removed_characters`` and ``removed_passages``.  Texts without repeats,
     null and short ones stay as they are.
     """
-    repeats = store(find_repeats(docs, text, doc_id, least), "repeats")
     # The row travels as one column, so its names can't clash with the ones made here.
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns if c != text]).alias("row"), docs[text].alias("text"),
                        F.coalesce(docs[doc_id].cast("long"), F.lit(2**63 - 1)).alias("place"), F.xxhash64(docs[text]).alias("key"))
+    # Every comparison and the last step join the texts with some positions, so they are dealt out once for all.
+    rows = store_dealt(rows, TEXT, "texts")
+    free_shuffles(rows)
+    repeats = store(find_repeats(rows, least), "repeats")
     joined = rows.join(repeats, TEXT, "left").select("row", F.struct("text", "cuts").alias("source"))
     schema = T.StructType([T.StructField("clean", T.StringType()), T.StructField("passages", T.IntegerType()), T.StructField("removed", T.IntegerType())])
 

@@ -54,3 +54,18 @@ def test_odd_rows(spark):
     got = [tuple(r) for r in line_dedup.remove_repeats(docs, least=40).select("doc_id", "text").collect()]
     assert sorted(got, key=str) == sorted([(None, ""), (None, ""), (3, "More."), (3, "More."), (2, "Before. " + text)], key=str)
     assert line_dedup.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_each_comparison_shuffles_its_passages_once(spark, monkeypatch):
+    random.seed(3)
+    texts = ["".join(random.choices("abcdefgh ", k=300)) for _ in range(6)]
+    docs = spark.createDataFrame([(i, texts[i % 6][i:]) for i in range(24)], "doc_id long, text string")
+    store, shuffles = line_dedup.store, {}
+
+    def store_and_count(df, name):
+        shuffles.setdefault(name, []).append(df._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(core"))
+        return store(df, name)
+
+    monkeypatch.setattr(line_dedup, "store", store_and_count)
+    assert removed(docs, 160) == plain_removal([tuple(r) for r in docs.collect()], 160)
+    assert {*shuffles.pop("compared-passages")} == {1} and not any(sum(n) for n in shuffles.values())
