@@ -25,15 +25,20 @@ from opsfabric.sources.tables import read_table
 # Shorter repeats are left alone: set phrases, addresses.
 LEAST_CHARACTERS = 160
 BASE = 0x9E3779B97F4A7C15
+# Characters hashed together: few enough for the arrays about them to stay in a processor's cache.
+HASHED_TOGETHER = 30_000
 # The text that a row is about: documents go by id, and texts of one id by their hash.
 TEXT = ["place", "key"]
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc, beyond: int) -> np.ndarray:
     """The ``pick`` (minimum or maximum) of each ``width`` values from every position on; ``beyond`` follows the last."""
-    padded = np.append(values, np.full(width + -len(values) % width, beyond, values.dtype)).reshape(-1, width)
-    ahead, back = pick.accumulate(padded, axis=1).ravel(), pick.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    return pick(back[:len(values)], ahead[width - 1:width - 1 + len(values)])
+    picked, covered = np.append(values, np.full(width - 1, beyond, values.dtype)), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        picked = pick(picked[:-step], picked[step:])
+        covered += step
+    return picked
 
 
 class Stretches:
@@ -81,15 +86,19 @@ def describe(all_: Stretches, at: np.ndarray, width: int, least: int) -> dict[st
 def map_groups(texts: DataFrame, width: int, least: int, positions: Callable[[Stretches, list], np.ndarray]) -> DataFrame:
     """Groups of passages of all ``texts``, made inside the tasks; the last column of ``texts`` goes to ``positions``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            place, key, text, asked = [c.to_pylist() for c in batch.columns]
-            for a, b in text_chunks(text):
-                all_ = Stretches(text[a:b])
-                made = describe(all_, positions(all_, asked[a:b]), width, least)
-                number = made.pop("number")
+        for whole in batches:
+            for start, stop in text_chunks(text.as_py() for text in whole.column(2)):
+                batch, parts = whole.slice(start, stop - start), []
+                text, asked = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+                for a, b in text_chunks(text, HASHED_TOGETHER):
+                    all_ = Stretches(text[a:b])
+                    parts.append(describe(all_, positions(all_, asked[a:b]), width, least))
+                    parts[-1]["number"] += a
+                made = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+                place, key = [batch.column(i).to_numpy(zero_copy_only=False)[made["number"]] for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(place[a:b], np.int64)[number]), pa.array(np.array(key[a:b], np.int64)[number]), pa.array(made["at"].astype(np.int32)),
-                     pa.array(made["core"].view(np.int64)), pa.array(made["around"].view(np.int64))], ["place", "key", "at", "core", "around"])
+                    [pa.array(place), pa.array(key), pa.array(made["at"].astype(np.int32)), pa.array(made["core"].view(np.int64)),
+                     pa.array(made["around"].view(np.int64))], ["place", "key", "at", "core", "around"])
 
     return texts.mapInArrow(run, "place long, key long, at int, core long, around long")
 
@@ -110,7 +119,7 @@ def compare(groups: DataFrame, least: int) -> DataFrame:
 
 
 def find_repeats(rows: DataFrame, least: int = LEAST_CHARACTERS) -> DataFrame:
-    """Stretches of the texts of ``rows`` that repeat earlier ones: ``place``, ``key`` and ``cuts`` (``first``, ``end``)."""
+    """Stretches of the texts of ``rows`` that repeat earlier ones: ``place``, ``key`` and ``cuts``, each 2**32 * first + end."""
     texts = rows.select(*TEXT, "text").where(F.length("text") >= least)
     line = max(least // 4, 1)
     width = least - line + 1
@@ -119,14 +128,15 @@ def find_repeats(rows: DataFrame, least: int = LEAST_CHARACTERS) -> DataFrame:
     while True:
         met = compare(groups, least)
         free_shuffles(met)
-        found.append(met.where("stands").select(*TEXT, F.greatest("at", F.lit(0)).alias("first"), (F.col("at") + width - 1 + least).alias("end")))
+        first, end = F.greatest("at", F.lit(0)).cast("long"), F.col("at") + width - 1 + least
+        found.append(met.where("stands").select(*TEXT, (F.shiftleft(first, 32) + end).alias("cut")))
         if width == 1:
             break
         # Groups that differ may share some passages: these are cut smaller.
         asked = met.where("NOT stands").groupBy(*TEXT).agg(F.collect_set("at").alias("asked"))
         groups = map_groups(texts.join(asked, TEXT).select("place", "key", "text", "asked"), *finer(width, least))
         width = finer(width, least)[0]
-    return reduce(DataFrame.unionByName, found).groupBy(*TEXT).agg(F.collect_set(F.struct("first", "end")).alias("cuts"))
+    return reduce(DataFrame.unionByName, found).groupBy(*TEXT).agg(F.collect_set("cut").alias("cuts"))
 
 
 def finer(width: int, least: int) -> tuple[int, int, Callable[[Stretches, list], np.ndarray]]:
@@ -144,10 +154,11 @@ def finer(width: int, least: int) -> tuple[int, int, Callable[[Stretches, list],
     return small, least, positions
 
 
-def cut(text: str, cuts: list[dict[str, int]]) -> tuple[str, int]:
+def cut(text: str, cuts: list[int]) -> tuple[str, int]:
     """``text`` without the stretches, and the number of passages that they form."""
     out, end, passages = [], 0, 0
-    for first, stop in sorted((c["first"], c["end"]) for c in cuts):
+    for both in sorted(cuts):
+        first, stop = both >> 32, both & 0xFFFFFFFF
         if first > end or not passages:
             out.append(text[end:first])
             passages += 1

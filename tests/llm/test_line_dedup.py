@@ -1,7 +1,10 @@
 """Removal of repeated passages against a comparison of every passage with all earlier ones."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from opsfabric.llm import line_dedup
@@ -69,3 +72,26 @@ def test_each_comparison_shuffles_its_passages_once(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "store", store_and_count)
     assert removed(docs, 160) == plain_removal([tuple(r) for r in docs.collect()], 160)
     assert {*shuffles.pop("compared-passages")} == {1} and not any(sum(n) for n in shuffles.values())
+
+
+def test_hashing_many_texts_takes_little_memory():
+    class Texts:
+        """Hands back the function that would run in the tasks."""
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    random.seed(5)
+    texts = ["".join(random.choices("abcdefgh ", k=2000)) for _ in range(700)]
+    ids = list(range(len(texts)))
+    batch = pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids), pa.array(texts), pa.nulls(len(texts), pa.int32())], ["place", "key", "text", "asked"])
+    run = line_dedup.map_groups(Texts(), 121, 160, lambda all_, _: line_dedup.fingerprints(all_, 160, 40) - 120)
+    tracemalloc.start()
+    try:
+        groups = pa.Table.from_batches(run([batch]))
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
+    # Texts hashed together have the groups that each has alone.
+    alone = pa.concat_tables(pa.Table.from_batches(run([batch.slice(i, 1)])) for i in range(0, 700, 70))
+    assert groups.filter(pc.is_in(groups["place"], pa.array(range(0, 700, 70)))).equals(alone.combine_chunks())
